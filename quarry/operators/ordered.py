@@ -1,10 +1,10 @@
 """Order-dependent operators that stay balanced when one group holds much of the data.
 
 A window partitioned by a key runs each key in one task, so a key holding a third of the rows
-becomes a third of the job in one task. Here ordered work is split by *ranges* of the sort key
-instead: ``repartitionByRange`` cuts the data into similar-sized ranges (a hot key spans many
-of them), each range is numbered locally, and a small per-(key, range) table of counts supplies
-the offsets. Running sums reuse the positions: fixed-size buckets of positions are summed in
+becomes a third of the job in one task. Here ordered work is split by *value ranges* of the
+leading sort column instead: approximate quantiles cut it into similar-sized ranges (a hot key
+spans many of them), each (key, range) is numbered in its own window, and a small per-(key,
+range) table of counts supplies the offsets. Running sums reuse the positions: fixed-size buckets of positions are summed in
 bounded windows and the bucket totals are added as offsets.
 """
 
@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import shuffle_partitions
 
 #: Rows per bucket for bucketed running sums: bounds the rows one window task holds for a key.
 DEFAULT_BUCKET_ROWS = 1 << 20
@@ -33,27 +32,84 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Colu
     return cond
 
 
+#: Number of value ranges a sort key is cut into; a hot key spreads over up to this many tasks.
+DEFAULT_RANGES = 256
+
+
+def _order_parts(item: str | Column) -> tuple[Column, bool]:
+    """(column, descending) of an order item; descending items are passed as ``F.col(c).desc()``."""
+    if isinstance(item, str):
+        return F.col(item), False
+    text = str(item._jc.toString())
+    if text.endswith(" DESC NULLS LAST") or text.endswith(" DESC NULLS FIRST"):
+        return F.expr(text.rsplit(" DESC", 1)[0]), True
+    if text.endswith(" ASC NULLS FIRST") or text.endswith(" ASC NULLS LAST"):
+        return F.expr(text.rsplit(" ASC", 1)[0]), False
+    return item, False
+
+
+def _as_number(df: DataFrame, col: Column) -> Column | None:
+    dtype = df.select(col.alias("_k")).schema["_k"].dataType
+    name = dtype.typeName()
+    if name in ("timestamp", "timestamp_ntz"):
+        return F.unix_micros(col.cast("timestamp")).cast("double")
+    if name == "date":
+        return F.unix_date(col).cast("double")
+    if name in ("byte", "short", "integer", "long", "float", "double") or name.startswith("decimal"):
+        return col.cast("double")
+    return None
+
+
+def _search(v: Column, bounds: list[float], lo: int, hi: int) -> Column:
+    """Index of the first bound >= v among bounds[lo:hi] (a balanced comparison tree, depth log2)."""
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(v <= F.lit(bounds[mid]), _search(v, bounds, lo, mid)).otherwise(_search(v, bounds, mid + 1, hi))
+
+
+def range_bucket(df: DataFrame, order: Sequence[str | Column], ranges: int = DEFAULT_RANGES) -> Column:
+    """Deterministic bucket of the leading order column, increasing along ``order``.
+
+    Bounds are approximate quantiles computed once (one small aggregate); equal values share a
+    bucket, so buckets never split ties. Non-numeric leading keys get a single bucket.
+    """
+    col, desc = _order_parts(order[0])
+    num = _as_number(df, col)
+    if num is None or ranges <= 1:
+        return F.lit(0)
+    qs = [i / ranges for i in range(1, ranges)]
+    got = df.select(num.alias("_k")).agg(F.percentile_approx("_k", qs, 1000).alias("q")).first()["q"]
+    bounds = sorted(set(b for b in (got or []) if b is not None and b == b))
+    if not bounds:
+        return F.lit(0)
+    idx = _search(num, bounds, 0, len(bounds))
+    nb = len(bounds)
+    if desc:
+        return F.when(num.isNull(), F.lit(nb + 1)).otherwise(F.lit(nb) - idx)
+    return F.when(num.isNull(), F.lit(-1)).otherwise(idx)
+
+
 def ordered_index(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                  name: str = "pos", num_ranges: int | None = None) -> DataFrame:
+                  name: str = "pos", ranges: int = DEFAULT_RANGES) -> DataFrame:
     """Add ``name``: 1-based position of each row within ``keys`` (all rows if empty) in ``order``.
 
-    ``order`` must make the order total (end it with a unique column). The range shuffle is
-    planned once and reused by both branches below, so positions are consistent.
+    ``order`` must make the order total (end it with a unique column). Rows are numbered inside
+    (key, value range) windows -- bounded even for a hot key or a global order -- and each range
+    is offset by the sizes of the earlier ranges of its key, taken from a small count table.
+    Every step is deterministic, so recomputing a lost partition reproduces the same positions.
     """
-    n = num_ranges or shuffle_partitions(df.sparkSession)
-    sort_cols = _cols(list(keys)) + _cols(order)
-    tagged = (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_rng", F.spark_partition_id()))
-    spans = tagged.groupBy(*keys, "_rng").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
-    w = Window.partitionBy(*keys).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("_offset", F.coalesce(F.sum("_cnt").over(w), F.lit(0))).drop("_cnt")
-    cond = tagged["_rng"] == spans["_rng"]
-    on = null_safe_on(tagged, spans, keys)
+    base = df.withColumn("_rng", range_bucket(df, order, ranges))
+    w = Window.partitionBy(*keys, "_rng").orderBy(*_cols(order))
+    local = base.withColumn("_rn", F.row_number().over(w))
+    spans = base.groupBy(*keys, "_rng").agg(F.count(F.lit(1)).alias("_cnt"))
+    ws = Window.partitionBy(*keys).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("_offset", F.coalesce(F.sum("_cnt").over(ws), F.lit(0))).drop("_cnt")
+    cond = local["_rng"] == spans["_rng"]
+    on = null_safe_on(local, spans, keys)
     cond = cond if on is None else cond & on
-    joined = tagged.join(spans, cond, "inner")
-    pos = (spans["_offset"] + tagged["_mid"] - spans["_first"] + 1).alias(name)
-    return joined.select(*[tagged[c] for c in df.columns], pos)
+    joined = local.join(spans, cond, "inner")
+    return joined.select(*[local[c] for c in df.columns], (spans["_offset"] + local["_rn"]).alias(name))
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], pos: str, values: dict[str, Column | str],

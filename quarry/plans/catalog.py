@@ -4,7 +4,7 @@ The SQL runs over the same tables registered as views under their names; it docu
 job returns and is used to check it.
 """
 
-from quarry.plans import exams
+from quarry.plans import exams, server_logs as logs
 
 SQL_CHECKS = {
     "exam_answer_table": (exams.exam_answer_table, exams.EXAM_ANSWER_TABLE_SQL, ["subtask_id", "datapoint_id"], 1e-9),
@@ -14,4 +14,14 @@ SQL_CHECKS = {
     "exam_lookup_exact": (exams.exam_lookup_exact, exams.EXAM_LOOKUP_EXACT_SQL, ["student_id"], 1e-12),
     "null_profile": (exams.null_profile, exams.NULL_PROFILE_SQL, ["column"], 0),
     "row_completeness": (exams.row_completeness, exams.ROW_COMPLETENESS_SQL, ["student_id"], 1e-9),
+    "log_text_cleaning": (logs.log_text_cleaning, logs.LOG_TEXT_CLEANING_SQL, ["log_id"], 0),
+    "failure_crosstab": (logs.failure_crosstab, logs.FAILURE_CROSSTAB_SQL, ["title"], 0),
+    "server_failure_encoding": (logs.server_failure_encoding, logs.SERVER_FAILURE_ENCODING_SQL, ["log_id"], 1e-9),
+    "failure_streaks": (logs.failure_streaks, logs.FAILURE_STREAKS_SQL, ["server_id", "start_pos"], 0),
+    "log_time_density": (logs.log_time_density, logs.LOG_TIME_DENSITY_SQL, ["log_id"], 0),
+    "top_anomalies_per_server": (logs.top_anomalies_per_server, logs.TOP_ANOMALIES_PER_SERVER_SQL, ["server_id", "rank"], 0),
+    "server_alert_titles": (logs.server_alert_titles, logs.SERVER_ALERT_TITLES_SQL, ["server_id"], 0),
+    "failure_auc": (logs.failure_auc, logs.FAILURE_AUC_SQL, ["threshold"], 1e-9),
+    "anomaly_histogram": (logs.anomaly_histogram, logs.ANOMALY_HISTOGRAM_SQL, ["failure", "bin"], 1e-9),
+    "log_datetime_features": (logs.log_datetime_features, logs.LOG_DATETIME_FEATURES_SQL, ["log_id"], 1e-9),
 }

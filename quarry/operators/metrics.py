@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.ordered import ordered_index, running_sum
+from quarry.operators.ordered import ordered_index
 
 
 def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
@@ -22,8 +22,7 @@ def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
         F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n"))
     tp, tn = per.agg(F.sum("p"), F.sum("n")).first()
     tp, tn = (tp or 0), (tn or 0)
-    ordered = ordered_index(per, [], [F.col("s").desc()], name="_pos")
-    cum = running_sum(ordered, [], "_pos", {"cp": "p", "cn": "n"})
+    cum = ordered_index(per, [], [F.col("s").desc()], name="_pos", sums={"cp": "p", "cn": "n"})
     curve = cum.select(F.col("s").alias("threshold"),
                        F.try_divide(F.col("cn").cast("double"), F.lit(tn).cast("double")).alias("fpr"),
                        F.try_divide(F.col("cp").cast("double"), F.lit(tp).cast("double")).alias("tpr"),

@@ -32,8 +32,13 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Colu
     return cond
 
 
-#: Number of value ranges a sort key is cut into; a hot key spreads over up to this many tasks.
-DEFAULT_RANGES = 256
+#: Upper bound on the value ranges a sort key is cut into; a hot key spreads over up to this
+#: many tasks. The default follows ``spark.sql.shuffle.partitions`` (at least 16).
+MAX_RANGES = 256
+
+
+def default_ranges(spark) -> int:
+    return max(16, min(MAX_RANGES, int(spark.conf.get("spark.sql.shuffle.partitions", "200"))))
 
 
 def _order_parts(item: str | Column) -> tuple[Column, bool]:
@@ -68,12 +73,13 @@ def _search(v: Column, bounds: list[float], lo: int, hi: int) -> Column:
     return F.when(v <= F.lit(bounds[mid]), _search(v, bounds, lo, mid)).otherwise(_search(v, bounds, mid + 1, hi))
 
 
-def range_bucket(df: DataFrame, order: Sequence[str | Column], ranges: int = DEFAULT_RANGES) -> Column:
+def range_bucket(df: DataFrame, order: Sequence[str | Column], ranges: int | None = None) -> Column:
     """Deterministic bucket of the leading order column, increasing along ``order``.
 
     Bounds are approximate quantiles computed once (one small aggregate); equal values share a
     bucket, so buckets never split ties. Non-numeric leading keys get a single bucket.
     """
+    ranges = ranges or default_ranges(df.sparkSession)
     col, desc = _order_parts(order[0])
     num = _as_number(df, col)
     if num is None or ranges <= 1:
@@ -91,25 +97,31 @@ def range_bucket(df: DataFrame, order: Sequence[str | Column], ranges: int = DEF
 
 
 def ordered_index(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                  name: str = "pos", ranges: int = DEFAULT_RANGES) -> DataFrame:
-    """Add ``name``: 1-based position of each row within ``keys`` (all rows if empty) in ``order``.
-
-    ``order`` must make the order total (end it with a unique column). Rows are numbered inside
-    (key, value range) windows -- bounded even for a hot key or a global order -- and each range
-    is offset by the sizes of the earlier ranges of its key, taken from a small count table.
-    Every step is deterministic, so recomputing a lost partition reproduces the same positions.
+                  name: str = "pos", ranges: int | None = None,
+                  sums: dict[str, Column | str] | None = None) -> DataFrame:
+    """Add ``name``: 1-based position of each row within ``keys`` (all rows if empty) in ``order``,
+    and optionally running totals (inclusive) of the ``sums`` columns in the same order.
+
+    ``order`` must make the order total (end it with a unique column). Rows are numbered and
+    summed inside (key, value range) windows -- bounded even for a hot key or a global order --
+    and each range is offset by the totals of the earlier ranges of its key, taken from a small
+    table. Every step is deterministic, so recomputing a lost partition gives the same result.
     """
-    base = df.withColumn("_rng", range_bucket(df, order, ranges))
+    sums = {k: (F.col(v) if isinstance(v, str) else v) for k, v in (sums or {}).items()}
+    base = df.withColumn("_rng", range_bucket(df, order, ranges)).withColumns({f"_v_{k}": v for k, v in sums.items()})
     w = Window.partitionBy(*keys, "_rng").orderBy(*_cols(order))
-    local = base.withColumn("_rn", F.row_number().over(w))
-    spans = base.groupBy(*keys, "_rng").agg(F.count(F.lit(1)).alias("_cnt"))
+    wr = w.rowsBetween(Window.unboundedPreceding, 0)
+    local = base.withColumn("_rn", F.row_number().over(w)).withColumns({f"_l_{k}": F.sum(f"_v_{k}").over(wr) for k in sums})
+    spans = base.groupBy(*keys, "_rng").agg(F.count(F.lit(1)).alias("_cnt"), *[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sums])
     ws = Window.partitionBy(*keys).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("_offset", F.coalesce(F.sum("_cnt").over(ws), F.lit(0))).drop("_cnt")
+    spans = spans.select(*keys, "_rng", F.coalesce(F.sum("_cnt").over(ws), F.lit(0)).alias("_offset"),
+                         *[F.coalesce(F.sum(f"_t_{k}").over(ws), F.lit(0)).alias(f"_o_{k}") for k in sums])
     cond = local["_rng"] == spans["_rng"]
     on = null_safe_on(local, spans, keys)
     cond = cond if on is None else cond & on
     joined = local.join(spans, cond, "inner")
-    return joined.select(*[local[c] for c in df.columns], (spans["_offset"] + local["_rn"]).alias(name))
+    return joined.select(*[local[c] for c in df.columns], (spans["_offset"] + local["_rn"]).alias(name),
+                         *[(local[f"_l_{k}"] + spans[f"_o_{k}"]).alias(k) for k in sums])
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], pos: str, values: dict[str, Column | str],
@@ -174,6 +186,5 @@ def count_at_least(train_values: DataFrame, probes: DataFrame, value: str, probe
     probe_rows = (probes.select(F.col(probe_value).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
                   .withColumn("_c", F.lit(0).cast("long")).withColumn("_probe", F.lit(1)))
     unioned = counts.unionByName(probe_rows)
-    ordered = ordered_index(unioned, [], [F.col("_v").desc(), F.col("_probe")], name="_p")
-    summed = running_sum(ordered, [], "_p", {"_tally": "_c"})
+    summed = ordered_index(unioned, [], [F.col("_v").desc(), F.col("_probe")], name="_p", sums={"_tally": "_c"})
     return summed.filter(F.col("_probe") == 1).select(F.col("_v").alias(probe_value), F.col("_tally").alias(out))

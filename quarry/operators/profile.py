@@ -52,72 +52,68 @@ def completeness(df: DataFrame, id_col: str, cols: Sequence[str]) -> DataFrame:
 def describe(df: DataFrame, cols: Sequence[str], nan_is_missing: bool = True) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles, max, distinct and missing counts per column.
 
-    One aggregate over the table; exact percentiles and distinct counts keep per-group buffers,
-    use ``approx_quantiles`` on very large inputs where an error bound is acceptable.
+    The columns are unpivoted to (column, value) and summarised by one grouped aggregate: a
+    single distinct aggregate (no per-column expansion), partial aggregation for the moments, and
+    exact quartiles whose buffers hold one count per distinct value, not one entry per row.
     """
-    vals = {c: F.when(~F.isnan(c), F.col(c)) if nan_is_missing else F.col(c) for c in cols}
-    aggs = []
-    for c, v in vals.items():
-        aggs += [F.count(v).alias(f"{c}#count"), F.avg(v).alias(f"{c}#mean"), F.stddev_samp(v).alias(f"{c}#std"),
-                 F.min(v).alias(f"{c}#min"), F.percentile(v, [0.25, 0.5, 0.75]).alias(f"{c}#q"),
-                 F.max(v).alias(f"{c}#max"), F.count_distinct(v).alias(f"{c}#nd"),
-                 F.count_if(v.isNull()).alias(f"{c}#miss")]
-    wide = df.agg(*aggs)
-    parts = [wide.select(F.lit(c).alias("column"), F.col(f"`{c}#count`").alias("count"), F.col(f"`{c}#mean`").alias("mean"),
-                         F.col(f"`{c}#std`").alias("std"), F.col(f"`{c}#min`").alias("min"),
-                         F.col(f"`{c}#q`")[0].alias("q1"), F.col(f"`{c}#q`")[1].alias("median"),
-                         F.col(f"`{c}#q`")[2].alias("q3"), F.col(f"`{c}#max`").alias("max"),
-                         F.col(f"`{c}#nd`").cast("bigint").alias("n_distinct"), F.col(f"`{c}#miss`").cast("bigint").alias("n_missing"))
-             for c in cols]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def average_ranks(df: DataFrame, col: str, out: str) -> DataFrame:
-    """Average (tie-averaged) 1-based rank of each row's value in ``col``.
-
-    Values are counted per distinct value and the distinct values are ordered with a balanced
-    range scan; rank = rows before + (count + 1) / 2. Works the same for any data size.
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]) \
+        .unpivot([], list(cols), "column", "v")
+    if nan_is_missing:
+        long = long.withColumn("v", F.when(~F.isnan("v"), F.col("v")))
+    out = long.groupBy("column").agg(
+        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"), F.percentile("v", [0.25, 0.5, 0.75]).alias("q"), F.max("v").alias("max"),
+        F.count_distinct("v").cast("bigint").alias("n_distinct"), F.count_if(F.col("v").isNull()).cast("bigint").alias("n_missing"))
+    return out.select("column", "count", "mean", "std", "min", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
+                      F.col("q")[2].alias("q3"), "max", "n_distinct", "n_missing")
+
+
+def average_rank_table(df: DataFrame, col: str, out: str) -> DataFrame:
+    """(value, average rank) for each distinct non-null value of ``col``: ties share the mean of
+    their 1-based positions. Built from per-value counts with a balanced ordered scan, so the
+    cost is one aggregate plus a scan over the distinct values, at any data size."""
+    counts = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    summed = ordered_index(counts, [], [F.col("_v")], name="_p", sums={"_cum": "_n"})
+    return summed.select(F.col("_v").alias(col), ((F.col("_cum") - F.col("_n")) + (F.col("_n") + F.lit(1)) / F.lit(2.0)).alias(out))
+
+
+def rank_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row per input row with the average (tie-averaged) rank of each column's value.
+
+    All columns are handled together in long form: (column, value) counts, one balanced ordered
+    scan keyed by column, one running sum, one lookup join and one regrouping by row -- a fixed
+    number of stages however many columns there are.
     """
-    from quarry.operators.ordered import running_sum
-    counts = df.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    ordered = ordered_index(counts, [], [F.col("_v")], name="_p")
-    summed = running_sum(ordered, [], "_p", {"_cum": "_n"})
-    ranks = summed.select("_v", ((F.col("_cum") - F.col("_n")) + (F.col("_n") + F.lit(1)) / F.lit(2.0)).alias(out))
-    return df.join(ranks, df[col] == ranks["_v"], "left").drop("_v")
+    rows = df.select(F.monotonically_increasing_id().alias("_rid"), *[F.col(c).cast("double").alias(c) for c in cols])
+    long = rows.unpivot("_rid", list(cols), "_col", "_v").filter(F.col("_v").isNotNull())
+    counts = long.groupBy("_col", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    summed = ordered_index(counts, ["_col"], [F.col("_v")], name="_p", sums={"_cum": "_n"})
+    table = summed.select("_col", "_v", ((F.col("_cum") - F.col("_n")) + (F.col("_n") + F.lit(1)) / F.lit(2.0)).alias("_rank"))
+    ranked = long.join(table, ["_col", "_v"])
+    return ranked.groupBy("_rid").agg(*[F.max(F.when(F.col("_col") == F.lit(c), F.col("_rank"))).alias(c) for c in cols])
 
 
 def correlation_pairs(df: DataFrame, cols: Sequence[str], method: str = "pearson") -> DataFrame:
     """Correlation of every ordered pair (a, b), a = b included; a constant column gives null.
 
-    Pearson is one aggregate of ``corr``; Spearman is Pearson of average ranks, each rank computed
-    by ``average_ranks`` (a distinct-value scan and a join per column).
+    Pearson is one aggregate of covariances over standard deviations; Spearman is Pearson of
+    average ranks from ``rank_columns``.
     """
-    data = df
-    use = list(cols)
-    if method == "spearman":
-        data = data.withColumn("_row", F.monotonically_increasing_id())
-        for c in cols:
-            data = average_ranks(data, c, f"{c}__rank")
-        use = [f"{c}__rank" for c in cols]
+    data = rank_columns(df, cols) if method == "spearman" else df
     aggs = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
             if j < i:
                 continue
-            ca, cb = use[i], use[j]
-            aggs.append(F.try_divide(F.covar_samp(ca, cb), F.stddev_samp(ca) * F.stddev_samp(cb)).alias(f"{a}|{b}"))
+            aggs.append(F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b)).alias(f"{a}|{b}"))
     wide = data.agg(*aggs)
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
             key = f"{a}|{b}" if j >= i else f"{b}|{a}"
             rows.append(f"'{a}', '{b}', `{key}`")
-    stack = ", ".join(rows)
-    out = wide.selectExpr(f"stack({len(rows)}, {stack}) AS (col_a, col_b, r)")
-    # floating error can push |r| marginally past 1; a zero variance gives null
+    out = wide.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (col_a, col_b, r)")
+    # rounding can push |r| marginally past 1; a zero variance gives null
     return out.select("col_a", "col_b", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("r"))).alias(method))
 
 

@@ -4,7 +4,7 @@ The SQL runs over the same tables registered as views under their names; it docu
 job returns and is used to check it.
 """
 
-from quarry.plans import exams, server_logs as logs
+from quarry.plans import exams, sensors, server_logs as logs
 
 SQL_CHECKS = {
     "exam_answer_table": (exams.exam_answer_table, exams.EXAM_ANSWER_TABLE_SQL, ["subtask_id", "datapoint_id"], 1e-9),
@@ -24,4 +24,12 @@ SQL_CHECKS = {
     "failure_auc": (logs.failure_auc, logs.FAILURE_AUC_SQL, ["threshold"], 1e-9),
     "anomaly_histogram": (logs.anomaly_histogram, logs.ANOMALY_HISTOGRAM_SQL, ["failure", "bin"], 1e-9),
     "log_datetime_features": (logs.log_datetime_features, logs.LOG_DATETIME_FEATURES_SQL, ["log_id"], 1e-9),
+    "sensor_quantile_bands": (sensors.sensor_quantile_bands, sensors.SENSOR_QUANTILE_BANDS_SQL, ["reading_id"], 0),
+    "sensor_feature_selection": (sensors.sensor_feature_selection, sensors.SENSOR_FEATURE_SELECTION_SQL, ["rank"], 1e-9),
+    "sensor_class_weights": (sensors.sensor_class_weights, sensors.SENSOR_CLASS_WEIGHTS_SQL, ["label"], 1e-9),
+    "sensor_class_profile": (sensors.sensor_class_profile, sensors.SENSOR_CLASS_PROFILE_SQL, ["kind", "label", "column"], 1e-9),
+    "sensor_describe": (sensors.sensor_describe, sensors.SENSOR_DESCRIBE_SQL, ["column"], 1e-9),
+    "sensor_correlation": (sensors.sensor_correlation, sensors.SENSOR_CORRELATION_SQL, ["col_a", "col_b"], 1e-9),
+    "sensor_dbscan": (sensors.sensor_dbscan, sensors.SENSOR_DBSCAN_SQL, ["reading_id"], 0),
+    "rolling_dispersion": (sensors.rolling_dispersion, sensors.ROLLING_DISPERSION_SQL, ["reading_id"], 0),
 }

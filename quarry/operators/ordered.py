@@ -62,6 +62,9 @@ def _as_number(df: DataFrame, col: Column) -> Column | None:
         return F.unix_date(col).cast("double")
     if name in ("byte", "short", "integer", "long", "float", "double") or name.startswith("decimal"):
         return col.cast("double")
+    if name == "string":
+        # the first 7 UTF-8 bytes read as a big-endian number: monotone in binary string order
+        return F.conv(F.rpad(F.hex(F.substring(F.encode(col, "UTF-8"), 1, 7)), 14, "0"), 16, 10).cast("double")
     return None
 
 

@@ -4,7 +4,7 @@ The SQL runs over the same tables registered as views under their names; it docu
 job returns and is used to check it.
 """
 
-from quarry.plans import exams, sensors, server_logs as logs
+from quarry.plans import comments, exams, listings, reading, sensors, skeletons, server_logs as logs
 
 SQL_CHECKS = {
     "exam_answer_table": (exams.exam_answer_table, exams.EXAM_ANSWER_TABLE_SQL, ["subtask_id", "datapoint_id"], 1e-9),
@@ -32,4 +32,14 @@ SQL_CHECKS = {
     "sensor_correlation": (sensors.sensor_correlation, sensors.SENSOR_CORRELATION_SQL, ["col_a", "col_b"], 1e-9),
     "sensor_dbscan": (sensors.sensor_dbscan, sensors.SENSOR_DBSCAN_SQL, ["reading_id"], 0),
     "rolling_dispersion": (sensors.rolling_dispersion, sensors.ROLLING_DISPERSION_SQL, ["reading_id"], 0),
+    "comment_label_stats": (comments.comment_label_stats, comments.COMMENT_LABEL_STATS_SQL, ["kind", "label", "k"], 0),
+    "comment_split_overlap": (comments.comment_split_overlap, comments.COMMENT_SPLIT_OVERLAP_SQL, ["comment_id"], 1e-9),
+    "comment_tfidf": (comments.comment_tfidf, comments.COMMENT_TFIDF_SQL, ["comment_id", "term"], 1e-9),
+    "word_vocab": (comments.word_vocab, comments.WORD_VOCAB_SQL, ["token"], 0),
+    "pack_token_blocks": (comments.pack_token_blocks, comments.PACK_TOKEN_BLOCKS_SQL, ["block"], 0),
+    "frame_velocity": (skeletons.frame_velocity, skeletons.FRAME_VELOCITY_SQL, ["sample_id", "frame_number"], 1e-9),
+    "ordered_frame_pairs": (skeletons.ordered_frame_pairs, skeletons.ORDERED_FRAME_PAIRS_SQL, ["sample_id", "frame_a", "frame_b"], 0),
+    "word_shape_features": (reading.word_shape_features, reading.WORD_SHAPE_FEATURES_SQL, ["datapoint_id"], 1e-9),
+    "reading_zero_inflate": (reading.reading_zero_inflate, reading.READING_ZERO_INFLATE_SQL, ["datapoint_id"], 1e-9),
+    "listing_parse": (listings.listing_parse, listings.LISTING_PARSE_SQL, ["listing_id"], 1e-9),
 }

@@ -4,7 +4,7 @@ The SQL runs over the same tables registered as views under their names; it docu
 job returns and is used to check it.
 """
 
-from quarry.plans import comments, exams, listings, reading, sensors, skeletons, server_logs as logs
+from quarry.plans import comments, detections, exams, phrases, structured, transitions, listings, reading, sensors, skeletons, server_logs as logs
 
 SQL_CHECKS = {
     "exam_answer_table": (exams.exam_answer_table, exams.EXAM_ANSWER_TABLE_SQL, ["subtask_id", "datapoint_id"], 1e-9),
@@ -42,4 +42,11 @@ SQL_CHECKS = {
     "word_shape_features": (reading.word_shape_features, reading.WORD_SHAPE_FEATURES_SQL, ["datapoint_id"], 1e-9),
     "reading_zero_inflate": (reading.reading_zero_inflate, reading.READING_ZERO_INFLATE_SQL, ["datapoint_id"], 1e-9),
     "listing_parse": (listings.listing_parse, listings.LISTING_PARSE_SQL, ["listing_id"], 1e-9),
+    "transition_model_estimate": (transitions.transition_model_estimate, transitions.TRANSITION_MODEL_ESTIMATE_SQL,
+                                  ["current_state", "action", "next_state"], 1e-9),
+    "detection_box_filter": (detections.detection_box_filter, detections.DETECTION_BOX_FILTER_SQL, ["image_id", "box_index"], 1e-9),
+    "cross_lingual_retrieval": (phrases.cross_lingual_retrieval, phrases.CROSS_LINGUAL_RETRIEVAL_SQL, ["query_id", "rank"], 1e-9),
+    "retrieval_accuracy": (phrases.retrieval_accuracy, phrases.RETRIEVAL_ACCURACY_SQL, ["lang"], 1e-9),
+    "nearest_topic_prototype": (phrases.nearest_topic_prototype, phrases.NEAREST_TOPIC_PROTOTYPE_SQL, ["vec_id"], 1e-9),
+    "knn_anomaly": (phrases.knn_anomaly, phrases.KNN_ANOMALY_SQL, ["vec_id"], 1e-7),
 }

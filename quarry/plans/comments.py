@@ -194,3 +194,100 @@ g AS (SELECT row_number() OVER (ORDER BY comment_id, i) - 1 AS g, v.id FROM t JO
 n AS (SELECT CASE WHEN count(*) = 0 THEN 0 ELSE greatest(1, count(*) // 128) END AS nb FROM g)
 SELECT CAST(g // 128 AS BIGINT) AS block, list(id ORDER BY g) AS input_ids, list(id ORDER BY g) AS labels
 FROM g, n WHERE g // 128 < nb GROUP BY 1"""
+
+
+# ---------------------------------------------------------------------------------------------
+# models
+
+def _tfidf_pipeline(max_features: int = 20000):
+    """Count vectors over the training vocabulary of unigrams and bigrams, IDF weights and L2 norm."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+    return Pipeline(stages=[CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=max_features, minDF=1.0),
+                            IDF(inputCol="tf", outputCol="idf"), Normalizer(inputCol="idf", outputCol="features", p=2.0)])
+
+
+def _with_terms(df: DataFrame) -> DataFrame:
+    text = F.coalesce(F.col("comment_text"), F.lit(""))
+    return df.withColumn("terms", with_bigrams(word_tokens(text)))
+
+
+def comment_multilabel_classifier(spark: SparkSession, root: str, reg: float = 0.001) -> DataFrame:
+    """Probability of each of the six labels for every test comment: TF-IDF fitted on training
+    comments, one logistic regression per label (the features are computed and cached once).
+    Case and surrounding white space do not change the tokens; the job reports per-label ROC AUC
+    on a held-out fifth of the training rows."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import vector_to_array
+    from quarry.operators.metrics import roc_auc
+    from quarry.operators.models import holdout
+    from quarry.reporting import report
+    data = _with_terms(comments(spark, root, ["comment_id", "split", "comment_text", *LABELS]))
+    train = data.filter(F.col("split") == "train")
+
+    def fit_all(rows):
+        feats = _tfidf_pipeline().fit(rows)
+        encoded = feats.transform(rows)
+        models = {}
+        for lbl in LABELS:
+            part = encoded.filter(F.col(lbl).isNotNull()).withColumn("y", F.col(lbl).cast("double"))
+            models[lbl] = LogisticRegression(featuresCol="features", labelCol="y", regParam=reg, maxIter=100).fit(part)
+        return feats, models
+
+    def score(feats, models, rows):
+        out = feats.transform(rows)
+        for lbl in LABELS:
+            m = models[lbl]
+            out = m.setProbabilityCol(f"_p_{lbl}").setPredictionCol(f"_y_{lbl}").setRawPredictionCol(f"_r_{lbl}").transform(out) \
+                .withColumn(lbl + "_prob", vector_to_array(f"_p_{lbl}")[1])
+        return out
+
+    fit_part, held = train.filter(~holdout("comment_id")), train.filter(holdout("comment_id"))
+    feats, models = fit_all(fit_part)
+    scored = score(feats, models, held)
+    aucs = {lbl: roc_auc(scored.filter(F.col(lbl).isNotNull()), lbl, lbl + "_prob") for lbl in LABELS}
+    report("comment_multilabel_classifier", holdout_auc=aucs,
+           mean_auc=sum(a for a in aucs.values() if a is not None) / max(1, sum(a is not None for a in aucs.values())))
+    feats, models = fit_all(train)
+    test = score(feats, models, data.filter(F.col("split") == "test"))
+    return test.select("comment_id", *[F.col(lbl + "_prob").alias(lbl) for lbl in LABELS])
+
+
+def hashed_text_encoder(dim: int = 64, seed: int = 0):
+    """A small stand-in for a pretrained text encoder: character-trigram counts hashed into 2^12
+    buckets, projected by a fixed seeded random matrix to ``dim`` values and L2-normalised. It is
+    the kind of callable ``batch_predict`` loads once per worker and applies to whole batches."""
+    import numpy as np
+    import zlib
+    rng = np.random.default_rng(seed)
+    proj = rng.standard_normal((1 << 12, dim)) / np.sqrt(dim)
+
+    def predict(texts: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(texts), dim), dtype=np.float32)
+        for i, t in enumerate(texts):
+            s = f"  {str(t).lower()}  "
+            idx = [zlib.crc32(s[j:j + 3].encode("utf-8")) & 0xFFF for j in range(len(s) - 2)]
+            if idx:
+                v = proj[np.bincount(idx, minlength=1 << 12).nonzero()[0]].sum(0)
+                n = np.linalg.norm(v)
+                out[i] = v / n if n > 0 else v
+        return out
+
+    return predict
+
+
+def batch_predict(df: DataFrame, make_model, input_col: str, output_col: str, dim: int, batch_size: int = 256) -> DataFrame:
+    """Apply a caller's model to ``input_col`` in Arrow batches: ``make_model()`` runs once per
+    Python worker and returns a function from a numpy batch to a (batch, dim) array."""
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql import types as T
+    udf = predict_batch_udf(make_model, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size,
+                            input_tensor_shapes=None)
+    return df.withColumn(output_col, udf(F.col(input_col)))
+
+
+def batch_model_inference(spark: SparkSession, root: str, dim: int = 64) -> DataFrame:
+    """One embedding vector per comment from a text encoder applied in batches (null text as '')."""
+    data = comments(spark, root, ["comment_id", "comment_text"]) \
+        .withColumn("text", F.coalesce(F.col("comment_text"), F.lit("")))
+    return batch_predict(data, lambda: hashed_text_encoder(dim), "text", "embedding", dim).select("comment_id", "embedding")

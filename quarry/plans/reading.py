@@ -86,3 +86,31 @@ s AS (SELECT sentence_id, list_sort(list(pred)) AS l FROM p GROUP BY 1),
 h AS (SELECT sentence_id, l, (len(l) - 1) * z AS h, CAST(floor((len(l) - 1) * z) AS BIGINT) AS lo FROM s, z),
 q AS (SELECT sentence_id, l[lo + 1] + (h - lo) * (l[least(lo + 2, len(l))] - l[lo + 1]) AS q FROM h)
 SELECT datapoint_id, CASE WHEN pred < q THEN 0.0 ELSE pred END AS reading_ms FROM p JOIN q USING (sentence_id)"""
+
+
+def reading_time_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Reading time of every test word from word-shape features by gradient-boosted trees; the
+    held-out rows are whole participants, predictions pass through the zero-inflation step, and
+    the job reports the composite score 100*(|r| + max(0, R^2))/2 on the held-out participants."""
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import GBTRegressor
+    from quarry.operators.metrics import regression_report
+    from quarry.operators.models import group_holdout
+    from quarry.reporting import report
+    data = words(spark, root, ["datapoint_id", "participant_id", "sentence_id", "text", "word_id", "word", "reading_ms"])
+    shape = word_shape(data)
+    feats = ["position", "rel_position", "length", "is_capital", "trailing_punct", "n_digits", "n_punct", "syllables", "is_last"]
+    rows = data.join(shape, "datapoint_id").withColumn(
+        "features", array_to_vector(F.array(*[F.col(c).cast("double") for c in feats])))
+    train = rows.filter(F.col("reading_ms").isNotNull())
+    gbt = GBTRegressor(featuresCol="features", labelCol="reading_ms", maxIter=40, maxDepth=5, seed=3)
+    fit_part, held = train.filter(~group_holdout("participant_id")), train.filter(group_holdout("participant_id"))
+    model = gbt.fit(fit_part)
+    pred = zero_inflate(fit_part, model.transform(held).withColumn("pred", F.greatest(F.col("prediction"), F.lit(0.0))),
+                        "sentence_id", "reading_ms", "pred")
+    rep = regression_report(pred, "reading_ms", "pred")
+    report("reading_time_regression", holdout_composite=rep["composite"], holdout_pearson=rep["pearson"], holdout_r2=rep["r2"])
+    model = gbt.fit(train)
+    test = model.transform(rows.filter(F.col("reading_ms").isNull())).withColumn("pred", F.greatest(F.col("prediction"), F.lit(0.0)))
+    out = zero_inflate(train, test, "sentence_id", "reading_ms", "pred")
+    return out.select("datapoint_id", F.col("pred").alias("reading_ms"))

@@ -245,3 +245,34 @@ WITH x AS (SELECT reading_id, CAST(round(temp_c * 100) AS HUGEINT) AS x,
 SELECT reading_id, CAST(least(pos, 100) AS INT) AS k,
        CAST(least(pos, 100) * sum(x * x) OVER w - sum(x) OVER w * sum(x) OVER w AS DECIMAL(38,0)) AS dispersion
 FROM x WINDOW w AS (PARTITION BY device_id ORDER BY pos ROWS BETWEEN 99 PRECEDING AND CURRENT ROW)"""
+
+
+def sensor_fire_classification(spark: SparkSession, root: str, trees: int = 60, depth: int = 8) -> DataFrame:
+    """Class and class probabilities for every test reading from a random forest over the nine
+    measurements (NaN treated as missing, filled with training medians); the job checks macro F1
+    on a held-out fifth of the training rows. Ties in probability go to the first of normal,
+    smoke, fire, steam."""
+    from pyspark.ml.classification import RandomForestClassifier
+    from quarry.operators.metrics import classification_report
+    from quarry.operators.models import TabularFeatures, argmax_label, holdout, probability_columns
+    from quarry.reporting import report
+    data = readings(spark, root, ["reading_id", "split", "label", *MEASURES])
+    index = F.create_map(*[x for i, n in enumerate(LABELS) for x in (F.lit(n), F.lit(float(i)))])
+    train = data.filter((F.col("split") == "train") & F.col("label").isin(LABELS)).withColumn("y", index[F.col("label")])
+
+    def fit(rows):
+        feats = TabularFeatures(MEASURES, [], flags=False).fit(rows)
+        rf = RandomForestClassifier(featuresCol="features", labelCol="y", numTrees=trees, maxDepth=depth, seed=13)
+        return feats, rf.fit(feats.transform(rows))
+
+    def predict(feats, model, rows):
+        out = probability_columns(model.transform(feats.transform(rows)), LABELS)
+        return out.withColumn("pred", argmax_label(LABELS))
+
+    feats, model = fit(train.filter(~holdout("reading_id")))
+    held = predict(feats, model, train.filter(holdout("reading_id")))
+    rep = classification_report(held, "label", "pred", LABELS)
+    report("sensor_fire_classification", holdout_macro_f1=rep["macro_f1"], holdout_accuracy=rep["accuracy"])
+    feats, model = fit(train)
+    test = predict(feats, model, data.filter(F.col("split") == "test"))
+    return test.select("reading_id", F.col("pred").alias("label"), *[F.col(f"p_{n}") for n in LABELS])

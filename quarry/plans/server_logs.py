@@ -258,3 +258,79 @@ SELECT log_id, CAST(year(logged_at) AS INT) AS year, CAST(month(logged_at) AS IN
        (epoch_us(logged_at) - epoch_us(TIMESTAMP '2025-03-01 00:00:00')) // 1000000 AS seconds_since,
        CAST(trunc((epoch_us(ingested_at) - epoch_us(logged_at)) / 1000000) AS BIGINT) AS lag_seconds
 FROM d"""
+
+
+# ---------------------------------------------------------------------------------------------
+# models
+
+def _text_features(df: DataFrame, log_features: int = 1 << 10) -> DataFrame:
+    """Title words (``title_words``) and hashed log-text term counts (``log_tf``, ``log_features``
+    buckets): the title carries most of the signal, the log text is kept small to avoid noise."""
+    from pyspark.ml.feature import HashingTF
+    from quarry.functions.text import word_tokens
+    with_terms = df.withColumn("title_words", word_tokens(F.coalesce(title_clean(), F.lit("")))) \
+        .withColumn("log_words", word_tokens(F.coalesce(log_clean(), F.lit(""))))
+    return HashingTF(inputCol="log_words", outputCol="log_tf", numFeatures=log_features).transform(with_terms)
+
+
+def _time_of_day(df: DataFrame) -> DataFrame:
+    minutes = F.hour("logged_at") * 60 + F.minute("logged_at")
+    angle = F.lit(2 * math.pi) * minutes / F.lit(1440.0)
+    return df.withColumn("day_sin", F.sin(angle)).withColumn("day_cos", F.cos(angle))
+
+
+def _log_pipeline(estimator, extra_inputs=()):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
+    return Pipeline(stages=[CountVectorizer(inputCol="title_words", outputCol="title_tf", minDF=2.0),
+                            IDF(inputCol="log_tf", outputCol="log_idf"),
+                            VectorAssembler(inputCols=["title_tf", "log_idf", "day_sin", "day_cos", *extra_inputs],
+                                            outputCol="features"),
+                            estimator])
+
+
+def log_failure_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Failure probability and flag for every unlabelled log row, by logistic regression on the
+    cleaned title's words, hashed TF-IDF of the cleaned log text and time-of-day sine/cosine,
+    fitted on labelled rows; the job reports ROC AUC on a held-out fifth of the labelled rows."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import vector_to_array
+    from quarry.operators.metrics import roc_auc
+    from quarry.operators.models import holdout
+    from quarry.reporting import report
+    logs = _time_of_day(_text_features(server_logs(spark, root, ["log_id", "logged_at", "alert_title", "system_log", "failure"])))
+    labelled = logs.filter(F.col("failure").isNotNull()).withColumn("y", F.col("failure").cast("double"))
+    pipe = _log_pipeline(LogisticRegression(featuresCol="features", labelCol="y", regParam=0.05, maxIter=100))
+    model = pipe.fit(labelled.filter(~holdout("log_id")))
+    held = model.transform(labelled.filter(holdout("log_id"))).withColumn("p", vector_to_array("probability")[1])
+    report("log_failure_classifier", holdout_auc=roc_auc(held, "failure", "p"))
+    model = pipe.fit(labelled)
+    out = model.transform(logs.filter(F.col("failure").isNull())).withColumn("p", vector_to_array("probability")[1])
+    return out.select("log_id", F.col("p").alias("failure_prob"), (F.col("p") >= 0.5).cast("int").alias("failure"))
+
+
+def log_anomaly_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Anomaly score for every unlabelled log row from the cleaned title's words, hashed TF-IDF of
+    the cleaned log text, hour, time of day and server attributes, by ridge-regularised linear
+    regression; the job reports RMSE on a held-out fifth against the training-mean baseline."""
+    from pyspark.ml.regression import LinearRegression
+    from quarry.operators.metrics import regression_report
+    from quarry.operators.models import TabularFeatures, holdout
+    from quarry.reporting import report
+    servers = read_table(spark, root, "servers", ["server_id", "datacenter", "os", "rack", "cpu_cores"])
+    logs = server_logs(spark, root, ["log_id", "server_id", "logged_at", "alert_title", "system_log", "failure", "anomaly_score"])
+    logs = _time_of_day(_text_features(logs.join(servers, "server_id", "left"))).withColumn("hour", F.hour("logged_at").cast("double"))
+    train = logs.filter(F.col("anomaly_score").isNotNull())
+    tab = TabularFeatures(["rack", "cpu_cores", "hour"], ["datacenter", "os"]).fit(train)
+    logs = tab.transform(logs, "tab")
+    train = logs.filter(F.col("anomaly_score").isNotNull())
+    pipe = _log_pipeline(LinearRegression(featuresCol="features", labelCol="anomaly_score", regParam=0.1, maxIter=100),
+                         ["tab"])
+    fit_part, held = train.filter(~holdout("log_id")), train.filter(holdout("log_id"))
+    model = pipe.fit(fit_part)
+    rep = regression_report(model.transform(held), "anomaly_score", "prediction")
+    mean = fit_part.agg(F.avg("anomaly_score")).first()[0]
+    base = held.agg(F.sqrt(F.avg((F.col("anomaly_score") - F.lit(mean)) ** 2))).first()[0]
+    report("log_anomaly_regression", holdout_rmse=rep["rmse"], baseline_rmse=base)
+    model = pipe.fit(train)
+    return model.transform(logs.filter(F.col("failure").isNull())).select("log_id", F.col("prediction").alias("anomaly_score"))

@@ -83,3 +83,75 @@ def sequence_summary(df: DataFrame, cols) -> DataFrame:
                  F.min_by(c, F.when(F.col(c).isNotNull(), F.col("frame_number"))).alias(f"{c}_first"),
                  F.max_by(c, F.when(F.col(c).isNotNull(), F.col("frame_number"))).alias(f"{c}_last")]
     return df.groupBy("sample_id").agg(*aggs)
+
+
+# ---------------------------------------------------------------------------------------------
+# models
+
+ACTIONS = ["walk", "wave", "sit", "jump", "fall"]
+
+
+def skeleton_action_classifier(spark: SparkSession, root: str, trees: int = 80, depth: int = 8) -> DataFrame:
+    """Action and its probability for every unlabelled pose sample, by a random forest over per-
+    sample sequence summaries (moments, extremes, first and last values of each joint); the job
+    reports accuracy on a held-out fifth of the labelled samples."""
+    from pyspark.ml.classification import RandomForestClassifier
+    from quarry.operators.metrics import classification_report
+    from quarry.operators.models import TabularFeatures, argmax_label, holdout, probability_columns
+    from quarry.reporting import report
+    raw = frames(spark, root, ["sample_id", "frame_number", "action", *JOINTS])
+    summary = sequence_summary(collapse_frames(raw, JOINTS), JOINTS)
+    # velocities: displacement between first and last frame per joint
+    labels = raw.groupBy("sample_id").agg(F.max("action").alias("action"))
+    data = summary.join(labels, "sample_id")
+    cols = [c for c in summary.columns if c != "sample_id"]
+    data = data.withColumns({f"{j}_span": F.col(f"{j}_last") - F.col(f"{j}_first") for j in JOINTS})
+    cols += [f"{j}_span" for j in JOINTS]
+    index = F.create_map(*[x for i, n in enumerate(ACTIONS) for x in (F.lit(n), F.lit(float(i)))])
+    labelled = data.filter(F.col("action").isin(ACTIONS)).withColumn("y", index[F.col("action")])
+
+    def fit(rows):
+        feats = TabularFeatures(cols, [], flags=False).fit(rows)
+        rf = RandomForestClassifier(featuresCol="features", labelCol="y", numTrees=trees, maxDepth=depth, seed=21)
+        return feats, rf.fit(feats.transform(rows))
+
+    def predict(feats, model, rows):
+        return probability_columns(model.transform(feats.transform(rows)), ACTIONS).withColumn("pred", argmax_label(ACTIONS))
+
+    feats, model = fit(labelled.filter(~holdout("sample_id")))
+    held = predict(feats, model, labelled.filter(holdout("sample_id")))
+    report("skeleton_action_classifier", holdout_accuracy=classification_report(held, "action", "pred", ACTIONS)["accuracy"])
+    feats, model = fit(labelled)
+    out = predict(feats, model, data.filter(F.col("action").isNull()))
+    prob = F.array_max(F.array(*[F.col(f"p_{a}") for a in ACTIONS]))
+    return out.select("sample_id", F.col("pred").alias("action"), prob.alias("probability"))
+
+
+def pairwise_frame_ranker(spark: SparkSession, root: str) -> DataFrame:
+    """A linear frame score learnt with hinge loss (linear SVM without intercept) on feature
+    differences of ordered frame pairs; each sample's frames sorted by it. Returns (sample_id,
+    frame_number, score, predicted_rank); the job reports the share of pairs ordered correctly
+    on held-out samples."""
+    from pyspark.ml.classification import LinearSVC
+    from pyspark.ml.functions import array_to_vector
+    from quarry.operators.models import holdout
+    from quarry.reporting import report
+    raw = frames(spark, root, ["sample_id", "frame_number", *JOINTS])
+    pts = collapse_frames(raw, JOINTS).select("sample_id", "frame_number",
+                                              F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in JOINTS]).alias("x"))
+    pairs = frame_pairs(raw)
+    a = pts.select("sample_id", F.col("frame_number").alias("frame_a"), F.col("x").alias("xa"))
+    b = pts.select("sample_id", F.col("frame_number").alias("frame_b"), F.col("x").alias("xb"))
+    diff = pairs.join(a, ["sample_id", "frame_a"]).join(b, ["sample_id", "frame_b"]) \
+        .select("sample_id", "label", array_to_vector(F.zip_with("xa", "xb", lambda u, v: u - v)).alias("features"),
+                ((F.col("label") + 1) / 2).cast("double").alias("y"))
+    svm = LinearSVC(featuresCol="features", labelCol="y", fitIntercept=False, regParam=0.01, maxIter=100)
+    model = svm.fit(diff.filter(~holdout("sample_id")))
+    held = model.transform(diff.filter(holdout("sample_id")))
+    acc = held.agg(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0]
+    report("pairwise_frame_ranker", holdout_pair_accuracy=acc)
+    w = [float(v) for v in model.coefficients.toArray()]
+    score = F.aggregate(F.zip_with("x", F.array(*[F.lit(v) for v in w]), lambda u, v: u * v), F.lit(0.0), lambda s, v: s + v)
+    scored = pts.select("sample_id", "frame_number", score.alias("score"))
+    ranked = ordered_index(scored, ["sample_id"], ["score", "frame_number"], name="predicted_rank")
+    return ranked.select("sample_id", "frame_number", "score", F.col("predicted_rank").cast("int"))

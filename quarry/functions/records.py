@@ -69,7 +69,10 @@ def parse_record(text: Column, fmt: Column) -> Column:
     # JSON: strict parser; flat means no nested object or array values
     variant = F.try_parse_json(t)
     schema = F.schema_of_variant(variant)
-    js_ok = variant.isNotNull() & schema.startswith("OBJECT<") & ~F.substring(schema, 8, 1_000_000).rlike("OBJECT<|ARRAY<")
+    # the parser stops after the first value; wrapping the text in [ ] makes trailing content an error
+    whole = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))).isNotNull()
+    js_ok = (variant.isNotNull() & whole & schema.startswith("OBJECT<")
+             & ~F.substring(schema, 8, 1_000_000).rlike("OBJECT<|ARRAY<"))
     js_map = F.from_json(t, "map<string,string>")
     js = F.when(js_ok, _entries(F.map_keys(js_map), F.map_values(js_map)))
     # YAML and TOML: every non-empty line is one pair
@@ -87,11 +90,13 @@ def parse_record(text: Column, fmt: Column) -> Column:
     xml = F.when(xml_ok, _entries(F.regexp_extract_all(t, F.lit(r"<([A-Za-z_][\w.-]*)>([^<]*)</\1>"), 1),
                                   F.regexp_extract_all(t, F.lit(r"<([A-Za-z_][\w.-]*)>([^<]*)</\1>"), 2)))
     # CSV: header + one data line, same number of cells (quoted cells may hold commas)
-    cell = r'("(?:[^"]|"")*"|[^,]*)(?:,|$)'
-    head = F.get(lines, 0)
-    row = F.get(lines, 1)
-    hcells = F.slice(F.regexp_extract_all(head, F.lit(cell), 1), 1, F.regexp_count(head, F.lit(",")) + 1)
-    rcells = F.slice(F.regexp_extract_all(row, F.lit(cell), 1), 1, F.regexp_count(row, F.lit(cell.replace("(?:,|$)", ","))) + 1)
+    def cells(line):
+        # the scan ends with an empty match at the end of the line unless the line ends in a comma
+        found = F.regexp_extract_all(line, F.lit(r'("(?:[^"]|"")*"|[^,]*)(?:,|$)'), 1)
+        return F.slice(found, 1, F.size(found) - F.when(line.endswith(","), 0).otherwise(1))
+
+    hcells = cells(F.get(lines, 0))
+    rcells = cells(F.get(lines, 1))
     csv_ok = (F.size(lines) == 2) & (F.size(hcells) == F.size(rcells)) & F.forall(hcells, lambda h: F.trim(h) != "")
     csv = F.when(csv_ok, _entries(F.transform(hcells, lambda h: F.trim(h)),
                                   F.transform(rcells, lambda v: F.when(v.startswith('"'), F.replace(F.substring(v, F.lit(2), F.length(v) - 2), F.lit('""'), F.lit('"'))).otherwise(v))))

@@ -226,12 +226,18 @@ def comment_multilabel_classifier(spark: SparkSession, root: str, reg: float = 0
     train = data.filter(F.col("split") == "train")
 
     def fit_all(rows):
+        from concurrent.futures import ThreadPoolExecutor
         feats = _tfidf_pipeline().fit(rows)
-        encoded = feats.transform(rows)
-        models = {}
-        for lbl in LABELS:
+        encoded = feats.transform(rows).select("features", *LABELS).persist()
+
+        def fit_one(lbl):
             part = encoded.filter(F.col(lbl).isNotNull()).withColumn("y", F.col(lbl).cast("double"))
-            models[lbl] = LogisticRegression(featuresCol="features", labelCol="y", regParam=reg, maxIter=100).fit(part)
+            return lbl, LogisticRegression(featuresCol="features", labelCol="y", regParam=reg, maxIter=30, tol=1e-4).fit(part)
+
+        # the six fits are independent Spark jobs; submitting them together keeps the executors busy
+        with ThreadPoolExecutor(max_workers=len(LABELS)) as pool:
+            models = dict(pool.map(fit_one, LABELS))
+        encoded.unpersist()
         return feats, models
 
     def score(feats, models, rows):

@@ -89,11 +89,12 @@ SELECT datapoint_id, CASE WHEN pred < q THEN 0.0 ELSE pred END AS reading_ms FRO
 
 
 def reading_time_regression(spark: SparkSession, root: str) -> DataFrame:
-    """Reading time of every test word from word-shape features by gradient-boosted trees; the
-    held-out rows are whole participants, predictions pass through the zero-inflation step, and
+    """Reading time of every test word from word-shape features by ridge linear regression (the
+    signal is mostly linear in length; trees overfit the participant noise); the held-out rows
+    are whole participants, predictions pass through the zero-inflation step, and
     the job reports the composite score 100*(|r| + max(0, R^2))/2 on the held-out participants."""
     from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.regression import GBTRegressor
+    from pyspark.ml.regression import LinearRegression
     from quarry.operators.metrics import regression_report
     from quarry.operators.models import group_holdout
     from quarry.reporting import report
@@ -103,7 +104,7 @@ def reading_time_regression(spark: SparkSession, root: str) -> DataFrame:
     rows = data.join(shape, "datapoint_id").withColumn(
         "features", array_to_vector(F.array(*[F.col(c).cast("double") for c in feats])))
     train = rows.filter(F.col("reading_ms").isNotNull())
-    gbt = GBTRegressor(featuresCol="features", labelCol="reading_ms", maxIter=40, maxDepth=5, seed=3)
+    gbt = LinearRegression(featuresCol="features", labelCol="reading_ms", regParam=1.0, solver="normal")
     fit_part, held = train.filter(~group_holdout("participant_id")), train.filter(group_holdout("participant_id"))
     model = gbt.fit(fit_part)
     pred = zero_inflate(fit_part, model.transform(held).withColumn("pred", F.greatest(F.col("prediction"), F.lit(0.0))),

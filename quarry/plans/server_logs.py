@@ -279,14 +279,15 @@ def _time_of_day(df: DataFrame) -> DataFrame:
     return df.withColumn("day_sin", F.sin(angle)).withColumn("day_cos", F.cos(angle))
 
 
-def _log_pipeline(estimator, extra_inputs=()):
+def _log_pipeline(estimator, extra_inputs=(), log_text: bool = True):
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
-    return Pipeline(stages=[CountVectorizer(inputCol="title_words", outputCol="title_tf", minDF=2.0),
-                            IDF(inputCol="log_tf", outputCol="log_idf"),
-                            VectorAssembler(inputCols=["title_tf", "log_idf", "day_sin", "day_cos", *extra_inputs],
-                                            outputCol="features"),
-                            estimator])
+    text = ["log_idf"] if log_text else []
+    stages = [CountVectorizer(inputCol="title_words", outputCol="title_tf", minDF=2.0)]
+    if log_text:
+        stages.append(IDF(inputCol="log_tf", outputCol="log_idf"))
+    return Pipeline(stages=stages + [VectorAssembler(inputCols=["title_tf", *text, "day_sin", "day_cos", *extra_inputs],
+                                                     outputCol="features"), estimator])
 
 
 def log_failure_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -310,9 +311,9 @@ def log_failure_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_anomaly_regression(spark: SparkSession, root: str) -> DataFrame:
-    """Anomaly score for every unlabelled log row from the cleaned title's words, hashed TF-IDF of
-    the cleaned log text, hour, time of day and server attributes, by ridge-regularised linear
-    regression; the job reports RMSE on a held-out fifth against the training-mean baseline."""
+    """Anomaly score for every unlabelled log row from the cleaned title's words, hour, time of day
+    and server attributes, by ridge-regularised linear regression; the job reports RMSE on a
+    held-out fifth against the training-mean baseline."""
     from pyspark.ml.regression import LinearRegression
     from quarry.operators.metrics import regression_report
     from quarry.operators.models import TabularFeatures, holdout
@@ -324,8 +325,9 @@ def log_anomaly_regression(spark: SparkSession, root: str) -> DataFrame:
     tab = TabularFeatures(["rack", "cpu_cores", "hour"], ["datacenter", "os"]).fit(train)
     logs = tab.transform(logs, "tab")
     train = logs.filter(F.col("anomaly_score").isNotNull())
+    # the log text carries no signal for the score and only adds variance, so it is left out here
     pipe = _log_pipeline(LinearRegression(featuresCol="features", labelCol="anomaly_score", regParam=0.1, maxIter=100),
-                         ["tab"])
+                         ["tab"], log_text=False)
     fit_part, held = train.filter(~holdout("log_id")), train.filter(holdout("log_id"))
     model = pipe.fit(fit_part)
     rep = regression_report(model.transform(held), "anomaly_score", "prediction")

@@ -62,29 +62,42 @@ def compact_logs(spark: SparkSession, table_dir: str, out_dir: str) -> str:
 
 def start_hourly_alerts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                         lateness: str = "72 hours", max_files: int | None = None):
-    """Start the hourly alert stream: per (server_id, event-time hour) the number of distinct
-    log ids, failures and unlabelled ids. Re-sent ids are dropped within the watermark (their
-    content is the same), rows up to ``lateness`` late still update their hour, and every
-    micro-batch writes the hours it changed (update mode) under ``out_dir``."""
+    """Start the hourly alert stream: per (server_id, event-time hour) the number of distinct log
+    ids, of those whose latest delivery has failure 1, and of those with a null failure.
+
+    Each micro-batch appends its deliveries to a store partitioned by event hour, then recounts
+    only the hours it touched from the latest delivery of every id in those hour partitions
+    (partition pruning keeps the read to the touched hours), and writes the recounted hours
+    (update mode) under ``out_dir``. A re-send that changes an id's failure therefore moves it
+    between counts, and rows arriving late -- up to ``lateness`` behind the newest event, the
+    watermark carried on the stream -- update their own hour.
+    """
+    store = os.path.join(out_dir, "_deliveries")
     logs = _stream(spark, source_dir, max_files).filter(F.col("log_id").isNotNull() & F.col("server_id").isNotNull())
-    events = logs.withColumn("event_time", F.col("logged_at").cast("timestamp")) \
-        .withWatermark("event_time", lateness).dropDuplicates(["log_id", "event_time"])
-    counts = events.groupBy("server_id", F.window("event_time", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_alerts"), F.count_if(F.col("failure") == 1).alias("n_failures"),
-        F.count_if(F.col("failure").isNull()).alias("n_unlabelled"))
+    events = logs.withColumn("event_time", F.col("logged_at").cast("timestamp")).withWatermark("event_time", lateness)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("server_id", F.col("w.start").cast("timestamp_ntz").alias("hour"), "n_alerts", "n_failures",
-                     "n_unlabelled", F.lit(batch_id).cast("long").alias("batch_id")) \
-            .write.mode("overwrite").parquet(_batch_dir(out_dir, batch_id))
-
-    return (counts.writeStream.outputMode("update").foreachBatch(write)
+        tagged = batch.drop("event_time").withColumn("ev_hour", F.date_format(F.date_trunc("hour", "logged_at"), "yyyyMMddHH"))
+        tagged.write.mode("overwrite").partitionBy("ev_hour").parquet(_batch_dir(store, batch_id))
+        touched = [r["ev_hour"] for r in tagged.select("ev_hour").distinct().collect()]  # hours spanned by one batch
+        if not touched:
+            return
+        stored = spark.read.option("basePath", store).parquet(store).filter(
+            F.col("ev_hour").isin(touched) & (F.col("batch") <= batch_id))
+        latest = latest_deliveries(stored.select(*LOG_COLUMNS))
+        counts = latest.groupBy("server_id", F.date_trunc("hour", "logged_at").cast("timestamp_ntz").alias("hour")).agg(
+            F.count(F.lit(1)).alias("n_alerts"), F.count_if(F.col("failure") == 1).alias("n_failures"),
+            F.count_if(F.col("failure").isNull()).alias("n_unlabelled"))
+        counts.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(_batch_dir(out_dir, batch_id))
+
+    return (events.writeStream.outputMode("append").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_hourly_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Final hourly counts: for each (server_id, hour) the row written by the latest batch."""
-    rows = spark.read.parquet(os.path.join(out_dir, "batch=*"))
+    rows = spark.read.parquet(os.path.join(out_dir, "batch=*")).select("server_id", "hour", "n_alerts", "n_failures",
+                                                                       "n_unlabelled", "batch_id")
     latest = rows.groupBy("server_id", "hour").agg(
         F.max(F.struct("batch_id", "n_alerts", "n_failures", "n_unlabelled")).alias("r"))
     return latest.select("server_id", "hour", "r.n_alerts", "r.n_failures", "r.n_unlabelled")

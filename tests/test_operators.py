@@ -121,3 +121,27 @@ def test_record_get(spark):
     df = spark.createDataFrame([([("a", "1", False), ("b", "2", False)],)], "r array<struct<key:string, value:string, numeric:boolean>>")
     assert df.select(record_get(F.col("r"), "b").alias("v")).first()["v"] == "2"
     assert math.isclose(1.0, 1.0)
+
+
+def test_knn_search_blocks_match_brute_force(spark):
+    import numpy as np
+    from quarry.operators.similarity import knn_search
+    rng = np.random.default_rng(3)
+    vecs = rng.standard_normal((120, 5))
+    vecs[7] = 0.0  # a zero vector scores 0 against everything
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vecs)], "id long, vec array<double>").repartition(6)
+    for metric in ("cosine", "l2"):
+        got = knn_search(df, df, 3, metric, exclude_self=True, block_rows=17).collect()
+        assert len(got) == 120 * 3
+        for r in got:
+            q, c = vecs[r["query_id"]], vecs[r["corpus_id"]]
+            if metric == "l2":
+                d = np.sqrt(((vecs - q) ** 2).sum(1))
+                d[r["query_id"]] = np.inf
+                want = sorted(range(120), key=lambda j: (d[j], j))[r["rank"] - 1]
+            else:
+                n = np.linalg.norm(vecs, axis=1) * np.linalg.norm(q)
+                s = np.where(n > 0, vecs @ q / np.where(n > 0, n, 1), 0.0)
+                s[r["query_id"]] = -np.inf
+                want = sorted(range(120), key=lambda j: (-s[j], j))[r["rank"] - 1]
+            assert r["corpus_id"] == want

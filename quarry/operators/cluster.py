@@ -30,10 +30,19 @@ def dbscan_2d(points: DataFrame, id_col: str, x: str, y: str, eps: float, min_sa
         .select("a", F.col("id").alias("b")).checkpoint()
     counts = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
     cores = counts.filter(F.col("n") >= min_samples).select(F.col("a").alias("id"))
-    core_edges = pairs.join(cores.withColumnRenamed("id", "a"), "a", "left_semi") \
-        .join(cores.withColumnRenamed("id", "b"), "b", "left_semi").select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    comps, _, _ = connected_components(cores, core_edges)
-    core_lbl = comps.select(F.col("id"), F.col("component").alias("cluster"))
+    # cores sharing a sub-cell of side eps/sqrt(2) are always linked, so components are found on
+    # sub-cells: fewer vertices and shorter chains than on points
+    side = eps / (2 ** 0.5)
+    sub = pts.join(cores, "id", "left_semi").select(
+        "id", (F.floor(F.col("x") / F.lit(side)) * F.lit(1 << 31) + F.floor(F.col("y") / F.lit(side))).alias("cell"))
+    core_edges = pairs.join(sub.select(F.col("id").alias("a"), F.col("cell").alias("src")), "a") \
+        .join(sub.select(F.col("id").alias("b"), F.col("cell").alias("dst")), "b") \
+        .filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    cells = sub.groupBy("cell").agg(F.min("id").alias("first_core"))
+    comps, _, _ = connected_components(cells.select(F.col("cell").alias("id")), core_edges)
+    named = comps.join(cells.withColumnRenamed("cell", "id"), "id") \
+        .groupBy("component").agg(F.min("first_core").alias("cluster"))
+    core_lbl = sub.join(comps.withColumnRenamed("id", "cell"), "cell").join(named, "component").select("id", "cluster")
     border = pairs.join(core_lbl.withColumnRenamed("id", "b"), "b") \
         .groupBy("a").agg(F.min("cluster").alias("bcluster")).withColumnRenamed("a", "id")
     out = pts.select("id").join(core_lbl, "id", "left").join(border, "id", "left")

@@ -53,10 +53,15 @@ def word_tokens(col: Column | str, lowercase: bool = True) -> Column:
 
 
 def with_bigrams(tokens: Column) -> Column:
-    """Tokens followed by adjacent token pairs joined by one space."""
-    pairs = F.transform(F.slice(tokens, 1, F.greatest(F.size(tokens) - 1, F.lit(0))),
-                        lambda t, i: F.concat_ws(" ", t, F.element_at(tokens, i + 2)))
-    return F.when(F.size(tokens) > 1, F.concat(tokens, pairs)).otherwise(tokens)
+    """Tokens followed by adjacent token pairs joined by one space.
+
+    Pass a column *reference* (materialise the tokens with ``withColumn`` first): an expression
+    here would be re-evaluated for every pair inside the lambda.
+    """
+    n = F.size(tokens)
+    pairs = F.zip_with(F.slice(tokens, 1, F.greatest(n - 1, F.lit(1))), F.slice(tokens, 2, F.greatest(n - 1, F.lit(1))),
+                       lambda a, b: F.concat_ws(" ", a, b))
+    return F.when(n > 1, F.concat(tokens, pairs)).otherwise(tokens)
 
 
 def count_chars(col: Column | str, charset: str) -> Column:

@@ -87,10 +87,9 @@ UNION ALL SELECT NULL, NULL, (SELECT count(*) FROM m) / (SELECT count(*) FROM d
 
 def term_counts(data: DataFrame, text: str = "comment_text", id_col: str = "comment_id", bigrams: bool = True) -> DataFrame:
     """(id, term, cnt) for lowercase word tokens (and adjacent pairs); null text gives no rows."""
-    toks = word_tokens(text)
-    terms = with_bigrams(toks) if bigrams else toks
-    return data.filter(F.col(text).isNotNull()).select(id_col, F.explode(terms).alias("term")) \
-        .groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("cnt"))
+    toks = data.filter(F.col(text).isNotNull()).select(id_col, word_tokens(text).alias("_toks"))
+    terms = with_bigrams(F.col("_toks")) if bigrams else F.col("_toks")
+    return toks.select(id_col, F.explode(terms).alias("term")).groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def fit_tfidf(train: DataFrame, max_features: int = 20000, text: str = "comment_text", id_col: str = "comment_id") -> DataFrame:
@@ -209,7 +208,7 @@ def _tfidf_pipeline(max_features: int = 20000):
 
 def _with_terms(df: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("comment_text"), F.lit(""))
-    return df.withColumn("terms", with_bigrams(word_tokens(text)))
+    return df.withColumn("_toks", word_tokens(text)).withColumn("terms", with_bigrams(F.col("_toks"))).drop("_toks")
 
 
 def comment_multilabel_classifier(spark: SparkSession, root: str, reg: float = 0.001) -> DataFrame:

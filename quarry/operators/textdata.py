@@ -9,11 +9,19 @@ BOUNDARY = "\u0002"
 
 
 def _chars_with_context(df: DataFrame, id_col: str, text: str) -> DataFrame:
-    """(id, pos, prev, cur, next) for every character (code point) of ``text``."""
+    """(id, pos, prev, cur, next) for every character (code point) of ``text``.
+
+    The (prev, cur, next) triples are zipped inside each row and only they are exploded, so an
+    output row never carries the whole text (which would make long texts quadratic).
+    """
     chars = F.split(F.col(text), "")
-    padded = F.concat(F.array(F.lit(BOUNDARY)), chars, F.array(F.lit(BOUNDARY)))
-    ex = df.filter(F.length(text) > 0).select(id_col, padded.alias("_c"), F.posexplode(chars).alias("pos", "cur"))
-    return ex.select(id_col, "pos", F.col("_c")[F.col("pos")].alias("prev"), "cur", F.col("_c")[F.col("pos") + 2].alias("next"))
+    n = F.size(chars)
+    edge = F.array(F.lit(BOUNDARY))
+    prevs = F.concat(edge, F.slice(chars, 1, F.greatest(n - 1, F.lit(1))))
+    nexts = F.concat(F.slice(chars, 2, F.greatest(n - 1, F.lit(1))), edge)
+    triples = F.arrays_zip(prevs.alias("prev"), chars.alias("cur"), nexts.alias("next"))
+    ex = df.filter(F.length(text) > 0).select(id_col, F.posexplode(triples).alias("pos", "t"))
+    return ex.select(id_col, "pos", "t.prev", "t.cur", "t.next").filter(F.col("cur").isNotNull())
 
 
 def fit_char_corrector(pairs: DataFrame, id_col: str, noisy: str, clean: str) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import collapse_whitespace, with_bigrams, word_tokens
@@ -162,7 +162,8 @@ def token_blocks(train: DataFrame, vocab: DataFrame, size: int = 128, id_col: st
     """
     toks = train.filter(F.col(text).isNotNull()).select(id_col, F.posexplode(word_tokens(text)).alias("i", "token"))
     ids = toks.join(vocab.select("token", "id"), "token")  # unknown tokens drop out here
-    ranked = ordered_index(ids.select(id_col, "i", "id"), [id_col], ["i"], name="j")
+    # one row's tokens are bounded by its text length, so a plain window per row is safe here
+    ranked = ids.select(id_col, "i", "id").withColumn("j", F.row_number().over(Window.partitionBy(id_col).orderBy("i")))
     lengths = ranked.groupBy(id_col).agg(F.count(F.lit(1)).alias("len"))
     starts = ordered_index(lengths, [], [id_col], name="_r", sums={"_end": "len"})
     total = starts.agg(F.max("_end")).first()[0] or 0

@@ -301,7 +301,7 @@ def log_failure_classifier(spark: SparkSession, root: str) -> DataFrame:
     from quarry.reporting import report
     logs = _time_of_day(_text_features(server_logs(spark, root, ["log_id", "logged_at", "alert_title", "system_log", "failure"])))
     labelled = logs.filter(F.col("failure").isNotNull()).withColumn("y", F.col("failure").cast("double"))
-    pipe = _log_pipeline(LogisticRegression(featuresCol="features", labelCol="y", regParam=0.05, maxIter=100))
+    pipe = _log_pipeline(LogisticRegression(featuresCol="features", labelCol="y", regParam=0.05, maxIter=50, tol=1e-5))
     model = pipe.fit(labelled.filter(~holdout("log_id")))
     held = model.transform(labelled.filter(holdout("log_id"))).withColumn("p", vector_to_array("probability")[1])
     report("log_failure_classifier", holdout_auc=roc_auc(held, "failure", "p"))

@@ -80,3 +80,57 @@ def contains_any(col: Column | str, needles: Sequence[str]) -> Column:
     for n in needles:
         out = out | F.contains(c, F.lit(n))
     return out
+
+
+def boundary_sentences(col: Column | str) -> tuple[Column, Column]:
+    """First and last sentence (a sentence ends at . ! ? or the end of the text)."""
+    sents = F.filter(F.transform(F.regexp_extract_all(_c(col), F.lit(r"([^.!?]+[.!?]*)"), 1), lambda s: F.trim(s)),
+                     lambda s: s != "")
+    return F.get(sents, 0), F.element_at(sents, -1)
+
+
+def segment_keywords(col: Column | str, words: Sequence[str]) -> Column:
+    """Split unspaced text on keywords (longest first), keeping the rest as chunks, in order."""
+    import re
+    alternation = "|".join(re.escape(w) for w in sorted(words, key=lambda w: (-len(w), w)))
+    pieces = F.regexp_extract_all(_c(col), F.lit(f"({alternation}|(?:(?!{alternation}).)+)"), 1)
+    return F.filter(pieces, lambda p: p != "")
+
+
+def fixed_chunks(col: Column | str, size: int) -> Column:
+    """Non-overlapping chunks of ``size`` characters (the last may be shorter)."""
+    return F.regexp_extract_all(_c(col), F.lit(f"(.{{1,{size}}})"), 1)
+
+
+def expand_lexicon(col: Column | str, lexicon: Sequence[tuple[str, str]]) -> Column:
+    """Append, in lexicon order, the gloss of every symbol present in the text."""
+    entries = F.array(*[F.struct(F.lit(s).alias("s"), F.lit(g).alias("g")) for s, g in lexicon])
+    glosses = F.transform(F.filter(entries, lambda e: F.contains(_c(col), e["s"])), lambda e: e["g"])
+    return F.concat_ws(" ", _c(col), F.array_join(glosses, " "))
+
+
+#: English number words and their digits (as the transcripts spell them).
+NUMBER_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
+                "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
+
+
+def words_to_digits(col: Column | str) -> Column:
+    """Digits of a transcript: its own digits if it has any, else the number words mapped to
+    digits; spaces removed."""
+    c = F.lower(_c(col))
+    mapping = F.create_map(*[x for k, v in NUMBER_WORDS.items() for x in (F.lit(k), F.lit(v))])
+    spelled = F.array_join(F.transform(F.split(F.trim(c), r"\s+"), lambda w: F.coalesce(F.try_element_at(mapping, w), w)), "")
+    return F.when(c.rlike("[0-9]"), F.regexp_replace(c, r"\s+", "")).otherwise(spelled)
+
+
+def render_choice_prompt(question: Column, options: Sequence[Column]) -> Column:
+    """A–D multiple-choice prompt ending with 'Answer:'."""
+    letters = "ABCD"
+    parts = [question] + [F.concat(F.lit(f"\n{letters[i]}. "), o) for i, o in enumerate(options)] + [F.lit("\nAnswer:")]
+    return F.concat(*parts)
+
+
+def extract_choice(col: Column | str) -> Column:
+    """'Answer: X' (X in A-D) -> 0-3; anything else -> null."""
+    letter = F.regexp_extract(_c(col), r"Answer:\s*([A-D])", 1)
+    return F.when(letter != "", F.ascii(letter) - F.lit(65))

@@ -49,3 +49,11 @@ def dbscan_2d(points: DataFrame, id_col: str, x: str, y: str, eps: float, min_sa
     return out.select(F.col("id").alias(id_col),
                       F.coalesce("cluster", "bcluster", F.lit(-1)).cast("bigint").alias("cluster"),
                       F.col("cluster").isNotNull().alias("is_core"))
+
+
+def align_clusters(df: DataFrame, cluster: str, label: str) -> DataFrame:
+    """Name each cluster by the most frequent known label among its members (ties to the smaller
+    label), from a clusters x labels count table; unlabelled rows are ignored."""
+    counts = df.filter(F.col(label).isNotNull()).groupBy(cluster, label).agg(F.count(F.lit(1)).alias("n"))
+    names = counts.groupBy(cluster).agg(F.min_by(label, F.struct(-F.col("n"), F.col(label))).alias("name"))
+    return df.join(names, cluster, "left")

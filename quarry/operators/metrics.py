@@ -98,3 +98,12 @@ def adjusted_rand(df: DataFrame, a: str, b: str) -> float:
     expected = ra * rb / total if total else 0.0
     maximum = (ra + rb) / 2
     return 1.0 if maximum == expected else (row["sij"] - expected) / (maximum - expected)
+
+
+def tune_threshold(df: DataFrame, score: str, target_rate: float, steps: int = 101) -> float:
+    """Of ``steps`` evenly spaced cut-offs in [0, 1], the one whose positive rate (score >= cut)
+    is nearest ``target_rate`` (ties to the lower cut-off); one aggregate for all cut-offs."""
+    cuts = [i / (steps - 1) for i in range(steps)]
+    row = df.agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(score) >= c).alias(f"c{i}") for i, c in enumerate(cuts)]).first()
+    n = row["n"] or 1
+    return min(cuts, key=lambda c: (abs(row[f"c{cuts.index(c)}"] / n - target_rate), c))

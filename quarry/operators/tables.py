@@ -222,3 +222,24 @@ def group_dispersion_split(df: DataFrame, key: str, x: str, y: str) -> DataFrame
 def best_k(df: DataFrame, keys: Sequence[str], score: str, k: int) -> DataFrame:
     """Best ``k`` rows per key by score (ties by the remaining columns' natural order)."""
     return top_k_per_group(df, keys, [F.col(score).desc()], k)
+
+
+def capped_weighted_sum(df: DataFrame, q: str, k: str, v: str, cap: float, id_col: str) -> DataFrame:
+    """C_i = sum_j min(q_i * k_j, cap) * v_j for every row i, without forming pairs (q >= 0).
+
+    For q_i > 0 the rows with k_j >= cap / q_i contribute cap * v_j and the rest q_i * k_j * v_j,
+    so C_i = q_i * A(< t_i) + cap * B(>= t_i) with running sums A of k*v and B of v over the k
+    order, read at each row's threshold t_i = cap / q_i by one ordered scan of the union of the
+    k values and the thresholds. q_i = 0 gives 0.
+    """
+    tot_v = df.agg(F.sum(v)).first()[0] or 0.0
+    ks = df.select(F.col(k).cast("double").alias("_x"), (F.col(k) * F.col(v)).cast("double").alias("_kv"),
+                   F.col(v).cast("double").alias("_v"), F.lit(1).alias("_probe"), F.lit(None).cast(df.schema[id_col].dataType).alias("_id"))
+    probes = df.filter(F.col(q) > 0).select((F.lit(float(cap)) / F.col(q)).alias("_x"), F.lit(0.0).alias("_kv"),
+                                            F.lit(0.0).alias("_v"), F.lit(0).alias("_probe"), F.col(id_col).alias("_id"))
+    # probes sort before equal k values, so a running sum at a probe covers k strictly below it
+    scan = ordered_index(ks.unionByName(probes), [], ["_x", "_probe", "_id"], name="_p", sums={"_a": "_kv", "_b": "_v"})
+    at = scan.filter(F.col("_probe") == 0).select(F.col("_id").alias(id_col), "_a", "_b")
+    out = df.join(at, id_col, "left")
+    return out.withColumn("capped_sum", F.when(F.col(q) > 0, F.col(q) * F.col("_a") + F.lit(float(cap)) * (F.lit(float(tot_v)) - F.col("_b")))
+                          .otherwise(F.lit(0.0))).drop("_a", "_b")

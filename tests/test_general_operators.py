@@ -59,3 +59,25 @@ def test_group_collect_and_template(spark):
     ans = spark.createDataFrame([(2, "b"), (3, "c")], "id int, a string")
     status = {r["id"]: r["status"] for r in tables.fill_template(tpl, ans, ["id"], "a").collect()}
     assert status == {1: "missing", 2: "ok", 3: "extra"}
+
+
+def test_capped_weighted_sum(spark):
+    df = spark.createDataFrame([(1, 1.0, 1.0, 1.0), (2, 2.0, 3.0, 2.0), (3, 0.0, 5.0, 1.0)], "id long, q double, k double, v double")
+    got = {r["id"]: r["capped_sum"] for r in tables.capped_weighted_sum(df, "q", "k", "v", 4.0, "id").collect()}
+    # brute force: sum_j min(q_i * k_j, 4) * v_j
+    rows = [(1, 1.0, 1.0, 1.0), (2, 2.0, 3.0, 2.0), (3, 0.0, 5.0, 1.0)]
+    for i, qi, _, _ in rows:
+        assert got[i] == pytest.approx(sum(min(qi * kj, 4.0) * vj for _, _, kj, vj in rows))
+
+
+def test_text_helpers(spark):
+    from quarry.functions import text
+    from quarry.operators.metrics import tune_threshold
+    df = spark.createDataFrame([("one two three", "Hello there. Bye now!", "Answer: C", "catdogcat")], "a string, b string, c string, d string")
+    first, last = text.boundary_sentences("b")
+    row = df.select(text.words_to_digits("a").alias("w"), first.alias("f"), last.alias("l"),
+                    text.extract_choice("c").alias("x"), text.segment_keywords("d", ["cat", "dog"]).alias("s")).first()
+    assert (row["w"], row["f"], row["l"], row["x"]) == ("123", "Hello there.", "Bye now!", 2)
+    assert row["s"] == ["cat", "dog", "cat"]
+    scores = spark.createDataFrame([(i / 10,) for i in range(10)], "s double")
+    assert tune_threshold(scores, "s", 0.3) == pytest.approx(0.61)  # every cut in (0.6, 0.7] gives 30%; the lowest wins

@@ -227,3 +227,19 @@ def project_to_hyperplane(vec: Column | str, w: Sequence[float], b: float, targe
     f = F.aggregate(F.zip_with(_c(vec), warr, lambda x, y: x * y), F.lit(float(b)), lambda a, v: a + v)
     nn = sum(v * v for v in wp)
     return F.zip_with(_c(vec), warr, lambda x, y: x - y * (f - F.lit(float(target))) / F.lit(nn))
+
+
+def sequence_steps(col: Column | str) -> Column:
+    """Split "OP a b ; OP c" into steps: operator, arity, the ``op_arity`` id, numeric operands and
+    their reciprocals (0 stays 0)."""
+    steps = F.filter(F.transform(F.split(_c(col), ";"), lambda s: F.trim(s)), lambda s: s != "")
+
+    def step(s):
+        toks = F.filter(F.split(s, r"\s+"), lambda t: t != "")
+        args = F.transform(F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0))), lambda t: t.try_cast("double"))
+        op = F.get(toks, 0)
+        arity = F.size(toks) - 1
+        return F.struct(op.alias("op"), arity.alias("arity"), F.concat_ws("_", op, arity.cast("string")).alias("op_arity"),
+                        args.alias("operands"),
+                        F.transform(args, lambda a: F.when(a == 0, F.lit(0.0)).otherwise(F.lit(1.0) / a)).alias("reciprocals"))
+    return F.transform(steps, step)

@@ -79,3 +79,39 @@ def argmax_label(names: Sequence[str], prefix: str = "p_") -> Column:
     best = F.array_max(F.array(*[F.struct(F.col(f"{prefix}{n}").alias("p"), F.lit(-i).alias("neg"), F.lit(n).alias("name"))
                                  for i, n in enumerate(names)]))
     return best["name"]
+
+
+def ridge_classifier(train: DataFrame, vec: str, label: str, classes: Sequence, alpha: float = 1.0):
+    """Ridge regression on +-1 class indicators (one column per class), solved from the
+    distributed moments X'X and X'Y (d x d and d x K, one pass), then argmax. Returns a function
+    that adds ``prediction`` (the class) to a DataFrame holding ``vec``."""
+    import numpy as np
+    import pandas as pd
+    ks = list(classes)
+
+    def moments(batches):
+        xx = xy = None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            X = np.c_[np.ones(len(pdf)), np.stack(pdf[vec].to_numpy()).astype(np.float64)]
+            Y = np.stack([np.where(pdf[label].to_numpy() == k, 1.0, -1.0) for k in ks], axis=1)
+            xx = X.T @ X if xx is None else xx + X.T @ X
+            xy = X.T @ Y if xy is None else xy + X.T @ Y
+        if xx is not None:
+            yield pd.DataFrame({"xx": [xx.ravel().tolist()], "xy": [xy.ravel().tolist()]})
+
+    rows = train.select(vec, label).mapInPandas(moments, "xx array<double>, xy array<double>").collect()
+    xx = np.sum([np.asarray(r["xx"]) for r in rows], axis=0)
+    xy = np.sum([np.asarray(r["xy"]) for r in rows], axis=0)
+    d = int(round(len(xx) ** 0.5))
+    reg = alpha * np.eye(d)
+    reg[0, 0] = 0.0  # the intercept is not penalised
+    W = np.linalg.solve(xx.reshape(d, d) + reg, xy.reshape(d, len(ks)))
+
+    def predict(df: DataFrame) -> DataFrame:
+        scores = F.array(*[F.struct(F.aggregate(F.zip_with(F.col(vec), F.array(*[F.lit(float(w)) for w in W[1:, j]]),
+                                                            lambda a, b: a * b), F.lit(float(W[0, j])), lambda s, v: s + v).alias("s"),
+                                    F.lit(-j).alias("neg"), F.lit(ks[j]).alias("k")) for j in range(len(ks))])
+        return df.withColumn("prediction", F.array_max(scores)["k"])
+    return predict

@@ -81,3 +81,22 @@ def test_text_helpers(spark):
     assert row["s"] == ["cat", "dog", "cat"]
     scores = spark.createDataFrame([(i / 10,) for i in range(10)], "s double")
     assert tune_threshold(scores, "s", 0.3) == pytest.approx(0.61)  # every cut in (0.6, 0.7] gives 30%; the lowest wins
+
+
+def test_ridge_classifier_recovers_planted_classes(spark):
+    import numpy as np
+    from quarry.operators.models import ridge_classifier
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((3, 4)) * 4
+    rows = [(i, [float(x) for x in centres[i % 3] + rng.standard_normal(4) * 0.3], i % 3) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, vec array<double>, y int")
+    predict = ridge_classifier(df, "vec", "y", [0, 1, 2], alpha=1.0)
+    acc = predict(df).agg(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0]
+    assert acc > 0.95
+
+
+def test_sequence_steps(spark):
+    df = spark.createDataFrame([("ADD 2 0 ; NEG 4",)], "s string")
+    steps = df.select(scalars.sequence_steps("s").alias("x")).first()["x"]
+    assert [s["op_arity"] for s in steps] == ["ADD_2", "NEG_1"]
+    assert steps[0]["reciprocals"] == [0.5, 0.0]

@@ -65,3 +65,15 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     else:
         raise ValueError(f"unknown format {fmt!r}")
     return path
+
+
+def read_media(spark: SparkSession, directory: str, glob: str = "*", id_pattern: str = r"([^/]+)\.[^./]+$",
+               manifest: DataFrame | None = None, manifest_id: str = "id") -> DataFrame:
+    """Files under ``directory`` as rows (path, id, length, content bytes); the id is taken from the
+    path by ``id_pattern``; with a ``manifest`` only listed ids are kept and its columns attached.
+    Bytes stay opaque: decoding belongs to a model applied in batches."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(directory)
+    files = files.withColumn("id", F.regexp_extract("path", id_pattern, 1))
+    if manifest is not None:
+        files = files.join(manifest.withColumnRenamed(manifest_id, "id"), "id")
+    return files

@@ -65,10 +65,10 @@ def start_hourly_alerts(spark: SparkSession, source_dir: str, out_dir: str, chec
     """Start the hourly alert stream: per (server_id, event-time hour) the number of distinct log
     ids, of those whose latest delivery has failure 1, and of those with a null failure.
 
-    Each micro-batch appends its deliveries to a store partitioned by event hour, then recounts
-    only the hours it touched from the latest delivery of every id in those hour partitions
-    (partition pruning keeps the read to the touched hours), and writes the recounted hours
-    (update mode) under ``out_dir``. A re-send that changes an id's failure therefore moves it
+    Each micro-batch appends its deliveries to a store partitioned by event day, then recounts
+    the hours of the days it touched from the latest delivery of every id in those day
+    partitions (partition pruning keeps the read to the touched days), and writes the recounted
+    hours (update mode) under ``out_dir``. A re-send that changes an id's failure therefore moves it
     between counts, and rows arriving late -- up to ``lateness`` behind the newest event, the
     watermark carried on the stream -- update their own hour.
     """
@@ -77,13 +77,13 @@ def start_hourly_alerts(spark: SparkSession, source_dir: str, out_dir: str, chec
     events = logs.withColumn("event_time", F.col("logged_at").cast("timestamp")).withWatermark("event_time", lateness)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.drop("event_time").withColumn("ev_hour", F.date_format(F.date_trunc("hour", "logged_at"), "yyyyMMddHH"))
-        tagged.write.mode("overwrite").partitionBy("ev_hour").parquet(_batch_dir(store, batch_id))
-        touched = [r["ev_hour"] for r in tagged.select("ev_hour").distinct().collect()]  # hours spanned by one batch
+        tagged = batch.drop("event_time").withColumn("ev_day", F.date_format("logged_at", "yyyyMMdd"))
+        tagged.write.mode("overwrite").partitionBy("ev_day").parquet(_batch_dir(store, batch_id))
+        touched = [r["ev_day"] for r in tagged.select("ev_day").distinct().collect()]  # days spanned by one batch
         if not touched:
             return
         stored = spark.read.option("basePath", store).parquet(store).filter(
-            F.col("ev_hour").isin(touched) & (F.col("batch") <= batch_id))
+            F.col("ev_day").isin(touched) & (F.col("batch") <= batch_id))
         latest = latest_deliveries(stored.select(*LOG_COLUMNS))
         counts = latest.groupBy("server_id", F.date_trunc("hour", "logged_at").cast("timestamp_ntz").alias("hour")).agg(
             F.count(F.lit(1)).alias("n_alerts"), F.count_if(F.col("failure") == 1).alias("n_failures"),

@@ -115,3 +115,43 @@ def ridge_classifier(train: DataFrame, vec: str, label: str, classes: Sequence,
                                     F.lit(-j).alias("neg"), F.lit(ks[j]).alias("k")) for j in range(len(ks))])
         return df.withColumn("prediction", F.array_max(scores)["k"])
     return predict
+
+
+def random_fourier_features(df: DataFrame, vec: str, out: str, dim: int = 256, gamma: float = 1.0, seed: int = 0) -> DataFrame:
+    """Map ``vec`` to ``dim`` random Fourier features approximating the RBF kernel
+    exp(-gamma * |x - y|^2): z(x) = sqrt(2/dim) * cos(W x + b), W ~ N(0, 2*gamma), b ~ U(0, 2*pi).
+    The projection is seeded, so train and test rows get the same map; rows pass in Arrow batches."""
+    import numpy as np
+    import pandas as pd
+    d = len(df.select(vec).first()[vec])
+    rng = np.random.default_rng(seed)
+    W = rng.normal(0.0, np.sqrt(2.0 * gamma), size=(d, dim))
+    b = rng.uniform(0.0, 2 * np.pi, size=dim)
+    bw = df.sparkSession.sparkContext.broadcast((W, b))
+    names = df.columns
+
+    def project(batches):
+        for pdf in batches:
+            Wm, bv = bw.value
+            X = np.stack(pdf[vec].to_numpy()).astype(np.float64) if len(pdf) else np.zeros((0, Wm.shape[0]))
+            Z = np.sqrt(2.0 / Wm.shape[1]) * np.cos(X @ Wm + bv)
+            pdf = pdf.copy()
+            pdf[out] = list(Z)
+            yield pdf
+
+    from pyspark.sql import types as T
+    schema = T.StructType(list(df.schema.fields) + [T.StructField(out, T.ArrayType(T.DoubleType()))])
+    return df.mapInPandas(project, schema).select(*names, out)
+
+
+def kernel_classifier(train: DataFrame, vec: str, label: str, dim: int = 256, gamma: float = 1.0, reg: float = 0.01, seed: int = 0):
+    """An approximate RBF-kernel classifier: random Fourier features and a multinomial logistic
+    head. Returns a function adding ``prediction`` (the label index as double) and ``probability``."""
+    from pyspark.ml.classification import LogisticRegression
+    feats = random_fourier_features(train, vec, "_rff", dim, gamma, seed).withColumn("_features", array_to_vector("_rff"))
+    model = LogisticRegression(featuresCol="_features", labelCol=label, regParam=reg, maxIter=100).fit(feats)
+
+    def predict(df: DataFrame) -> DataFrame:
+        z = random_fourier_features(df, vec, "_rff", dim, gamma, seed).withColumn("_features", array_to_vector("_rff"))
+        return model.transform(z).drop("_rff", "_features", "rawPrediction")
+    return predict

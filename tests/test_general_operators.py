@@ -100,3 +100,18 @@ def test_sequence_steps(spark):
     steps = df.select(scalars.sequence_steps("s").alias("x")).first()["x"]
     assert [s["op_arity"] for s in steps] == ["ADD_2", "NEG_1"]
     assert steps[0]["reciprocals"] == [0.5, 0.0]
+
+
+def test_kernel_classifier_separates_rings(spark):
+    import numpy as np
+    from quarry.operators.models import kernel_classifier
+    rng = np.random.default_rng(2)
+    rows = []
+    for i in range(400):
+        r = 1.0 if i % 2 == 0 else 3.0  # two concentric rings: not linearly separable
+        a = rng.uniform(0, 2 * np.pi)
+        rows.append((i, [float(r * np.cos(a) + rng.normal(0, 0.1)), float(r * np.sin(a) + rng.normal(0, 0.1))], float(i % 2)))
+    df = spark.createDataFrame(rows, "id long, vec array<double>, y double")
+    predict = kernel_classifier(df, "vec", "y", dim=128, gamma=0.5)
+    acc = predict(df).agg(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0]
+    assert acc > 0.95

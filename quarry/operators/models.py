@@ -155,3 +155,88 @@ def kernel_classifier(train: DataFrame, vec: str, label: str, dim: int = 256, ga
         z = random_fourier_features(df, vec, "_rff", dim, gamma, seed).withColumn("_features", array_to_vector("_rff"))
         return model.transform(z).drop("_rff", "_features", "rawPrediction")
     return predict
+
+
+def mlp_regressor(train: DataFrame, vec: str, target: str, hidden: Sequence[int] = (32,), steps: int = 150,
+                  lr: float = 0.01, seed: int = 0):
+    """Feed-forward ReLU regressor with squared loss, trained by full-batch Adam where every step
+    is one Spark job: each partition computes the loss gradient of its rows for the broadcast
+    weights (numpy on Arrow batches), only the summed gradients (model-sized) reach the driver.
+    ``target`` may be a number or an array (vector output). Returns (predict function, losses)."""
+    import numpy as np
+    import pandas as pd
+    sample = train.select(vec, target).first()
+    d_in = len(sample[vec])
+    d_out = len(sample[target]) if isinstance(sample[target], (list, tuple)) else 1
+    sizes = [d_in, *hidden, d_out]
+    rng = np.random.default_rng(seed)
+    params = []
+    for a, b in zip(sizes[:-1], sizes[1:]):
+        params += [rng.normal(0, np.sqrt(2.0 / a), size=(a, b)), np.zeros(b)]
+    data = train.select(vec, target).persist()
+    n = data.count()
+    sc = train.sparkSession.sparkContext
+
+    def forward(ps, X):
+        acts = [X]
+        for i in range(0, len(ps), 2):
+            z = acts[-1] @ ps[i] + ps[i + 1]
+            acts.append(np.maximum(z, 0) if i + 2 < len(ps) else z)
+        return acts
+
+    def grads_of(bparams):
+        def part(batches):
+            ps = bparams.value
+            gs = [np.zeros_like(p) for p in ps]
+            loss = 0.0
+            for pdf in batches:
+                if len(pdf) == 0:
+                    continue
+                X = np.stack(pdf[vec].to_numpy()).astype(np.float64)
+                Y = pdf[target].to_numpy()
+                Y = np.stack(Y).astype(np.float64) if d_out > 1 else Y.astype(np.float64)[:, None]
+                acts = forward(ps, X)
+                delta = acts[-1] - Y
+                loss += float((delta ** 2).sum())
+                for i in range(len(ps) - 2, -1, -2):
+                    gs[i] += acts[i // 2].T @ delta
+                    gs[i + 1] += delta.sum(0)
+                    if i > 0:
+                        delta = (delta @ ps[i].T) * (acts[i // 2] > 0)
+            yield pd.DataFrame({"loss": [loss], "g": [np.concatenate([g.ravel() for g in gs]).tolist()]})
+        return part
+
+    m = [np.zeros_like(p) for p in params]
+    v = [np.zeros_like(p) for p in params]
+    losses = []
+    for t in range(1, steps + 1):
+        bparams = sc.broadcast(params)
+        rows = data.mapInPandas(grads_of(bparams), "loss double, g array<double>").collect()  # one row per partition
+        bparams.unpersist()
+        flat = np.sum([np.asarray(r["g"]) for r in rows], axis=0) * (2.0 / n)
+        losses.append(sum(r["loss"] for r in rows) / n)
+        grads, off = [], 0
+        for p in params:
+            grads.append(flat[off: off + p.size].reshape(p.shape))
+            off += p.size
+        for i, g in enumerate(grads):
+            m[i] = 0.9 * m[i] + 0.1 * g
+            v[i] = 0.999 * v[i] + 0.001 * g * g
+            params[i] = params[i] - lr * (m[i] / (1 - 0.9 ** t)) / (np.sqrt(v[i] / (1 - 0.999 ** t)) + 1e-8)
+    data.unpersist()
+    final = sc.broadcast(params)
+
+    def predict(df: DataFrame, out: str = "prediction") -> DataFrame:
+        from pyspark.sql import types as T
+        kind = T.ArrayType(T.DoubleType()) if d_out > 1 else T.DoubleType()
+        schema = T.StructType(list(df.schema.fields) + [T.StructField(out, kind)])
+
+        def run(batches):
+            for pdf in batches:
+                X = np.stack(pdf[vec].to_numpy()).astype(np.float64) if len(pdf) else np.zeros((0, d_in))
+                Y = forward(final.value, X)[-1]
+                pdf = pdf.copy()
+                pdf[out] = list(Y) if d_out > 1 else Y[:, 0]
+                yield pdf
+        return df.mapInPandas(run, schema)
+    return predict, losses

@@ -115,3 +115,17 @@ def test_kernel_classifier_separates_rings(spark):
     predict = kernel_classifier(df, "vec", "y", dim=128, gamma=0.5)
     acc = predict(df).agg(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0]
     assert acc > 0.95
+
+
+def test_mlp_regressor_fits_nonlinear_target(spark):
+    import numpy as np
+    from quarry.operators.models import mlp_regressor
+    rng = np.random.default_rng(4)
+    X = rng.uniform(-2, 2, size=(400, 2))
+    y = np.abs(X[:, 0]) + X[:, 1] ** 2  # not linear in the inputs
+    df = spark.createDataFrame([(i, [float(a), float(b)], float(t)) for i, ((a, b), t) in enumerate(zip(X, y))],
+                               "id long, vec array<double>, y double").repartition(4)
+    predict, losses = mlp_regressor(df, "vec", "y", hidden=(16,), steps=120, lr=0.03)
+    assert losses[-1] < 0.2 * losses[0]
+    mse = predict(df).agg(F.avg((F.col("prediction") - F.col("y")) ** 2)).first()[0]
+    assert mse < 0.25 * float(np.var(y))

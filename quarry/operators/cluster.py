@@ -57,3 +57,37 @@ def align_clusters(df: DataFrame, cluster: str, label: str) -> DataFrame:
     counts = df.filter(F.col(label).isNotNull()).groupBy(cluster, label).agg(F.count(F.lit(1)).alias("n"))
     names = counts.groupBy(cluster).agg(F.min_by(label, F.struct(-F.col("n"), F.col(label))).alias("name"))
     return df.join(names, cluster, "left")
+
+
+def track_centroids(points: DataFrame, time: str, x: str, y: str, start: list[tuple[float, float]],
+                    steps: int = 10, horizon: float | None = None) -> DataFrame:
+    """Cluster the points of every timestamp from the same starting centres (Lloyd steps run for
+    all timestamps at once, centres kept as (time, cluster) rows), then fit each centre's linear
+    motion over time. Returns (cluster, time, cx, cy, slope_x, slope_y, pred_x, pred_y) where
+    pred_* is the fitted line at ``time`` (or at ``horizon`` when given)."""
+    spark = points.sparkSession
+    k = len(start)
+    pts = points.select(F.col(time).alias("t"), F.col(x).alias("px"), F.col(y).alias("py"))
+    times = pts.select("t").distinct()
+    centres = times.select("t", F.explode(F.array(*[F.struct(F.lit(j).alias("c"), F.lit(float(cx)).alias("cx"),
+                                                              F.lit(float(cy)).alias("cy")) for j, (cx, cy) in enumerate(start)])).alias("s")) \
+        .select("t", "s.c", "s.cx", "s.cy")
+    from quarry.session import checkpoint_dir
+    checkpoint_dir(spark)
+    for _ in range(steps):
+        per_time = centres.groupBy("t").agg(F.collect_list(F.struct("c", "cx", "cy")).alias("cs"))  # k per time
+        d2 = lambda e: (F.col("px") - e["cx"]) ** 2 + (F.col("py") - e["cy"]) ** 2
+        assigned = pts.join(per_time, "t").withColumn(
+            "c", F.array_min(F.transform("cs", lambda e: F.struct(d2(e).alias("d"), e["c"].alias("c"))))["c"])
+        means = assigned.groupBy("t", "c").agg(F.avg("px").alias("nx"), F.avg("py").alias("ny"))
+        centres = centres.join(means, ["t", "c"], "left").select(
+            "t", "c", F.coalesce("nx", "cx").alias("cx"), F.coalesce("ny", "cy").alias("cy")).checkpoint()
+    tnum = F.col("t").cast("double") if dict(centres.dtypes)["t"] not in ("timestamp", "timestamp_ntz") \
+        else F.unix_micros(F.col("t").cast("timestamp")).cast("double") / 1e6
+    fitted = centres.withColumn("tn", tnum)
+    lines = fitted.groupBy("c").agg(F.regr_slope("cx", "tn").alias("slope_x"), F.regr_intercept("cx", "tn").alias("int_x"),
+                                    F.regr_slope("cy", "tn").alias("slope_y"), F.regr_intercept("cy", "tn").alias("int_y"))
+    at = F.lit(float(horizon)) if horizon is not None else F.col("tn")
+    out = fitted.join(lines, "c")
+    return out.select(F.col("c").alias("cluster"), F.col("t").alias(time), "cx", "cy", "slope_x", "slope_y",
+                      (F.col("int_x") + F.col("slope_x") * at).alias("pred_x"), (F.col("int_y") + F.col("slope_y") * at).alias("pred_y"))

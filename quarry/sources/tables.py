@@ -77,3 +77,25 @@ def read_media(spark: SparkSession, directory: str, glob: str = "*", id_pattern:
     if manifest is not None:
         files = files.join(manifest.withColumnRenamed(manifest_id, "id"), "id")
     return files
+
+
+def read_tensors(spark: SparkSession, directory: str, glob: str = "*.npy") -> DataFrame:
+    """Rows of ``.npy`` shards: (path, idx, values array<double>) with the first axis as rows and
+    the rest flattened. Each file is decoded in its own task (numpy on the file bytes); rows of
+    different shards line up by (shard, idx) joins."""
+    import io
+
+    import numpy as np
+    import pandas as pd
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True) \
+        .load(directory).select("path", "content")
+
+    def decode(batches):
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                arr = np.load(io.BytesIO(content), allow_pickle=False)
+                arr = arr.reshape(arr.shape[0], -1) if arr.ndim > 1 else arr.reshape(-1, 1)
+                yield pd.DataFrame({"path": path, "idx": np.arange(len(arr), dtype="int64"),
+                                    "values": list(arr.astype(np.float64))})
+
+    return files.mapInPandas(decode, "path string, idx long, values array<double>")

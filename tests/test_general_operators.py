@@ -129,3 +129,28 @@ def test_mlp_regressor_fits_nonlinear_target(spark):
     assert losses[-1] < 0.2 * losses[0]
     mse = predict(df).agg(F.avg((F.col("prediction") - F.col("y")) ** 2)).first()[0]
     assert mse < 0.25 * float(np.var(y))
+
+
+def test_track_centroids_follows_moving_clusters(spark):
+    import numpy as np
+    from quarry.operators.cluster import track_centroids
+    rng = np.random.default_rng(6)
+    rows = []
+    for t in range(6):
+        for j, (x0, y0, vx) in enumerate([(0.0, 0.0, 1.0), (10.0, 10.0, -1.0)]):
+            for _ in range(20):
+                rows.append((t, x0 + vx * t + rng.normal(0, 0.2), y0 + rng.normal(0, 0.2)))
+    df = spark.createDataFrame(rows, "t int, x double, y double")
+    out = track_centroids(df, "t", "x", "y", [(0.0, 0.0), (10.0, 10.0)], steps=3).filter("t = 0").collect()
+    slopes = sorted(round(r["slope_x"]) for r in out)
+    assert slopes == [-1, 1]
+
+
+def test_read_tensors_round_trip(spark, tmp_path):
+    import numpy as np
+    from quarry.sources.tables import read_tensors
+    arr = np.arange(24, dtype=np.float32).reshape(4, 2, 3)
+    np.save(tmp_path / "shard0.npy", arr)
+    rows = sorted(read_tensors(spark, str(tmp_path)).collect(), key=lambda r: r["idx"])
+    assert [r["idx"] for r in rows] == [0, 1, 2, 3]
+    assert rows[2]["values"] == [float(v) for v in arr[2].ravel()]

@@ -91,3 +91,91 @@ def track_centroids(points: DataFrame, time: str, x: str, y: str, start: list[tu
     out = fitted.join(lines, "c")
     return out.select(F.col("c").alias("cluster"), F.col("t").alias(time), "cx", "cy", "slope_x", "slope_y",
                       (F.col("int_x") + F.col("slope_x") * at).alias("pred_x"), (F.col("int_y") + F.col("slope_y") * at).alias("pred_y"))
+
+
+def _vector_moments(df: DataFrame, vec: str):
+    """(count, sum, X'X) of an array column, summed from per-partition numpy blocks."""
+    import numpy as np
+    import pandas as pd
+
+    def part(batches):
+        n, s, g = 0, None, None
+        for pdf in batches:
+            if len(pdf):
+                X = np.stack(pdf[vec].to_numpy()).astype(np.float64)
+                n += len(X)
+                s = X.sum(0) if s is None else s + X.sum(0)
+                g = X.T @ X if g is None else g + X.T @ X
+        if n:
+            yield pd.DataFrame({"n": [n], "s": [s.tolist()], "g": [g.ravel().tolist()]})
+
+    rows = df.select(vec).mapInPandas(part, "n long, s array<double>, g array<double>").collect()
+    if not rows:
+        return 0, None, None
+    s = np.sum([np.asarray(r["s"]) for r in rows], axis=0)
+    g = np.sum([np.asarray(r["g"]) for r in rows], axis=0).reshape(len(s), len(s))
+    return sum(r["n"] for r in rows), s, g
+
+
+def subspace_inliers(df: DataFrame, id_col: str, vec: str, dim: int, keep: int, trials: int = 50,
+                     tol: float = 0.5, refine: int = 3, seed: int = 0) -> DataFrame:
+    """The ``keep`` rows nearest one affine subspace of dimension ``dim``.
+
+    ``trials`` candidate subspaces are spanned by hashed samples of dim + 1 rows (collected:
+    trials x (dim+1) rows); the candidate with the most rows within ``tol`` wins (all candidates
+    scored in one scan, broadcast); then ``refine`` rounds take the ``keep`` nearest rows (a
+    balanced global order on the residual) and refit the subspace to them from their moments.
+    Returns (id, residual, inlier)."""
+    import numpy as np
+    import pandas as pd
+    from quarry.operators.ordered import ordered_index
+    sc = df.sparkSession.sparkContext
+    m = dim + 1
+    pool = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(id_col))).orderBy("_h", id_col) \
+        .limit(trials * m).select(vec).collect()
+    P = np.array([r[vec] for r in pool], dtype=np.float64)
+    rng = np.random.default_rng(seed)
+    cands = []
+    for _ in range(trials):
+        S = P[rng.choice(len(P), size=min(m, len(P)), replace=False)]
+        mu = S.mean(0)
+        _, _, vt = np.linalg.svd(S - mu, full_matrices=False)
+        cands.append((mu, vt[:dim]))
+    bc = sc.broadcast(cands)
+
+    def residual(mu, basis, X):
+        C = X - mu
+        return np.sqrt(np.maximum((C * C).sum(1) - ((C @ basis.T) ** 2).sum(1), 0.0))
+
+    def consensus(batches):
+        counts = np.zeros(len(bc.value), dtype=np.int64)
+        for pdf in batches:
+            if len(pdf):
+                X = np.stack(pdf[vec].to_numpy()).astype(np.float64)
+                for j, (mu, basis) in enumerate(bc.value):
+                    counts[j] += int((residual(mu, basis, X) <= tol).sum())
+        yield pd.DataFrame({"c": [counts.tolist()]})
+
+    totals = np.sum([np.asarray(r["c"]) for r in df.select(vec).mapInPandas(consensus, "c array<long>").collect()], axis=0)
+    mu, basis = cands[int(np.argmax(totals))]
+
+    def with_residuals(mu, basis):
+        b = sc.broadcast((mu, basis))
+
+        def run(batches):
+            for pdf in batches:
+                X = np.stack(pdf[vec].to_numpy()).astype(np.float64) if len(pdf) else np.zeros((0, len(b.value[0])))
+                yield pd.DataFrame({id_col: pdf[id_col], "residual": residual(b.value[0], b.value[1], X)})
+        return df.select(id_col, vec).mapInPandas(run, f"{id_col} {df.schema[id_col].dataType.simpleString()}, residual double")
+
+    for _ in range(refine):
+        ranked = ordered_index(with_residuals(mu, basis), [], ["residual", id_col], name="_r")
+        chosen = df.join(ranked.filter(F.col("_r") <= keep).select(id_col), id_col, "left_semi")
+        n, s, g = _vector_moments(chosen, vec)
+        if n <= dim:
+            break
+        mu = s / n
+        vals, vecs = np.linalg.eigh(g / n - np.outer(mu, mu))  # refit from d x d moments, not rows
+        basis = vecs[:, np.argsort(vals)[::-1][:dim]].T
+    final = ordered_index(with_residuals(mu, basis), [], ["residual", id_col], name="_r")
+    return final.select(id_col, "residual", (F.col("_r") <= keep).alias("inlier"))

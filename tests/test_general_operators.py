@@ -154,3 +154,21 @@ def test_read_tensors_round_trip(spark, tmp_path):
     rows = sorted(read_tensors(spark, str(tmp_path)).collect(), key=lambda r: r["idx"])
     assert [r["idx"] for r in rows] == [0, 1, 2, 3]
     assert rows[2]["values"] == [float(v) for v in arr[2].ravel()]
+
+
+def test_subspace_inliers_finds_planted_line(spark):
+    import numpy as np
+    from quarry.operators.cluster import subspace_inliers
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(300):
+        if i < 200:  # on the line x = t*(1, 2, -1) + (0, 1, 0), small noise
+            t = rng.uniform(-3, 3)
+            v = np.array([t, 2 * t + 1, -t]) + rng.normal(0, 0.01, 3)
+        else:
+            v = rng.uniform(-6, 6, 3)
+        rows.append((i, [float(a) for a in v]))
+    df = spark.createDataFrame(rows, "id long, vec array<double>")
+    out = subspace_inliers(df, "id", "vec", dim=1, keep=200, trials=40, tol=0.1)
+    picked = {r["id"] for r in out.filter("inlier").collect()}
+    assert len(picked) == 200 and len(picked & set(range(200))) >= 195

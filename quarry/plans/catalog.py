@@ -4,7 +4,7 @@ The SQL runs over the same tables registered as views under their names; it docu
 job returns and is used to check it.
 """
 
-from quarry.plans import comments, detections, exams, phrases, structured, transitions, listings, reading, sensors, skeletons, server_logs as logs
+from quarry.plans import comments, detections, exams, phrases, transitions, listings, reading, sensors, skeletons, server_logs as logs
 
 SQL_CHECKS = {
     "exam_answer_table": (exams.exam_answer_table, exams.EXAM_ANSWER_TABLE_SQL, ["subtask_id", "datapoint_id"], 1e-9),

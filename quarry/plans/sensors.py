@@ -93,12 +93,18 @@ def sensor_feature_selection(spark: SparkSession, root: str, k: int = 6) -> Data
     return spark.createDataFrame(out, "rank int, column string, spearman double")
 
 
+def _nan_sql(c: str) -> str:
+    """NaN test for the SQL statements; DuckDB folds ``isnan`` to false on Parquet scans whose
+    statistics do not record NaN, so the value's text form is compared instead."""
+    return f"(lower(CAST({c} AS VARCHAR)) = 'nan')"
+
+
 def _avg_rank_sql(c: str) -> str:
     return f"(rank() OVER (ORDER BY {c}) + (count(*) OVER (PARTITION BY {c}) - 1) / 2.0)"
 
 
 SENSOR_FEATURE_SELECTION_SQL = ("WITH t AS (SELECT coalesce(CAST(label = 'fire' AS INT), 0) AS y, * FROM sensor_readings WHERE split = 'train' AND "
-                                + " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in MEASURES) + "),\n"
+                                + " AND ".join(f"{c} IS NOT NULL AND NOT {_nan_sql(c)}" for c in MEASURES) + "),\n"
                                 + "r AS (SELECT " + _avg_rank_sql("y") + " AS ry, "
                                 + ", ".join(f"{_avg_rank_sql(c)} AS r_{c}" for c in MEASURES) + " FROM t),\n"
                                 + "c AS (" + " UNION ALL ".join(f"SELECT '{c}' AS \"column\", corr(ry, r_{c}) AS spearman FROM r" for c in MEASURES) + ")\n"
@@ -139,8 +145,8 @@ def sensor_class_profile(spark: SparkSession, root: str) -> DataFrame:
 SENSOR_CLASS_PROFILE_SQL = ("WITH l AS (SELECT * FROM sensor_readings WHERE label IS NOT NULL)\n"
                             "SELECT 'share' AS kind, label, CAST(NULL AS VARCHAR) AS \"column\", count(*) / (SELECT count(*) FROM l) AS share, "
                             "CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS median FROM l GROUP BY label\n"
-                            + "".join(f"UNION ALL SELECT 'stat', label, '{c}', NULL, avg(CASE WHEN isnan({c}) THEN NULL ELSE {c} END), "
-                                      f"median(CASE WHEN isnan({c}) THEN NULL ELSE {c} END) FROM l GROUP BY label\n" for c in MEASURES))
+                            + "".join(f"UNION ALL SELECT 'stat', label, '{c}', NULL, avg(CASE WHEN {_nan_sql(c)} THEN NULL ELSE {c} END), "
+                                      f"median(CASE WHEN {_nan_sql(c)} THEN NULL ELSE {c} END) FROM l GROUP BY label\n" for c in MEASURES))
 
 
 def sensor_describe(spark: SparkSession, root: str) -> DataFrame:
@@ -152,7 +158,7 @@ SENSOR_DESCRIBE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS \"column\", count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min, "
     f"quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3, max(v) AS max, "
     f"count(DISTINCT v) AS n_distinct, count(*) - count(v) AS n_missing "
-    f"FROM (SELECT CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS v FROM sensor_readings)" for c in MEASURES)
+    f"FROM (SELECT CASE WHEN {_nan_sql(c)} THEN NULL ELSE {c} END AS v FROM sensor_readings)" for c in MEASURES)
 
 
 def sensor_correlation(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +170,7 @@ def sensor_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 SENSOR_CORRELATION_SQL = ("WITH t AS (SELECT * FROM sensor_readings WHERE "
-                          + " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in MEASURES) + "),\n"
+                          + " AND ".join(f"{c} IS NOT NULL AND NOT {_nan_sql(c)}" for c in MEASURES) + "),\n"
                           + "r AS (SELECT *, " + ", ".join(f"{_avg_rank_sql(c)} AS r_{c}" for c in MEASURES) + " FROM t)\n"
                           + " UNION ALL ".join(
                               f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
@@ -204,7 +210,8 @@ def sensor_dbscan(spark: SparkSession, root: str, eps: float = 0.5, min_samples:
 
 SENSOR_DBSCAN_SQL = """
 WITH RECURSIVE p AS (SELECT reading_id AS id, temp_c AS x, humidity AS y FROM sensor_readings
-                     WHERE temp_c IS NOT NULL AND humidity IS NOT NULL AND NOT isnan(temp_c) AND NOT isnan(humidity)),
+                     WHERE temp_c IS NOT NULL AND humidity IS NOT NULL
+                       AND lower(CAST(temp_c AS VARCHAR)) <> 'nan' AND lower(CAST(humidity AS VARCHAR)) <> 'nan'),
 nb AS (SELECT a.id AS a, b.id AS b FROM p a JOIN p b
        ON floor(b.x / 0.5) BETWEEN floor(a.x / 0.5) - 1 AND floor(a.x / 0.5) + 1
       AND floor(b.y / 0.5) BETWEEN floor(a.y / 0.5) - 1 AND floor(a.y / 0.5) + 1

@@ -28,13 +28,17 @@ class Rows:
 
 
 def duckdb_frame(sql: str, root: str) -> Rows:
-    """Run ``sql`` in DuckDB with every ``<root>/*.parquet`` table loaded as a table of its name (tables, not views: statistics read from Parquet footers do not record NaN)."""
+    """Run ``sql`` in DuckDB with every ``<root>/*.parquet`` table registered as a view of its name.
+
+    NaN tests in the SQL compare the value's text form: DuckDB folds ``isnan`` to false on Parquet
+    scans whose statistics do not record NaN.
+    """
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in sorted(glob.glob(os.path.join(root, "*.parquet"))):
         name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{path}')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     return Rows([d[0] for d in cur.description], cur.fetchall())
 

@@ -49,4 +49,6 @@ SQL_CHECKS = {
     "retrieval_accuracy": (phrases.retrieval_accuracy, phrases.RETRIEVAL_ACCURACY_SQL, ["lang"], 1e-9),
     "nearest_topic_prototype": (phrases.nearest_topic_prototype, phrases.NEAREST_TOPIC_PROTOTYPE_SQL, ["vec_id"], 1e-9),
     "knn_anomaly": (phrases.knn_anomaly, phrases.KNN_ANOMALY_SQL, ["vec_id"], 1e-7),
+    "server_hourly_failure_profile": (logs.server_hourly_failure_profile, logs.SERVER_HOURLY_FAILURE_PROFILE_SQL,
+                                      ["server_id", "hour"], 1e-9),
 }

@@ -336,3 +336,25 @@ def log_anomaly_regression(spark: SparkSession, root: str) -> DataFrame:
     report("log_anomaly_regression", holdout_rmse=rep["rmse"], baseline_rmse=base)
     model = pipe.fit(train)
     return model.transform(logs.filter(F.col("failure").isNull())).select("log_id", F.col("prediction").alias("anomaly_score"))
+
+
+def server_hourly_failure_profile(spark: SparkSession, root: str, min_rows: int = 20, ratio: float = 2.0) -> DataFrame:
+    """Failure share per server and hour of day against the server's own overall share, over
+    labelled deliveries; an hour is flagged when it has at least ``min_rows`` labelled rows and
+    its share is at least ``ratio`` times the server's. One grouped aggregate per level (partial
+    aggregation keeps a hot server cheap) and a join of the two."""
+    logs = server_logs(spark, root, ["log_id", "server_id", "logged_at", "failure"]).filter(F.col("failure").isNotNull())
+    per_hour = logs.groupBy("server_id", F.hour("logged_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("failure").cast("double")).alias("share"))
+    per_server = logs.groupBy("server_id").agg(F.avg(F.col("failure").cast("double")).alias("server_share"))
+    out = per_hour.join(per_server, "server_id")
+    flag = (F.col("n") >= min_rows) & (F.col("share") >= F.lit(ratio) * F.col("server_share")) & (F.col("server_share") > 0)
+    return out.select("server_id", F.col("hour").cast("int"), "n", "share", "server_share", flag.alias("flagged"))
+
+
+SERVER_HOURLY_FAILURE_PROFILE_SQL = f"""WITH {DEDUP_SQL},
+l AS (SELECT * FROM d WHERE failure IS NOT NULL),
+h AS (SELECT server_id, CAST(hour(logged_at) AS INT) AS hour, count(*) AS n, avg(CAST(failure AS DOUBLE)) AS share FROM l GROUP BY 1, 2),
+s AS (SELECT server_id, avg(CAST(failure AS DOUBLE)) AS server_share FROM l GROUP BY 1)
+SELECT server_id, hour, n, share, server_share, (n >= 20 AND share >= 2.0 * server_share AND server_share > 0) AS flagged
+FROM h JOIN s USING (server_id)"""

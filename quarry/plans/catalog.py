@@ -51,4 +51,6 @@ SQL_CHECKS = {
     "knn_anomaly": (phrases.knn_anomaly, phrases.KNN_ANOMALY_SQL, ["vec_id"], 1e-7),
     "server_hourly_failure_profile": (logs.server_hourly_failure_profile, logs.SERVER_HOURLY_FAILURE_PROFILE_SQL,
                                       ["server_id", "hour"], 1e-9),
+    "listing_reposts": (listings.listing_reposts, listings.LISTING_REPOSTS_SQL, ["listing_id"], 0),
+    "comment_language_profile": (comments.comment_language_profile, comments.COMMENT_LANGUAGE_PROFILE_SQL, ["lang", "split"], 1e-9),
 }

@@ -297,3 +297,22 @@ def batch_model_inference(spark: SparkSession, root: str, dim: int = 64) -> Data
     data = comments(spark, root, ["comment_id", "comment_text"]) \
         .withColumn("text", F.coalesce(F.col("comment_text"), F.lit("")))
     return batch_predict(data, lambda: hashed_text_encoder(dim), "text", "embedding", dim).select("comment_id", "embedding")
+
+
+def comment_language_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per comment language and split: row count, share of each label among labelled rows, and
+    text-length quartiles (code points, interpolated) -- to spot languages whose test comments
+    differ from training. One grouped aggregate."""
+    data = comments(spark, root, ["split", "lang", "comment_text", *LABELS])
+    length = F.char_length("comment_text")
+    out = data.groupBy("lang", "split").agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(F.col(c).cast("double")).alias(f"{c}_rate") for c in LABELS],
+        F.percentile(length, [0.25, 0.5, 0.75]).alias("q"))
+    return out.select("lang", "split", "n", *[f"{c}_rate" for c in LABELS], F.col("q")[0].alias("len_q1"),
+                      F.col("q")[1].alias("len_median"), F.col("q")[2].alias("len_q3"))
+
+
+COMMENT_LANGUAGE_PROFILE_SQL = ("SELECT lang, split, count(*) AS n, "
+                                + ", ".join(f"avg(CAST({c} AS DOUBLE)) AS {c}_rate" for c in LABELS)
+                                + ", quantile_cont(length(comment_text), 0.25) AS len_q1, quantile_cont(length(comment_text), 0.5) AS len_median, "
+                                + "quantile_cont(length(comment_text), 0.75) AS len_q3 FROM comments GROUP BY lang, split")

@@ -283,3 +283,29 @@ def sensor_fire_classification(spark: SparkSession, root: str, trees: int = 60,
     feats, model = fit(train)
     test = predict(feats, model, data.filter(F.col("split") == "test"))
     return test.select("reading_id", F.col("pred").alias("label"), *[F.col(f"p_{n}") for n in LABELS])
+
+
+def sensor_device_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per device and week since its first reading: mean temperature and humidity and their drift
+    from the device's first week. Two grouped aggregates and joins on the device key (no window
+    over a device's readings)."""
+    data = readings(spark, root, ["device_id", "read_at", "temp_c", "humidity"])
+    first = data.groupBy("device_id").agg(F.min("read_at").alias("first_at"))
+    secs = F.unix_micros(F.col("read_at").cast("timestamp")) - F.unix_micros(F.col("first_at").cast("timestamp"))
+    weekly = data.join(first, "device_id").withColumn("week", F.floor(secs / F.lit(7 * 86400 * 1_000_000)).cast("int")) \
+        .groupBy("device_id", "week").agg(F.count(F.lit(1)).alias("n"), F.avg("temp_c").alias("temp_mean"),
+                                          F.avg("humidity").alias("humidity_mean"))
+    base = weekly.filter(F.col("week") == 0).select("device_id", F.col("temp_mean").alias("t0"), F.col("humidity_mean").alias("h0"))
+    return weekly.join(base, "device_id", "left").select(
+        "device_id", "week", "n", "temp_mean", "humidity_mean", (F.col("temp_mean") - F.col("t0")).alias("temp_drift"),
+        (F.col("humidity_mean") - F.col("h0")).alias("humidity_drift"))
+
+
+SENSOR_DEVICE_DRIFT_SQL = """
+WITH f AS (SELECT device_id, min(read_at) AS first_at FROM sensor_readings GROUP BY 1),
+w AS (SELECT s.device_id, CAST(floor((epoch_us(s.read_at) - epoch_us(f.first_at)) / (7 * 86400 * 1000000.0)) AS INT) AS week,
+             s.temp_c, s.humidity FROM sensor_readings s JOIN f USING (device_id)),
+g AS (SELECT device_id, week, count(*) AS n, avg(temp_c) AS temp_mean, avg(humidity) AS humidity_mean FROM w GROUP BY 1, 2),
+b AS (SELECT device_id, temp_mean AS t0, humidity_mean AS h0 FROM g WHERE week = 0)
+SELECT g.device_id, g.week, g.n, g.temp_mean, g.humidity_mean, g.temp_mean - b.t0 AS temp_drift, g.humidity_mean - b.h0 AS humidity_drift
+FROM g LEFT JOIN b USING (device_id)"""

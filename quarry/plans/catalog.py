@@ -54,4 +54,5 @@ SQL_CHECKS = {
     "listing_reposts": (listings.listing_reposts, listings.LISTING_REPOSTS_SQL, ["listing_id"], 0),
     "comment_language_profile": (comments.comment_language_profile, comments.COMMENT_LANGUAGE_PROFILE_SQL, ["lang", "split"], 1e-9),
     "sensor_device_drift": (sensors.sensor_device_drift, sensors.SENSOR_DEVICE_DRIFT_SQL, ["device_id", "week"], 1e-9),
+    "log_title_trend": (logs.log_title_trend, logs.LOG_TITLE_TREND_SQL, ["title", "week"], 1e-9),
 }

@@ -358,3 +358,29 @@ h AS (SELECT server_id, CAST(hour(logged_at) AS INT) AS hour, count(*) AS n, avg
 s AS (SELECT server_id, avg(CAST(failure AS DOUBLE)) AS server_share FROM l GROUP BY 1)
 SELECT server_id, hour, n, share, server_share, (n >= 20 AND share >= 2.0 * server_share AND server_share > 0) AS flagged
 FROM h JOIN s USING (server_id)"""
+
+
+def log_title_trend(spark: SparkSession, root: str, baseline_weeks: int = 4, ratio: float = 1.5) -> DataFrame:
+    """Weekly alert counts per cleaned title (weeks since the first event, deliveries deduplicated)
+    against the median of the title's previous ``baseline_weeks`` weeks; a week is rising when its
+    count is at least ``ratio`` times that median. The window runs over the small weekly table
+    (titles x weeks), after the grouped count has reduced the logs."""
+    from pyspark.sql import Window
+    logs = server_logs(spark, root, ["log_id", "logged_at", "alert_title"])
+    start = logs.agg(F.min("logged_at")).first()[0]
+    week = F.floor((F.unix_micros(F.col("logged_at").cast("timestamp")) - F.unix_micros(F.lit(start).cast("timestamp")))
+                   / F.lit(7 * 86400 * 1_000_000)).cast("int")
+    weekly = logs.select(title_clean().alias("title"), week.alias("week")).filter(F.col("title").isNotNull()) \
+        .groupBy("title", "week").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("title").orderBy("week").rowsBetween(-baseline_weeks, -1)
+    out = weekly.withColumn("baseline", F.percentile(F.col("n"), 0.5).over(w))
+    return out.withColumn("rising", F.coalesce(F.col("n") >= F.lit(ratio) * F.col("baseline"), F.lit(False)))
+
+
+LOG_TITLE_TREND_SQL = f"""WITH {DEDUP_SQL},
+s AS (SELECT min(logged_at) AS t0 FROM d),
+t AS (SELECT {TITLE_CLEAN_SQL} AS title,
+             CAST(floor((epoch_us(logged_at) - epoch_us(t0)) / (7 * 86400 * 1000000.0)) AS INT) AS week FROM d, s),
+w AS (SELECT title, week, count(*) AS n FROM t WHERE title IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT *, quantile_cont(n, 0.5) OVER (PARTITION BY title ORDER BY week ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) AS baseline FROM w)
+SELECT title, week, n, baseline, coalesce(n >= 1.5 * baseline, false) AS rising FROM b"""

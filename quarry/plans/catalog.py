@@ -56,4 +56,5 @@ SQL_CHECKS = {
     "sensor_device_drift": (sensors.sensor_device_drift, sensors.SENSOR_DEVICE_DRIFT_SQL, ["device_id", "week"], 1e-9),
     "log_title_trend": (logs.log_title_trend, logs.LOG_TITLE_TREND_SQL, ["title", "week"], 1e-9),
     "exam_cohort_gaps": (exams.exam_cohort_gaps, exams.EXAM_COHORT_GAPS_SQL, ["feature", "level"], 1e-9),
+    "sensor_label_drift": (sensors.sensor_label_drift, sensors.SENSOR_LABEL_DRIFT_SQL, ["device_id", "week", "label"], 1e-9),
 }

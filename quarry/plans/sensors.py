@@ -309,3 +309,31 @@ g AS (SELECT device_id, week, count(*) AS n, avg(temp_c) AS temp_mean, avg(humid
 b AS (SELECT device_id, temp_mean AS t0, humidity_mean AS h0 FROM g WHERE week = 0)
 SELECT g.device_id, g.week, g.n, g.temp_mean, g.humidity_mean, g.temp_mean - b.t0 AS temp_drift, g.humidity_mean - b.h0 AS humidity_drift
 FROM g LEFT JOIN b USING (device_id)"""
+
+
+def sensor_label_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each class among a device's labelled readings per week since the device's first
+    reading, next to the class's overall share -- to find devices whose labelled mix moves over
+    time. Grouped counts joined to their (device, week) totals."""
+    data = readings(spark, root, ["device_id", "read_at", "label"])
+    first = data.groupBy("device_id").agg(F.min("read_at").alias("first_at"))
+    secs = F.unix_micros(F.col("read_at").cast("timestamp")) - F.unix_micros(F.col("first_at").cast("timestamp"))
+    labelled = data.filter(F.col("label").isNotNull()).join(first, "device_id") \
+        .withColumn("week", F.floor(secs / F.lit(7 * 86400 * 1_000_000)).cast("int"))
+    counts = labelled.groupBy("device_id", "week", "label").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("device_id", "week").agg(F.sum("n").alias("total"))
+    overall = counts.groupBy("label").agg(F.sum("n").alias("_all"))
+    n_all = overall.agg(F.sum("_all")).first()[0] or 0
+    return counts.join(totals, ["device_id", "week"]).join(overall, "label") \
+        .select("device_id", "week", "label", "n", (F.col("n") / F.col("total")).alias("share"),
+                (F.col("_all") / F.lit(float(n_all) if n_all else None)).alias("overall_share"))
+
+
+SENSOR_LABEL_DRIFT_SQL = """
+WITH f AS (SELECT device_id, min(read_at) AS first_at FROM sensor_readings GROUP BY 1),
+l AS (SELECT s.device_id, s.label, CAST(floor((epoch_us(s.read_at) - epoch_us(f.first_at)) / (7 * 86400 * 1000000.0)) AS INT) AS week
+      FROM sensor_readings s JOIN f USING (device_id) WHERE s.label IS NOT NULL),
+c AS (SELECT device_id, week, label, count(*) AS n FROM l GROUP BY 1, 2, 3),
+t AS (SELECT device_id, week, sum(n) AS total FROM c GROUP BY 1, 2),
+o AS (SELECT label, sum(n) / (SELECT sum(n) FROM c) AS overall_share FROM c GROUP BY 1)
+SELECT device_id, week, label, n, n / total AS share, overall_share FROM c JOIN t USING (device_id, week) JOIN o USING (label)"""

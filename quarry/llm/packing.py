@@ -10,7 +10,9 @@ by a join.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -24,9 +26,19 @@ from quarry.llm.scans import block_bits, ranked, written
 from quarry.sources.tables import read_table
 
 #: Words whose ids a task remembers; when full, it starts afresh.
-REMEMBERED_WORDS = 400_000
-#: Control characters that split words in Python but are symbols to the tokenizer.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
+REMEMBERED_WORDS = 600_000
+#: Characters that split words in Python but are symbols to the tokenizer, and the mark between words.
+MARK = "\x01"
+SEPARATORS = MARK + "\x1c\x1d\x1e\x1f"
+#: Texts that are encoded together.
+TEXTS_AT_ONCE = 256
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself if it prints, else one from 256 on."""
+    prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in prints]
+    return {b: chr(b) for b in prints} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
 class WordIds(dict):
@@ -39,18 +51,56 @@ class WordIds(dict):
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
-        return ids
-
-    def of(self, text: str) -> bytes:
-        if any(c in text for c in SEPARATORS):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self.model = self.tokenizer.model
+        self.mark = self.encode(MARK)
+        self.letters = byte_letters()
+        self.tails = {t: self.encode(t).tobytes() for t in ("", ",", ".")}
+        # Whether this file's normaliser and splitter do what plain() assumes.
+        self.is_plain = all(self.plain(w) == self.encode(w).tobytes() for w in ("Plain", "\u00c9t\u00e9,", "\u00dcber.", "a"))
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def plain(self, word: str) -> bytes | None:
+        """Ids of a word of letters, maybe with a comma or full stop, from the vocabulary's merges alone."""
+        core = word.rstrip(",.")
+        tail, small = self.tails.get(word[len(core):]), core.lower()
+        if tail is None or not core.isalpha() or not small.isalpha():
+            return None
+        if not core.isascii():
+            if unicodedata.normalize("NFC", core) != core or "\u03a3" in core:
+                return None
+            small = small.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(small)]).tobytes() + tail
+
+    def learn(self, words: set[str]) -> None:
+        """Encodes new words; those that aren't plain many at a time, with a mark to tell their ids apart."""
+        odd = []
+        for word in words:
+            ids = self.plain(word) if self.is_plain else None
+            if ids is None:
+                odd.append(word)
+            else:
+                self[word] = ids
+        if len(self.mark) != 1:
+            self.update((w, self.encode(w).tobytes()) for w in odd)
+            return
+        for at in range(0, len(odd), 512):
+            some = odd[at:at + 512]
+            ids = self.encode(f" {MARK} ".join(some))
+            ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids)).tolist()
+            raw, start = ids.tobytes(), 0
+            for word, end in zip(some, ends, strict=True):
+                self[word] = raw[4 * start:4 * end]
+                start = end + 1
+
+    def of(self, texts: list[str]) -> list[bytes]:
+        plain = [None if any(c in t for c in SEPARATORS) else t.split() for t in texts]
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
+        self.learn(set().union(*filter(None, plain)).difference(self))
+        return [self.encode(t).tobytes() if words is None else b"".join(map(self.__getitem__, words))
+                for t, words in zip(texts, plain)]
 
 
 def tokenize(df: DataFrame, tokenizer: str, text: str = "text", capacity: int = 4096, end_id: int = 1,
@@ -71,10 +121,10 @@ def tokenize(df: DataFrame, tokenizer: str, text: str = "text", capacity: int =
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds(tokenizer)
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             row, piece, start, length, crc, parts = [], [], [], [], [], []
-            for i, t in enumerate(batch.column(len(kept)).to_pylist()):
-                ids = words.of(t or "") + end
+            for i, ids in enumerate(words.of([t or "" for t in batch.column(len(kept)).to_pylist()])):
+                ids += end
                 for k, at in enumerate(range(0, len(ids), step)):
                     part = ids[at:at + step]
                     row.append(i)

@@ -8,8 +8,8 @@ thrown at a long text's elements and many at a short one's, so a signature takes
 for any text, besides one look at each element.
 
 Equal texts are merged first. Signatures are cut into bands, and texts that share a band are compared with
-one of them, drawn anew for each band, by their exact shingle sets. So the work grows with the rows in a
-bucket, not with their pairs.
+two of them by their exact shingle sets: the most central one, and one drawn anew for each band. So the
+work grows with the rows in a bucket, not with their pairs.
 """
 
 from __future__ import annotations
@@ -122,13 +122,13 @@ def similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8,
-                    words: int = 5, bands: int = 25, per_band: int = 6) -> DataFrame:
+                    words: int = 5, bands: int = 30, per_band: int = 6) -> DataFrame:
     """For each row ``key``, ``class_id``, ``kept`` and ``digest``, the MD5 of its text.
 
     Texts are linked if their sets of ``words``-word shingles have a Jaccard similarity of ``least`` or
     more; linked texts, directly or through others, are a class. ``class_id`` is its smallest key, and ``kept``
     is true for one row of each class. A text of fewer words is one shingle. Texts without words, or null, are
-    classes of their own. With the default bands a pair of similarity 0.8 shares one in 999 of 1000 cases.
+    classes of their own. With the default bands a pair of similarity 0.8 shares one in 9,998 of 10,000 cases.
     """
     blank = F.coalesce(F.col(text), F.lit(""))
     docs = df.select(F.col(key).alias("key"), F.unhex(F.md5(F.encode(blank, "UTF-8"))).alias("digest"),
@@ -137,21 +137,30 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", leas
     texts = written(docs.filter(F.size("bands") > 0).groupBy("digest")
                     .agg(F.min("id").alias("node"), F.first("bands").alias("bands")), "texts")
     members = texts.select("node", F.explode("bands").alias("band"))
-    # The member that all of a band's members are compared with: the closest to the band's hash, so a random one.
-    leads = members.groupBy("band").agg(F.min(F.col("node").bitwiseXOR(F.col("band"))).alias("lead"), F.count(F.lit(1)).alias("n")) \
-        .filter("n > 1").select("band", F.col("lead").bitwiseXOR(F.col("band")).alias("lead"))
-    pairs = written(members.join(leads, "band").filter("node <> lead")
-                    .select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct(), "pairs")
+    # A random member of each band: the one whose id is closest to the band's hash.
+    full = members.groupBy("band").agg(F.min(F.col("node").bitwiseXOR(F.col("band"))).alias("any"), F.count(F.lit(1)).alias("n")) \
+        .filter("n > 1").select("band", "n", F.col("any").bitwiseXOR(F.col("band")).alias("any"))
+    shared = written(members.join(full, "band"), "bands")
+    # And its most central one, who shares bands with most others: the text that a group's copies derive from.
+    weight = shared.groupBy("node").agg(F.sum("n").alias("weight"))
+    central = shared.join(weight, "node").groupBy("band").agg(F.max(F.struct("weight", "node")).alias("most"))
+    pairs = written(shared.join(central, "band").select("node", F.explode(F.array(
+        F.struct(F.col("most.weight").alias("weight"), F.col("most.node").alias("lead")),
+        F.struct(F.lit(0).cast("long").alias("weight"), F.col("any").alias("lead")))).alias("to"))
+        .select("node", "to.lead", "to.weight").filter("node <> lead")
+        .groupBy(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b"))
+        .agg(F.max("weight").alias("weight"), F.max("node").alias("node")), "pairs")
     sets = docs.select("id", "shingles")
     # Most texts of a class are linked by one comparison each; other pairs matter only between classes.
-    links = written(similar(pairs.groupBy("b").agg(F.min("a").alias("a")), sets, least), "links")
+    best = pairs.groupBy("node").agg(F.max(F.struct("weight", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
+    links = written(similar(best, sets, least), "links")
     ends = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
     labels, _, _ = connected_components(ends, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     known = pairs.join(labels.select(F.col("id").alias("a"), F.col("component").alias("of_a")), "a", "left") \
         .join(labels.select(F.col("id").alias("b"), F.col("component").alias("of_b")), "b", "left") \
         .select("a", "b", F.coalesce("of_a", "a").alias("of_a"), F.coalesce("of_b", "b").alias("of_b")) \
         .filter("of_a <> of_b")
-    more = written(similar(known.join(links, ["a", "b"], "left_anti").select("a", "b"), sets, least), "links")
+    more = written(similar(known.join(best, ["a", "b"], "left_anti").select("a", "b"), sets, least), "links")
     links = links.union(more.select("a", "b"))
     ends = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
     labels, _, _ = connected_components(ends, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))

@@ -18,11 +18,12 @@ WORDS_IN_WINDOW = 8
 BUCKETS = 1 << 16
 
 
-def pairs(hashes: Column, apart: int = 1) -> Column:
-    """A hash of each element with the one ``apart`` places after it, for all that have one."""
-    later = F.slice(hashes, apart + 1, F.greatest(F.size(hashes) - apart, F.lit(0)))
-    both = F.zip_with(F.slice(hashes, 1, F.size(later)), later, lambda a, b: F.xxhash64(a, b))
-    return F.when(F.size(hashes) > apart, both).otherwise(F.array().cast("array<long>"))
+def pairs(hashes: str, apart: int = 1) -> Column:
+    """A hash of each element of an array column with the one ``apart`` places after it.
+
+    The last elements have none after them and are hashed alone, which equals no hash of two.
+    """
+    return F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + apart)))
 
 
 def repeated_places(windows: Column) -> Column:
@@ -49,24 +50,23 @@ def repeated_places(windows: Column) -> Column:
 
 
 def with_hashes(df: DataFrame, text: str = "text") -> DataFrame:
-    """Adds ``hashes``, a hash for each word of the text; a null text has no words."""
+    """Adds ``words`` and ``pairs``, a hash for each word of the text and for each with the next (the last, alone)."""
     words = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), SPACE + "+", -1), lambda w: w != "")
-    return df.withColumn("hashes", F.transform(words, lambda w: F.xxhash64(w)))
+    return df.withColumn("words", F.transform(words, lambda w: F.xxhash64(w))).withColumn("pairs", pairs("words"))
 
 
 def text_counts(df: DataFrame, text: str = "text") -> DataFrame:
-    """Adds to ``df`` (with ``hashes``) the counts that the rules use.
+    """Adds to ``df`` (as ``with_hashes`` makes it) the counts that the rules use.
 
     ``n_words``; ``word_chars``, their characters; ``n_symbols``, those of ``#*$%&|<>``; ``n_dup_lines``,
     lines with a word that equal an earlier line; ``n_repeat_words``, words in windows of eight words
     that occur twice or more.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    lines = F.filter(F.split(body, "\n", -1), lambda x: F.translate(x, " \t\n\x0b\x0c\r", "") != "")
-    df = df.withColumn("pairs", pairs(F.col("hashes"))).withColumn("lines", lines) \
-        .withColumn("windows", pairs(pairs(F.col("pairs"), 2), 4))
+    lines = F.filter(F.split(body, "\n", -1), lambda x: F.regexp_like(x, F.lit(r"[^\x20\x09-\x0D]")))
+    df = df.withColumn("lines", lines).withColumn("fours", pairs("pairs", 2)).withColumn("windows", pairs("fours", 4))
     return df.select(
-        *[c for c in df.columns if c != "lines"], F.size("hashes").cast("long").alias("n_words"),
+        *[c for c in df.columns if c not in ("lines", "fours", "windows")], F.size("words").cast("long").alias("n_words"),
         (F.length(body) - F.regexp_count(body, F.lit(SPACE))).cast("long").alias("word_chars"),
         F.regexp_count(body, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -77,9 +77,9 @@ def text_counts(df: DataFrame, text: str = "text") -> DataFrame:
 def likelihood_ratios(df: DataFrame, trusted: Column, buckets: int = BUCKETS, smoothing: float = 1.0) -> DataFrame:
     """One row with ``ratios``: by bucket, the log of its share in trusted rows over its share in all rows.
 
-    ``df`` has ``hashes``. With no trusted row, or no row at all, every ratio is 0.
+    ``df`` has ``words`` and ``pairs``. With no trusted row, or no row at all, every ratio is 0.
     """
-    grams = df.select(trusted.alias("good"), F.explode(F.concat("hashes", pairs(F.col("hashes")))).alias("h"))
+    grams = df.select(trusted.alias("good"), F.explode(F.concat("words", "pairs")).alias("h"))
     counts = grams.groupBy(F.pmod("h", F.lit(buckets)).alias("bucket")) \
         .agg(F.count(F.lit(1)).alias("every"), F.count_if("good").alias("good"))
     dense = df.sparkSession.range(buckets).withColumnRenamed("id", "bucket").join(counts, "bucket", "left") \
@@ -91,28 +91,33 @@ def likelihood_ratios(df: DataFrame, trusted: Column, buckets: int = BUCKETS, sm
     return listed.select(F.when(F.col("good") > buckets * smoothing, ratio).otherwise(none).alias("ratios"))
 
 
-def score(hashes: Column, ratios: Column, buckets: int = BUCKETS) -> Column:
-    """Mean log-likelihood ratio of the words and word pairs; 0 without words."""
-    grams = F.concat(hashes, pairs(hashes))
-    total = F.aggregate(grams, F.lit(0.0), lambda s, h: s + F.get(ratios, F.pmod(h, F.lit(buckets)).cast("int")))
-    return F.when(F.size(hashes) > 0, total / (2 * F.size(hashes) - 1)).otherwise(F.lit(0.0))
+def score(ratios: Column, buckets: int = BUCKETS) -> Column:
+    """Mean log-likelihood ratio of the ``words`` and ``pairs`` of a row; 0 without words."""
+    def add(total: Column, h: Column) -> Column:
+        return total + F.get(ratios, F.pmod(h, F.lit(buckets)).cast("int"))
+
+    total = F.aggregate("pairs", F.aggregate("words", F.lit(0.0), add), add)
+    return F.when(F.size("words") > 0, total / (2 * F.size("words"))).otherwise(F.lit(0.0))
 
 
-def quality(df: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", least: float = -0.15) -> DataFrame:
+def quality(df: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", least: float = -0.15,
+            most_trusted: int = 50_000) -> DataFrame:
     """The counts of each text, ``score``, ``base_failed`` and ``kept``.
 
-    ``trusted`` lists keys of documents to resemble. ``base_failed`` marks texts under 20 words and those with
-    over 30% of their words in repeated windows; of the others, a text is kept if it scores ``least`` or more.
-    Repeated rows are judged alike, and keys in ``trusted`` that are null or have no document are ignored.
+    ``trusted`` lists keys of documents to resemble; of more than ``most_trusted``, a random sample of that many is
+    used, which bounds what is broadcast. ``base_failed`` marks texts under 20 words and those with over 30% of
+    their words in repeated windows; of the others, a text is kept if it scores ``least`` or more. Repeated rows are
+    judged alike, and keys in ``trusted`` that are null or have no document are ignored.
     """
     docs = with_hashes(df.select(key, text), text)
-    good = trusted.select(F.col(key).alias("good_key")).filter(F.col("good_key").isNotNull()).distinct()
-    marked = with_hashes(df.select(key, text).join(good, F.col(key) == F.col("good_key"), "left"), text)
+    good = trusted.select(F.col(key).alias("good_key")).filter(F.col("good_key").isNotNull()).distinct() \
+        .orderBy(F.xxhash64("good_key"), "good_key").limit(most_trusted)
+    marked = with_hashes(df.select(key, text).join(F.broadcast(good), F.col(key) == F.col("good_key"), "left"), text)
     ratios = likelihood_ratios(marked, F.col("good_key").isNotNull())
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return text_counts(docs, text).withColumn("ratios", ratios.scalar()).select(
         key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        score(F.col("hashes"), F.col("ratios")).alias("score")) \
+        score(F.col("ratios")).alias("score")) \
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least))
 
 

@@ -27,7 +27,10 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents in no language, those without a letter, and fills in languages that are missing."""
     docs = docs.select(*COLUMNS)
-    found = identify(docs.withColumn("body", F.col("text")), learn(docs), text="body")
+    network = learn(docs)
+    if network is None:  # no document has a language to learn from
+        return docs.filter(F.regexp_like("text", F.lit(r"\p{L}")))
+    found = identify(docs.withColumn("body", F.col("text")), network, text="body")
     return found.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 

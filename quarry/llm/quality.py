@@ -74,21 +74,25 @@ def text_counts(df: DataFrame, text: str = "text") -> DataFrame:
         .otherwise(repeated_places(F.col("windows"))).cast("long").alias("n_repeat_words"))
 
 
-def likelihood_ratios(df: DataFrame, trusted: Column, buckets: int = BUCKETS, smoothing: float = 1.0) -> DataFrame:
+def likelihood_ratios(df: DataFrame, trusted: Column, buckets: int = BUCKETS) -> DataFrame:
     """One row with ``ratios``: by bucket, the log of its share in trusted rows over its share in all rows.
 
-    ``df`` has ``words`` and ``pairs``. With no trusted row, or no row at all, every ratio is 0.
+    ``df`` has ``words`` and ``pairs``. The trusted counts start from one word a bucket, dealt as in all rows, so
+    ratios are near 0 where there is little to go by, and all 0 with no trusted row.
     """
     grams = df.select(trusted.alias("good"), F.explode(F.concat("words", "pairs")).alias("h"))
     counts = grams.groupBy(F.pmod("h", F.lit(buckets)).alias("bucket")) \
         .agg(F.count(F.lit(1)).alias("every"), F.count_if("good").alias("good"))
     dense = df.sparkSession.range(buckets).withColumnRenamed("id", "bucket").join(counts, "bucket", "left") \
-        .select("bucket", *[(F.coalesce(c, F.lit(0)) + smoothing).alias(c) for c in ("every", "good")])
+        .select("bucket", (F.coalesce("every", F.lit(0)) + 1).alias("every"), F.coalesce("good", F.lit(0)).alias("good"))
     listed = dense.agg(F.sort_array(F.collect_list(F.struct("bucket", "every", "good"))).alias("b"),
                        F.sum("every").alias("every"), F.sum("good").alias("good"))
-    ratio = F.transform("b", lambda x: F.log(x["good"] / F.col("good")) - F.log(x["every"] / F.col("every")))
-    none = F.transform("b", lambda x: F.lit(0.0))
-    return listed.select(F.when(F.col("good") > buckets * smoothing, ratio).otherwise(none).alias("ratios"))
+
+    def ratio(x: Column) -> Column:
+        share = x["every"] / F.col("every")
+        return F.log((x["good"] + share * buckets) / (F.col("good") + buckets) / share)
+
+    return listed.select(F.transform("b", ratio).alias("ratios"))
 
 
 def score(ratios: Column, buckets: int = BUCKETS) -> Column:
@@ -101,7 +105,7 @@ def score(ratios: Column, buckets: int = BUCKETS) -> Column:
 
 
 def quality(df: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", least: float = -0.15,
-            most_trusted: int = 50_000) -> DataFrame:
+            most_trusted: int = 50_000, buckets: int = BUCKETS) -> DataFrame:
     """The counts of each text, ``score``, ``base_failed`` and ``kept``.
 
     ``trusted`` lists keys of documents to resemble; of more than ``most_trusted``, a random sample of that many is
@@ -113,11 +117,11 @@ def quality(df: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str =
     good = trusted.select(F.col(key).alias("good_key")).filter(F.col("good_key").isNotNull()).distinct() \
         .orderBy(F.xxhash64("good_key"), "good_key").limit(most_trusted)
     marked = with_hashes(df.select(key, text).join(F.broadcast(good), F.col(key) == F.col("good_key"), "left"), text)
-    ratios = likelihood_ratios(marked, F.col("good_key").isNotNull())
+    ratios = likelihood_ratios(marked, F.col("good_key").isNotNull(), buckets)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return text_counts(docs, text).withColumn("ratios", ratios.scalar()).select(
         key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        score(F.col("ratios")).alias("score")) \
+        score(F.col("ratios"), buckets).alias("score")) \
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least))
 
 

@@ -58,7 +58,7 @@ def shingle_hashes(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np
     counts = np.bincount(rows, minlength=len(offsets) - 1)
     left = np.repeat(np.cumsum(counts), counts) - np.arange(len(words))
     total = np.zeros(len(words), np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(words))):
         total[:len(words) - k] += np.where(left[:len(words) - k] > k, words[k:] * powers(BASE, size)[k], np.uint64(0))
     first = np.repeat(np.cumsum(counts) - counts, counts) == np.arange(len(words))
     whole = (left >= size) | first

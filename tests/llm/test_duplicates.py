@@ -32,6 +32,7 @@ def test_signatures_agree_as_often_as_sets_overlap():
     signature = neardups.dart_minhash(elements[[0, 1, 2, 0, 1, 2]], np.array([0, 0, 0, 1, 1, 1]), 3, 20_000, weights)
     assert abs((signature[0] == signature[1]).mean() - 2.5 / 3.8) < 0.02
     assert (signature[2] == neardups.EMPTY).all()
+    assert len(shingles.shingle_hashes(np.frombuffer(b"two words", np.uint8), np.array([0, 9]), 5)[0]) == 1
     few, many = shingles.mixed(np.arange(6, dtype=np.uint64)), shingles.mixed(np.arange(3000, dtype=np.uint64))
     signature = neardups.dart_minhash(np.concatenate([few[:4], few[2:], many, many[1000:]]), np.repeat([0, 1, 2, 3], [4, 4, 3000, 2000]), 4, 4000)
     assert abs((signature[0] == signature[1]).mean() - 1 / 3) < 0.04

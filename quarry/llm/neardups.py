@@ -155,7 +155,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", leas
     best = pairs.groupBy("node").agg(F.max(F.struct("weight", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
     links = written(similar(best, sets, least), "links")
     ends = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
-    labels, _, _ = connected_components(ends, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    labels, _ = connected_components(ends, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     known = pairs.join(labels.select(F.col("id").alias("a"), F.col("component").alias("of_a")), "a", "left") \
         .join(labels.select(F.col("id").alias("b"), F.col("component").alias("of_b")), "b", "left") \
         .select("a", "b", F.coalesce("of_a", "a").alias("of_a"), F.coalesce("of_b", "b").alias("of_b")) \
@@ -163,7 +163,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", leas
     more = written(similar(known.join(best, ["a", "b"], "left_anti").select("a", "b"), sets, least), "links")
     links = links.union(more.select("a", "b"))
     ends = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
-    labels, _, _ = connected_components(ends, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    labels, _ = connected_components(ends, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     nodes = texts.select("digest", "node").join(labels.withColumnRenamed("id", "node"), "node", "left") \
         .select("digest", F.coalesce("component", "node").alias("of"))
     rows = docs.select("key", "digest", "id").join(nodes, "digest", "left").withColumn("of", F.coalesce("of", "id"))

@@ -150,7 +150,7 @@ def near_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
     dealt = dealt.join(placed, "id").select("key", "at", "side", "id", "unit", "buckets", "copies") \
         .repartition("key").sortWithinPartitions("key")
     found = written(compare(dealt, least), "vector-links")
-    labels, _, _ = connected_components(
+    labels, _ = connected_components(
         found.select("id").distinct(), found.select(F.col("id").alias("src"), F.col("to").alias("dst")))
     linked = copies.join(found.groupBy("id").agg(F.sum("n").alias("n")), "id", "left").join(labels, "id", "left") \
         .select(F.col("unit").alias("same"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

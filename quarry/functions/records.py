@@ -24,8 +24,14 @@ def record_from_struct(col: Column | str, fields: Sequence[str], numeric: Sequen
     return F.filter(entries, lambda e: e["value"].isNotNull())
 
 
+#: Characters that a quoted JSON or TOML string must not hold as such, and how they are written.
+STRING_ESCAPES = [("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t"), ("\b", "\\b"), ("\f", "\\f")]
+
+
 def _json_string(v: Column) -> Column:
-    return F.concat(F.lit('"'), F.replace(F.replace(v, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"')), F.lit('"'))
+    for char, written in STRING_ESCAPES:
+        v = F.replace(v, F.lit(char), F.lit(written))
+    return F.concat(F.lit('"'), v, F.lit('"'))
 
 
 def render_record(rec: Column, fmt: Column) -> Column:

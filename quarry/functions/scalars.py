@@ -54,11 +54,11 @@ def parse_number_list(col: Column | str, sep: str = ",") -> Column:
 
 
 def parse_points(col: Column | str) -> Column:
-    """"(x, y), (x, y)" or interleaved "x,y,x,y" -> array<struct<x,y>>."""
+    """"(x, y), (x, y)" or interleaved "x,y,x,y" -> array<struct<x,y>>; empty without a full point."""
     nums = F.transform(F.regexp_extract_all(_c(col), F.lit(r"(-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)"), 1),
                        lambda t: t.cast("double"))
-    idx = F.sequence(F.lit(0), F.greatest(F.size(nums) / 2 - 1, F.lit(-1)).cast("int"))
-    return F.transform(idx, lambda i: F.struct(F.element_at(nums, i * 2 + 1).alias("x"), F.element_at(nums, i * 2 + 2).alias("y")))
+    idx = F.filter(F.sequence(F.lit(0), F.floor(F.size(nums) / 2).cast("int")), lambda i: i * 2 + 1 < F.size(nums))
+    return F.transform(idx, lambda i: F.struct(F.get(nums, i * 2).alias("x"), F.get(nums, i * 2 + 1).alias("y")))
 
 
 def format_array(col: Column | str, sep: str = " ") -> Column:
@@ -76,7 +76,9 @@ def bits_to_signed(bits: Column | str) -> Column:
 # -- keys ---------------------------------------------------------------------------------------
 
 def zero_padded(col: Column | str, width: int) -> Column:
-    return F.lpad(_c(col).cast("string"), width, "0")
+    """The key with zeros in front up to ``width`` characters; a longer one stays whole."""
+    key = _c(col).cast("string")
+    return F.lpad(key, F.greatest(F.length(key), F.lit(width)), F.lit("0"))
 
 
 def composite_key(*cols: Column | str, sep: str = "_") -> Column:
@@ -106,10 +108,9 @@ def clock_minutes(hhmm: Column | str) -> Column:
 
 
 def arrival_hour(start_minutes: Column, duration_minutes: Column) -> Column:
-    """Hour of arrival modulo a day; exactly 1440 minutes maps to hour 24."""
+    """Hour of arrival modulo a day, rounded up to a full hour; exactly 1440 minutes maps to hour 24."""
     total = start_minutes + duration_minutes
-    wrapped = F.pmod(total, F.lit(1440))
-    return F.when((total > 0) & (wrapped == 0), F.lit(24)).otherwise(F.floor(wrapped / 60)).cast("int")
+    return F.when(total == 1440, F.lit(24)).otherwise(F.floor((F.pmod(total, F.lit(1440)) + 59) / 60)).cast("int")
 
 
 def hour_rounded_up(minutes: Column) -> Column:

@@ -103,10 +103,10 @@ def fixed_chunks(col: Column | str, size: int) -> Column:
 
 
 def expand_lexicon(col: Column | str, lexicon: Sequence[tuple[str, str]]) -> Column:
-    """Append, in lexicon order, the gloss of every symbol present in the text."""
+    """Append, in lexicon order, the gloss of every symbol present in the text (nothing if none is)."""
     entries = F.array(*[F.struct(F.lit(s).alias("s"), F.lit(g).alias("g")) for s, g in lexicon])
     glosses = F.transform(F.filter(entries, lambda e: F.contains(_c(col), e["s"])), lambda e: e["g"])
-    return F.concat_ws(" ", _c(col), F.array_join(glosses, " "))
+    return F.when(F.size(glosses) > 0, F.concat_ws(" ", _c(col), F.array_join(glosses, " "))).otherwise(_c(col))
 
 
 #: English number words and their digits (as the transcripts spell them).

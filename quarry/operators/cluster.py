@@ -39,7 +39,7 @@ def dbscan_2d(points: DataFrame, id_col: str, x: str, y: str, eps: float, min_sa
         .join(sub.select(F.col("id").alias("b"), F.col("cell").alias("dst")), "b") \
         .filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     cells = sub.groupBy("cell").agg(F.min("id").alias("first_core"))
-    comps, _, _ = connected_components(cells.select(F.col("cell").alias("id")), core_edges)
+    comps, _ = connected_components(cells.select(F.col("cell").alias("id")), core_edges)
     named = comps.join(cells.withColumnRenamed("cell", "id"), "id") \
         .groupBy("component").agg(F.min("first_core").alias("cluster"))
     core_lbl = sub.join(comps.withColumnRenamed("id", "cell"), "cell").join(named, "component").select("id", "cluster")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.session import checkpoint_dir
 
 
-def greedy_match(pairs: DataFrame, left: str, right: str, score: str, max_rounds: int = 1000) -> tuple[DataFrame, int]:
+def greedy_match(pairs: DataFrame, left: str, right: str, score: str) -> tuple[DataFrame, int]:
     """Pairs (left, right, score) taken by the greedy rule: higher score first, ties by smaller
     left id then smaller right id. Returns (matches, rounds)."""
     checkpoint_dir(pairs.sparkSession)
@@ -23,7 +23,7 @@ def greedy_match(pairs: DataFrame, left: str, right: str, score: str, max_rounds
     remaining = pairs.select(left, right, score).withColumn("_k", key).checkpoint()
     taken = None
     rounds = 0
-    while rounds < max_rounds:
+    while True:
         rounds += 1
         best_l = remaining.groupBy(left).agg(F.max("_k").alias("_bl"))
         best_r = remaining.groupBy(right).agg(F.max("_k").alias("_br"))

@@ -31,12 +31,11 @@ def group_holdout(group_col: str, percent: int = 20, seed: int = 42) -> Column:
 
 class TabularFeatures:
     """Numeric columns filled with training medians (plus missing flags) and categorical columns
-    one-hot encoded over the training vocabulary (at most ``max_levels`` most frequent levels;
-    the rest and unseen values share an 'other' slot). Fitted state is a few small dicts."""
+    one-hot encoded over all levels seen in training (unseen values share an 'other' slot). Fitted state is a few small dicts."""
 
-    def __init__(self, numeric: Sequence[str], categorical: Sequence[str] = (), max_levels: int = 50,
+    def __init__(self, numeric: Sequence[str], categorical: Sequence[str] = (),
                  flags: bool = True):
-        self.numeric, self.categorical, self.max_levels, self.flags = list(numeric), list(categorical), max_levels, flags
+        self.numeric, self.categorical, self.flags = list(numeric), list(categorical), flags
         self.medians: dict = {}
         self.levels: dict = {}
 
@@ -45,9 +44,7 @@ class TabularFeatures:
                              *[F.lower(F.trim(F.col(c).cast("string"))).alias(c) for c in self.categorical])
         self.medians = fit_medians(clean, self.numeric) if self.numeric else {}
         for c in self.categorical:
-            top = clean.filter(F.col(c).isNotNull()).groupBy(c).count() \
-                .orderBy(F.col("count").desc(), F.col(c)).limit(self.max_levels).collect()
-            self.levels[c] = [r[c] for r in top]
+            self.levels[c] = sorted(r[c] for r in clean.filter(F.col(c).isNotNull()).select(c).distinct().collect())
         return self
 
     def columns(self) -> list[Column]:

@@ -40,24 +40,37 @@ def repeat_rows(df: DataFrame, times: int) -> DataFrame:
 
 def negative_pairs(positives: DataFrame, vocab: DataFrame, a: str, b: str, n: int, seed: int = 1,
                    symmetric: bool = True) -> DataFrame:
-    """``n`` random (a, b) pairs over the vocabulary that are not known positives (both operand
-    orders count as positive when ``symmetric``). Candidates are drawn by hashed indexes into the
-    indexed vocabulary (3n draws), known positives removed by an anti-join, first n kept."""
+    """``n`` random (a, b) pairs of different items that are not known positives (both operand orders
+    count as positive when ``symmetric``), or all such pairs if there are fewer. Pairs are drawn by
+    hashed indexes into the indexed vocabulary, more of them until enough are left; where ``n`` or the
+    positives are a large part of all pairs, every pair is listed and ordered by hash instead."""
     spark = vocab.sparkSession
     items = ordered_index(vocab.select(F.col(vocab.columns[0]).alias("item")).distinct(), [], ["item"], name="idx")
     size = items.count()
-    draws = spark.range(3 * n).select(
-        F.col("id").alias("draw"),
-        (F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.lit("a")), F.lit(size)) + 1).alias("ia"),
-        (F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.lit("b")), F.lit(size)) + 1).alias("ib"))
     pa = items.select(F.col("idx").alias("ia"), F.col("item").alias(a))
     pb = items.select(F.col("idx").alias("ib"), F.col("item").alias(b))
-    cand = draws.join(pa, "ia").join(pb, "ib").filter(F.col(a) != F.col(b))
     known = positives.select(a, b)
     if symmetric:
         known = known.unionByName(positives.select(F.col(b).alias(a), F.col(a).alias(b)))
-    fresh = cand.join(known, [a, b], "left_anti").dropDuplicates([a, b])
-    return fresh.orderBy("draw").limit(n).select(a, b, F.lit(0).alias("label"))
+
+    def fresh(draws: DataFrame) -> DataFrame:
+        return draws.join(pa, "ia").join(pb, "ib").filter(F.col(a) != F.col(b)).join(known, [a, b], "left_anti") \
+            .groupBy(a, b).agg(F.min("draw").alias("draw"))
+
+    if size * size <= 8 * n + 4 * known.count() + 64:
+        every = spark.range(size * size)
+        found = fresh(every.select(F.xxhash64(F.lit(seed), F.col("id")).alias("draw"),
+                                   (F.floor(F.col("id") / size) + 1).alias("ia"), (F.col("id") % size + 1).alias("ib")))
+    else:
+        tries = 3 * n
+        while True:
+            found = fresh(spark.range(tries).select(
+                F.col("id").alias("draw"), *[(F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.lit(side)), F.lit(size)) + 1).alias("i" + side)
+                                             for side in ("a", "b")]))
+            if found.count() >= n:
+                break
+            tries *= 2
+    return found.orderBy("draw").limit(n).select(a, b, F.lit(0).alias("label"))
 
 
 def class_weights(df: DataFrame, label: str, norm: str = "balanced") -> DataFrame:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import split_words
 from quarry.sources.tables import read_table
 
-#: Accented forms of the vowels a, e, i, o, u, y (lower case) and their base letters, position by position.
-ACCENTED_VOWELS = "áàâäãåāăąéèêëēėęěíìîïīįıóòôöõőøōúùûüűūůųýÿ"
-BASE_VOWELS = "aaaaaaaaaeeeeeeeeiiiiiiiooooooooouuuuuuuuyy"
+#: Latin small letters that are a, e, i, o, u or y with accents, and these vowels, position by position.
+FOLDED_VOWELS = {c: unicodedata.normalize("NFD", c)[0] for c in map(chr, [*range(0xE0, 0x250), *range(0x1E00, 0x1F00)])
+                 if c.islower() and unicodedata.normalize("NFD", c)[0] in "aeiouy"} | {"ø": "o", "ı": "i"}
+ACCENTED_VOWELS, BASE_VOWELS = "".join(FOLDED_VOWELS), "".join(FOLDED_VOWELS.values())
 PUNCT_MARKS = ".,!?;:"
 
 

@@ -338,17 +338,19 @@ def log_anomaly_regression(spark: SparkSession, root: str) -> DataFrame:
     return model.transform(logs.filter(F.col("failure").isNull())).select("log_id", F.col("prediction").alias("anomaly_score"))
 
 
-def server_hourly_failure_profile(spark: SparkSession, root: str, min_rows: int = 20, ratio: float = 2.0) -> DataFrame:
+def server_hourly_failure_profile(spark: SparkSession, root: str, ratio: float = 2.0, sigmas: float = 2.0) -> DataFrame:
     """Failure share per server and hour of day against the server's own overall share, over
-    labelled deliveries; an hour is flagged when it has at least ``min_rows`` labelled rows and
-    its share is at least ``ratio`` times the server's. One grouped aggregate per level (partial
+    labelled deliveries; an hour is flagged when its share is at least ``ratio`` times the server's
+    and lies ``sigmas`` standard errors above it, which a few rows rarely do by chance. One grouped aggregate per level (partial
     aggregation keeps a hot server cheap) and a join of the two."""
     logs = server_logs(spark, root, ["log_id", "server_id", "logged_at", "failure"]).filter(F.col("failure").isNotNull())
     per_hour = logs.groupBy("server_id", F.hour("logged_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.col("failure").cast("double")).alias("share"))
     per_server = logs.groupBy("server_id").agg(F.avg(F.col("failure").cast("double")).alias("server_share"))
     out = per_hour.join(per_server, "server_id")
-    flag = (F.col("n") >= min_rows) & (F.col("share") >= F.lit(ratio) * F.col("server_share")) & (F.col("server_share") > 0)
+    base = F.col("server_share")
+    error = F.sqrt(base * (1 - base) / F.col("n"))
+    flag = (base > 0) & (F.col("share") >= ratio * base) & (F.col("share") >= base + sigmas * error)
     return out.select("server_id", F.col("hour").cast("int"), "n", "share", "server_share", flag.alias("flagged"))
 
 
@@ -356,15 +358,16 @@ SERVER_HOURLY_FAILURE_PROFILE_SQL = f"""WITH {DEDUP_SQL},
 l AS (SELECT * FROM d WHERE failure IS NOT NULL),
 h AS (SELECT server_id, CAST(hour(logged_at) AS INT) AS hour, count(*) AS n, avg(CAST(failure AS DOUBLE)) AS share FROM l GROUP BY 1, 2),
 s AS (SELECT server_id, avg(CAST(failure AS DOUBLE)) AS server_share FROM l GROUP BY 1)
-SELECT server_id, hour, n, share, server_share, (n >= 20 AND share >= 2.0 * server_share AND server_share > 0) AS flagged
+SELECT server_id, hour, n, share, server_share, (server_share > 0 AND share >= 2.0 * server_share
+       AND share >= server_share + 2.0 * sqrt(server_share * (1 - server_share) / n)) AS flagged
 FROM h JOIN s USING (server_id)"""
 
 
 def log_title_trend(spark: SparkSession, root: str, baseline_weeks: int = 4, ratio: float = 1.5) -> DataFrame:
     """Weekly alert counts per cleaned title (weeks since the first event, deliveries deduplicated)
-    against the median of the title's previous ``baseline_weeks`` weeks; a week is rising when its
-    count is at least ``ratio`` times that median. The window runs over the small weekly table
-    (titles x weeks), after the grouped count has reduced the logs."""
+    against the median of the title's previous ``baseline_weeks`` calendar weeks, those without an alert
+    counting as 0; a week is rising when its count is at least ``ratio`` times that median. The window
+    runs over the small weekly table (titles x weeks), after the grouped count has reduced the logs."""
     from pyspark.sql import Window
     logs = server_logs(spark, root, ["log_id", "logged_at", "alert_title"])
     start = logs.agg(F.min("logged_at")).first()[0]
@@ -372,15 +375,20 @@ def log_title_trend(spark: SparkSession, root: str, baseline_weeks: int = 4, rat
                    / F.lit(7 * 86400 * 1_000_000)).cast("int")
     weekly = logs.select(title_clean().alias("title"), week.alias("week")).filter(F.col("title").isNotNull()) \
         .groupBy("title", "week").agg(F.count(F.lit(1)).alias("n"))
+    last = F.max("week").alias("last")
+    weekly = weekly.groupBy("title").agg(last).select("title", F.explode(F.sequence(F.lit(0), "last")).alias("week")) \
+        .join(weekly, ["title", "week"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
     w = Window.partitionBy("title").orderBy("week").rowsBetween(-baseline_weeks, -1)
     out = weekly.withColumn("baseline", F.percentile(F.col("n"), 0.5).over(w))
-    return out.withColumn("rising", F.coalesce(F.col("n") >= F.lit(ratio) * F.col("baseline"), F.lit(False)))
+    return out.filter("n > 0").withColumn("rising", F.coalesce(F.col("n") >= F.lit(ratio) * F.col("baseline"), F.lit(False)))
 
 
 LOG_TITLE_TREND_SQL = f"""WITH {DEDUP_SQL},
 s AS (SELECT min(logged_at) AS t0 FROM d),
 t AS (SELECT {TITLE_CLEAN_SQL} AS title,
              CAST(floor((epoch_us(logged_at) - epoch_us(t0)) / (7 * 86400 * 1000000.0)) AS INT) AS week FROM d, s),
-w AS (SELECT title, week, count(*) AS n FROM t WHERE title IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT title, week, count(*) AS n FROM t WHERE title IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT title, CAST(unnest(range(0, max(week) + 1)) AS INT) AS week FROM c GROUP BY title),
+w AS (SELECT title, week, coalesce(n, 0) AS n FROM g LEFT JOIN c USING (title, week)),
 b AS (SELECT *, quantile_cont(n, 0.5) OVER (PARTITION BY title ORDER BY week ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) AS baseline FROM w)
-SELECT title, week, n, baseline, coalesce(n >= 1.5 * baseline, false) AS rising FROM b"""
+SELECT title, week, n, baseline, coalesce(n >= 1.5 * baseline, false) AS rising FROM b WHERE n > 0"""

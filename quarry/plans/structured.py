@@ -42,7 +42,7 @@ def format_char_error_rate(spark: SparkSession, root: str) -> DataFrame:
 def _match(key: str, pred: F.Column, truth: F.Column) -> F.Column:
     num = F.trim(pred).try_cast("double")
     if key == "age":
-        return F.coalesce(num.cast("long") == truth.cast("long"), F.lower(F.trim(pred)) == truth.cast("string"), F.lit(False))
+        return F.coalesce(num.try_cast("long") == truth.cast("long"), F.lower(F.trim(pred)) == truth.cast("string"), F.lit(False))
     if key == "score":
         return F.coalesce(F.abs(num - truth.cast("double")) < 0.01, F.lit(False))
     return F.coalesce(F.lower(F.trim(pred)) == F.lower(F.trim(truth.cast("string"))), F.lit(False))
@@ -129,8 +129,17 @@ def synthesize_records(spark: SparkSession, data: DataFrame, quota: dict[str, in
                                              F.col("field"), F.col("value")))).alias("asked"))
     rec = F.transform("kv", lambda e: F.struct(e["field"].alias("key"), e["value"].alias("value"),
                                                 e["field"].isin(NUMERIC).alias("numeric")))
-    request = F.concat(F.lit("please give me "), F.col("format"), F.lit(" for: "),
-                       F.array_join(F.transform("asked", lambda e: F.concat_ws(" ", e["field"], e["value"])), "; "))
+    # Requests vary like people's do: in their opening, what joins a field and its value, what separates fields, and case.
+    def choice(what: str, options: list[str]) -> F.Column:
+        return F.element_at(F.array(*[F.lit(o) for o in options]),
+                            (F.pmod(F.xxhash64(F.lit(seed), F.col("sample_id"), F.lit(what)), F.lit(len(options))) + 1).cast("int"))
+
+    openings = ["please give me {} for: ", "need {} pls - ", "can you turn this into {}? ", "{} record with ", "make it {}: "]
+    body = F.array_join(F.transform("asked", lambda e: F.concat(e["field"], F.col("joint"), e["value"])), "\x00")
+    grouped = grouped.withColumn("joint", choice("joint", [" ", ": ", " is ", " = "]))
+    request = F.concat(F.replace(choice("opening", openings), F.lit("{}"), F.col("format")),
+                       F.replace(body, F.lit("\x00"), choice("separator", ["; ", ", ", " and ", " / "])))
+    request = F.when(F.pmod(F.xxhash64(F.lit(seed), F.col("sample_id"), F.lit("case")), F.lit(4)) == 0, F.upper(request)).otherwise(request)
     return grouped.select("sample_id", "format", request.alias("input"),
                           F.map_from_entries(F.transform("kv", lambda e: F.struct(e["field"], e["value"]))).alias("fields"),
                           render_record(rec, F.col("format")).alias("output"))

@@ -3,16 +3,13 @@ agent in an unknown Markov decision process. Every row counts, repeats included.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.reporting import report
 from quarry.session import checkpoint_dir
 from quarry.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def transitions(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "state_transitions", ["current_state", "action", "reward", "next_state"])
@@ -42,14 +39,15 @@ FROM state_transitions JOIN p USING (current_state, action) GROUP BY 1, 2, 3"""
 
 
 def value_iteration(model: DataFrame, gamma: float = 0.99, tol: float = 1e-6, max_iter: int = 10000,
-                    tie_tol: float = 1e-9) -> tuple[DataFrame, int, bool]:
+                    tie_tol: float = 1e-9) -> tuple[DataFrame, int]:
     """Optimal state values by synchronous value iteration on an estimated model.
 
     V(s) = max_a R(s,a) + gamma * sum_s' P(s'|s,a) V(s'); states without outgoing pairs keep 0.
     Each sweep is a join of the edges with the current values and two aggregates; the values are
     checkpointed after every sweep (they are one row per state), so the plan stays small and a
-    lost executor costs at most one sweep. Stops when the largest change is below ``tol``.
-    Returns (values(state_id, value, best_action), sweeps, converged).
+    lost executor costs at most one sweep. Stops when the largest change is below ``tol``,
+    which a ``gamma`` below 1 ensures; past ``max_iter`` sweeps it raises an error.
+    Returns (values(state_id, value, best_action), sweeps).
     """
     spark = model.sparkSession
     checkpoint_dir(spark)
@@ -57,10 +55,11 @@ def value_iteration(model: DataFrame, gamma: float = 0.99, tol: float = 1e-6, ma
     rewards = model.select(F.col("current_state").alias("s"), "action", F.col("mean_reward").alias("r")).distinct().checkpoint()
     states = edges.select(F.col("s").alias("state_id")).unionByName(edges.select(F.col("t").alias("state_id"))).distinct()
     values = states.withColumn("value", F.lit(0.0)).checkpoint()
-    sweeps, converged = 0, False
-    q = None
-    while sweeps < max_iter:
+    sweeps = 0
+    while True:
         sweeps += 1
+        if sweeps > max_iter:
+            raise RuntimeError(f"values still change by more than {tol} after {max_iter} sweeps")
         q = (edges.join(values.withColumnRenamed("state_id", "t"), "t")
              .groupBy("s", "action").agg(F.sum(F.col("prob") * F.col("value")).alias("ev"))
              .join(rewards, ["s", "action"])
@@ -72,7 +71,6 @@ def value_iteration(model: DataFrame, gamma: float = 0.99, tol: float = 1e-6, ma
             .agg(F.max(F.abs(F.col("value") - F.col("old")))).first()[0] or 0.0
         values = new
         if delta < tol:
-            converged = True
             break
     q_final = (edges.join(values.withColumnRenamed("state_id", "t"), "t")
                .groupBy("s", "action").agg(F.sum(F.col("prob") * F.col("value")).alias("ev"))
@@ -83,11 +81,11 @@ def value_iteration(model: DataFrame, gamma: float = 0.99, tol: float = 1e-6, ma
         .groupBy("s").agg(F.min("action").cast("int").alias("best_action"))
     out = values.join(best_action, values["state_id"] == best_action["s"], "left") \
         .select(F.col("state_id").cast("int"), "value", "best_action")
-    log.info("value iteration: %d sweeps, converged=%s", sweeps, converged)
-    return out, sweeps, converged
+    return out, sweeps
 
 
 def mdp_value_iteration(spark: SparkSession, root: str, gamma: float = 0.99) -> DataFrame:
     """Optimal state values and best actions of the logged MDP (gamma 0.99, tolerance 1e-6)."""
-    values, _sweeps, _converged = value_iteration(estimate_model(transitions(spark, root)), gamma)
+    values, sweeps = value_iteration(estimate_model(transitions(spark, root)), gamma)
+    report("mdp_value_iteration", iterations=sweeps, converged=True)
     return values

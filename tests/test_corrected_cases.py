@@ -8,7 +8,7 @@ from quarry.functions import scalars, text
 from quarry.functions.records import record_from_struct, render_record
 from quarry.operators.models import TabularFeatures
 from quarry.operators.sampling import negative_pairs
-from quarry.plans import exams, phrases, reading, server_logs, structured
+from quarry.plans import exams, phrases, reading, sensors, server_logs, structured
 from quarry.reporting import LATEST
 
 
@@ -77,3 +77,10 @@ def test_trend_counts_quiet_weeks(spark, sf001):
 def test_kmeans_reports_its_centres(spark, sf001):
     assert phrases.topic_kmeans(spark, sf001).filter("distance is null").count() == 0
     assert len(LATEST["topic_kmeans"]["centres"]) == 12 and LATEST["topic_kmeans"]["iterations"] > 0
+
+
+def test_boosted_classes(spark, sf001):
+    rows = sensors.sensor_boosted_classification(spark, sf001).collect()
+    test = spark.read.parquet(os.path.join(sf001, "sensor_readings.parquet")).filter("split = 'test'").count()
+    assert len(rows) == test and all(0.25 <= r.probability <= 1 for r in rows)
+    assert LATEST["sensor_boosted_classification"]["holdout_macro_f1"] >= 0.9

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 BOUNDARY = "\u0002"
 
 
-def _chars_with_context(df: DataFrame, id_col: str, text: str) -> DataFrame:
-    """(id, pos, prev, cur, next) for every character (code point) of ``text``.
+def _chars_with_context(df: DataFrame, id_col: str, text: str, fixed: str | None = None) -> DataFrame:
+    """(id, pos, prev, cur, next, and the character of ``fixed`` at that place, if given) for every character (code point) of ``text``.
 
     The (prev, cur, next) triples are zipped inside each row and only they are exploded, so an
     output row never carries the whole text (which would make long texts quadratic).
@@ -19,9 +19,10 @@ def _chars_with_context(df: DataFrame, id_col: str, text: str) -> DataFrame:
     edge = F.array(F.lit(BOUNDARY))
     prevs = F.concat(edge, F.slice(chars, 1, F.greatest(n - 1, F.lit(1))))
     nexts = F.concat(F.slice(chars, 2, F.greatest(n - 1, F.lit(1))), edge)
-    triples = F.arrays_zip(prevs.alias("prev"), chars.alias("cur"), nexts.alias("next"))
+    fixes = F.split(F.col(fixed or text), "")
+    triples = F.arrays_zip(prevs.alias("prev"), chars.alias("cur"), nexts.alias("next"), fixes.alias("fix"))
     ex = df.filter(F.length(text) > 0).select(id_col, F.posexplode(triples).alias("pos", "t"))
-    return ex.select(id_col, "pos", "t.prev", "t.cur", "t.next").filter(F.col("cur").isNotNull())
+    return ex.select(id_col, "pos", "t.prev", "t.cur", "t.next", *(["t.fix"] if fixed else [])).filter(F.col("cur").isNotNull())
 
 
 def fit_char_corrector(pairs: DataFrame, id_col: str, noisy: str, clean: str) -> tuple[DataFrame, DataFrame]:
@@ -29,8 +30,7 @@ def fit_char_corrector(pairs: DataFrame, id_col: str, noisy: str, clean: str) ->
     noisy (previous, current, next) context and, as a back-off, for each noisy character alone
     (ties to the smallest character). Returns (context table, back-off table)."""
     same = pairs.filter(F.length(noisy) == F.length(clean))
-    ctx = _chars_with_context(same, id_col, noisy).join(
-        same.select(id_col, F.posexplode(F.split(F.col(clean), "")).alias("pos", "fix")), [id_col, "pos"])
+    ctx = _chars_with_context(same, id_col, noisy, clean)
     full = ctx.groupBy("prev", "cur", "next", "fix").agg(F.count(F.lit(1)).alias("n")) \
         .groupBy("prev", "cur", "next").agg(F.min_by("fix", F.struct(-F.col("n"), F.col("fix"))).alias("fix"))
     single = ctx.groupBy("cur", "fix").agg(F.count(F.lit(1)).alias("n")) \

@@ -38,49 +38,50 @@ SELECT current_state, action, next_state, count(*) AS n, count(*) / any_value(n_
 FROM state_transitions JOIN p USING (current_state, action) GROUP BY 1, 2, 3"""
 
 
+#: Up to so many states their values are broadcast to the edges in each sweep; beyond, both are shuffled.
+BROADCAST_STATES = 500_000
+#: Sweeps that run as one Spark job, between two checkpoints.
+SWEEPS_AT_ONCE = 10
+
+
 def value_iteration(model: DataFrame, gamma: float = 0.99, tol: float = 1e-6, max_iter: int = 10000,
                     tie_tol: float = 1e-9) -> tuple[DataFrame, int]:
     """Optimal state values by synchronous value iteration on an estimated model.
 
     V(s) = max_a R(s,a) + gamma * sum_s' P(s'|s,a) V(s'); states without outgoing pairs keep 0.
-    Each sweep is a join of the edges with the current values and two aggregates; the values are
-    checkpointed after every sweep (they are one row per state), so the plan stays small and a
-    lost executor costs at most one sweep. Stops when the largest change is below ``tol``,
-    which a ``gamma`` below 1 ensures; past ``max_iter`` sweeps it raises an error.
-    Returns (values(state_id, value, best_action), sweeps).
+    The edges are partitioned by state once, so a sweep only sends out the current values and aggregates
+    in place. Values are checkpointed every ``SWEEPS_AT_ONCE`` sweeps, which keeps plans small. Stops when
+    these change no value by ``tol`` or more, which a ``gamma`` below 1 ensures; past ``max_iter`` sweeps it
+    raises an error. Returns (values(state_id, value, best_action), sweeps).
     """
-    spark = model.sparkSession
-    checkpoint_dir(spark)
-    edges = model.select(F.col("current_state").alias("s"), "action", F.col("next_state").alias("t"), "prob").checkpoint()
-    rewards = model.select(F.col("current_state").alias("s"), "action", F.col("mean_reward").alias("r")).distinct().checkpoint()
-    states = edges.select(F.col("s").alias("state_id")).unionByName(edges.select(F.col("t").alias("state_id"))).distinct()
-    values = states.withColumn("value", F.lit(0.0)).checkpoint()
-    sweeps = 0
-    while True:
-        sweeps += 1
-        if sweeps > max_iter:
-            raise RuntimeError(f"values still change by more than {tol} after {max_iter} sweeps")
-        q = (edges.join(values.withColumnRenamed("state_id", "t"), "t")
-             .groupBy("s", "action").agg(F.sum(F.col("prob") * F.col("value")).alias("ev"))
-             .join(rewards, ["s", "action"])
-             .select("s", "action", (F.col("r") + F.lit(gamma) * F.col("ev")).alias("q")))
-        best = q.groupBy("s").agg(F.max("q").alias("v"))
-        new = states.join(best, states["state_id"] == best["s"], "left") \
-            .select("state_id", F.coalesce("v", F.lit(0.0)).alias("value")).checkpoint()
-        delta = new.join(values.withColumnRenamed("value", "old"), "state_id") \
-            .agg(F.max(F.abs(F.col("value") - F.col("old")))).first()[0] or 0.0
+    checkpoint_dir(model.sparkSession)
+    edges = model.select(F.col("current_state").alias("s"), "action", F.col("next_state").alias("t"), "prob",
+                         F.col("mean_reward").alias("r")).repartition("s").checkpoint()
+    values = edges.select("s").distinct().withColumn("value", F.lit(0.0)).checkpoint()
+    few = values.count() <= BROADCAST_STATES
+
+    def action_values(values: DataFrame) -> DataFrame:
+        ahead = values.select(F.col("s").alias("t"), "value")
+        return edges.join(F.broadcast(ahead) if few else ahead, "t", "left").groupBy("s", "action").agg(
+            (F.max("r") + F.lit(gamma) * F.sum(F.col("prob") * F.coalesce("value", F.lit(0.0)))).alias("q"))
+
+    sweeps, change = 0, tol
+    while change >= tol:
+        if sweeps >= max_iter:
+            raise RuntimeError(f"values still change by {change} after {sweeps} sweeps")
+        new = values
+        for _ in range(SWEEPS_AT_ONCE):
+            new = action_values(new).groupBy("s").agg(F.max("q").alias("value"))
+        new = new.checkpoint()
+        sweeps += SWEEPS_AT_ONCE
+        change = new.join(values.withColumnRenamed("value", "old"), "s").agg(F.max(F.abs(F.col("value") - F.col("old")))).first()[0] or 0.0
         values = new
-        if delta < tol:
-            break
-    q_final = (edges.join(values.withColumnRenamed("state_id", "t"), "t")
-               .groupBy("s", "action").agg(F.sum(F.col("prob") * F.col("value")).alias("ev"))
-               .join(rewards, ["s", "action"])
-               .select("s", "action", (F.col("r") + F.lit(gamma) * F.col("ev")).alias("q")))
-    top = q_final.groupBy("s").agg(F.max("q").alias("qmax"))
-    best_action = q_final.join(top, "s").filter(F.col("q") >= F.col("qmax") - F.lit(tie_tol)) \
+    q = action_values(values)
+    best = q.join(q.groupBy("s").agg(F.max("q").alias("most")), "s").filter(F.col("q") >= F.col("most") - F.lit(tie_tol)) \
         .groupBy("s").agg(F.min("action").cast("int").alias("best_action"))
-    out = values.join(best_action, values["state_id"] == best_action["s"], "left") \
-        .select(F.col("state_id").cast("int"), "value", "best_action")
+    states = edges.select(F.col("s").alias("state_id")).union(edges.select("t")).distinct()
+    out = states.join(values.join(best, "s").withColumnRenamed("s", "state_id"), "state_id", "left") \
+        .select(F.col("state_id").cast("int"), F.coalesce("value", F.lit(0.0)).alias("value"), "best_action")
     return out, sweeps
 
 

@@ -150,7 +150,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", leas
         .select("node", "to.lead", "to.weight").filter("node <> lead")
         .groupBy(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b"))
         .agg(F.max("weight").alias("weight"), F.max("node").alias("node")), "pairs")
-    sets = docs.select("id", "shingles")
+    compared = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    sets = written(docs.select("id", "shingles").join(compared, "id", "left_semi"), "shingles")
     # Most texts of a class are linked by one comparison each; other pairs matter only between classes.
     best = pairs.groupBy("node").agg(F.max(F.struct("weight", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
     links = written(similar(best, sets, least), "links")

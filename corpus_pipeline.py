@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.langid import UNKNOWN, identify, learn
-from quarry.llm.mixing import mix_sources
+from quarry.llm.mixing import repeat_rows
 from quarry.llm.neardups import near_duplicates
 from quarry.llm.packing import pack, tokenize, tokenizer_path
 from quarry.llm.scans import written
@@ -56,7 +56,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeats documents of small sources, at most twice, towards equal weights; every document stays."""
     words = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0))
-    return mix_sources(docs.select(*COLUMNS, (words + 1).cast("long").alias("tokens"))).select(*COLUMNS)
+    return repeat_rows(docs.select(*COLUMNS, (words + 1).cast("long").alias("tokens"))).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -126,6 +126,6 @@ def quality(df: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str =
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Quality counts and verdict of every document, with those labelled as good for the trusted ones."""
+    """Quality counts of every document and whether it is kept, with those labelled as good for the trusted ones."""
     trusted = read_table(spark, root, "labels").filter(F.col("quality") == 1)
     return quality(read_table(spark, root, "documents"), trusted)

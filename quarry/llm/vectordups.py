@@ -162,5 +162,5 @@ def near_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
 
 
 def duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
-    """Near-duplicate links, component and verdict of every embedding, whatever its label."""
+    """Near-duplicate links and component of every embedding, and whether it is kept, whatever its label."""
     return near_vectors(read_table(spark, root, "embeddings").select("vec_id", "embedding"))

@@ -75,6 +75,16 @@ def test_mix_loses_nothing_and_follows_weights(spark, monkeypatch):
         assert all(0 <= r.position < 1 for r in own)
 
 
+def test_rows_repeat_as_in_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(scans, "ROWS_PER_BLOCK", 16)
+    df = spark.range(1000).select("id", F.when(F.col("id") < 700, "big").when(F.col("id") < 900, "mid").alias("source"), F.lit(3).alias("tokens"))
+    for most in (1, 1.5, 3):
+        rows = mixing.repeat_rows(df, max_repeats=most).collect()
+        want = Counter(r.source for r in mixing.mix_sources(df, max_repeats=most).collect())
+        assert Counter(r.source for r in rows) == want and len({r.id for r in rows}) == 1000
+    assert mixing.repeat_rows(df.limit(0)).count() == 0
+
+
 def test_mix_within_a_budget(spark):
     df = spark.range(1000).select("id", F.lit("a").alias("source"), F.lit(10).alias("tokens"))
     rows = mixing.mix_sources(df, budget=2500).collect()

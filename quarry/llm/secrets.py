@@ -27,12 +27,21 @@ class Rule:
     least: int = 1
 
 
+#: What stands between the lines of a key: white space, or the escapes, quotes and marks of the code or mail that holds it.
+BETWEEN = r"""(?:\\++[rn]?|[\s"'+,;>*#])++"""
+#: A private key: to its END line, or if that is missing, over headers and long base64 lines and a shorter last one.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:{BETWEEN}[A-Za-z-]++:\x20[\s\S]{{0,400}}?)?(?:{BETWEEN}[A-Za-z0-9+/=]{{20,}}+)++"
+    rf"(?:{BETWEEN}(?:[A-Za-z]*+[0-9+/=][A-Za-z0-9+/=]*+|[A-Za-z]++(?![^\r\n])))?)?")
+
 #: In the order in which findings that start together are listed.
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
 )
 
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"

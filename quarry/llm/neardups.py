@@ -8,8 +8,9 @@ thrown at a long text's elements and many at a short one's, so a signature takes
 for any text, besides one look at each element.
 
 Equal texts are merged first. Signatures are cut into bands, and texts that share a band are compared with
-two of them by their exact shingle sets: the most central one, and one drawn anew for each band. So the
-work grows with the rows in a bucket, not with their pairs.
+two of them by their exact shingle sets: the most central one, and one drawn anew for each band. That links
+most classes. Where a band still holds texts of different classes, all its texts are compared with each
+other, in blocks of bounded size; only links leave a task, not pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ from quarry.operators.graph import connected_components
 from quarry.sources.tables import read_table
 
 EMPTY = np.iinfo(np.uint64).max
+#: Texts, and shingles in them, that are compared with each other, or with as many others, at a time.
+BLOCK = 1024
+BLOCK_SHINGLES = 1 << 20
 
 
 def dart_minhash(elements: np.ndarray, rows: np.ndarray, n_rows: int, k: int,
@@ -121,6 +125,94 @@ def similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
         .filter(shared >= least * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def shared_shingles(one: pa.ListArray, other: pa.ListArray) -> np.ndarray:
+    """How many elements each set in ``one`` shares with each in ``other``."""
+    n, m = len(one), len(other)
+    row, col = (np.repeat(np.arange(len(x)), pa.compute.list_value_length(x).to_numpy()) for x in (one, other))
+    flat = [x.flatten().to_numpy() for x in (one, other)]
+    kinds, of = np.unique(np.concatenate(flat), return_inverse=True)
+    x, y = of[:len(row)], of[len(row):]
+    order = np.argsort(y, kind="stable")
+    y, col = y[order], col[order]
+    in_x, in_y = np.bincount(x, minlength=len(kinds)), np.bincount(y, minlength=len(kinds))
+    # Rare elements are counted pair by pair, frequent ones by products of matrices.
+    often = in_x * in_y > 64
+    few = ~often[x]
+    each = in_y[x[few]]
+    nth = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+    partner = col[np.repeat((np.cumsum(in_y) - in_y)[x[few]], each) + nth]
+    shared = np.bincount(np.repeat(row[few], each) * m + partner, minlength=n * m).reshape(n, m).astype(np.float32)
+    place = np.where(often, np.cumsum(often) - 1, -1)
+    for at in range(0, int(often.sum()), 4096):
+        parts = []
+        for size, rows, elements in ((n, row, x), (m, col, y)):
+            some = (place[elements] >= at) & (place[elements] < at + 4096)
+            parts.append(np.zeros((size, 4096), np.float32))
+            parts[-1][rows[some], place[elements[some]] - at] = 1
+        shared += parts[0] @ parts[1].T
+    return shared
+
+
+def links_in_block(group: pa.Table, least: float) -> pa.RecordBatch:
+    """Links ``a``, ``b`` from each text to the smallest id that it reaches inside a block, or between two."""
+    sides = [group.filter(pa.compute.equal(group["side"], side)).combine_chunks() for side in (0, 1, 2)]
+    one, other = (sides[0], sides[0]) if len(sides[0]) else sides[1:]
+    a = b = lowest = ids = np.zeros(0, np.int64)
+    if len(one) and len(other):
+        x, y = (t["shingles"].combine_chunks() for t in (one, other))
+        shared = shared_shingles(x, y)
+        size, sizes = (pa.compute.list_value_length(t).to_numpy() for t in (x, y))
+        a, b = np.nonzero(shared >= least * (size[:, None] + sizes[None, :] - shared.astype(float)))
+        a, b = one["id"].to_numpy()[a], other["id"].to_numpy()[b]
+        ids, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+        a, b = at[:len(a)], at[len(a):]
+        lowest, before = ids.copy(), None
+        while before is None or (lowest != before).any():
+            before = lowest.copy()
+            np.minimum.at(lowest, a, before[b])
+            np.minimum.at(lowest, b, before[a])
+    some = lowest != ids
+    return pa.RecordBatch.from_pydict({"a": ids[some], "b": lowest[some]})
+
+
+def links_between_classes(shared: DataFrame, texts: DataFrame, labels: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links ``a``, ``b`` among all texts of each band that holds more than one class.
+
+    ``shared`` has ``band``, ``node`` and ``n``, the texts in the band; ``texts`` the ``size`` of each ``node``.
+    """
+    # With two texts in a band, their pair has been compared. Of bands that hold the same texts, one is enough.
+    members = shared.filter("n > 2").select("band", "node").join(texts.select("node", "size"), "node") \
+        .join(labels.select(F.col("id").alias("node"), "component"), "node", "left") \
+        .withColumn("of", F.coalesce("component", "node"))
+    mixed_bands = members.groupBy("band").agg(
+        F.min("of").alias("low"), F.max("of").alias("high"), F.count(F.lit(1)).alias("rows"), F.sum("size").alias("total"),
+        F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")) \
+        .filter("low <> high").groupBy("x", "y", "rows", "total").agg(F.min("band").alias("band"))
+    blocks = F.greatest(F.ceil(F.col("rows") / BLOCK), F.ceil(F.col("total") / BLOCK_SHINGLES)).cast("int")
+    # Each block meets itself and every other block of its band once.
+    dealt = written(members.select("band", "node").join(mixed_bands.select("band", blocks.alias("blocks")), "band")
+                    .withColumn("own", F.pmod(F.xxhash64("node", "band"), "blocks").cast("int"))
+                    .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                    .select("node", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
+                            F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side")), "blocks")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            keys = batch.column(0).to_numpy()
+            cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)] if len(keys) else []
+            for start, end in zip(cuts[:-1], cuts[1:]):
+                if held and held[0].column(0)[0].as_py() != keys[start]:
+                    yield links_in_block(pa.Table.from_batches(held), least)
+                    held = []
+                held.append(batch.slice(start, end - start))
+        if held:
+            yield links_in_block(pa.Table.from_batches(held), least)
+
+    rows = dealt.join(sets, F.col("node") == F.col("id")).select("block", "side", "id", "shingles")
+    return written(rows.repartition("block").sortWithinPartitions("block").mapInArrow(run, "a long, b long"), "links")
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8,
                     words: int = 5, bands: int = 30, per_band: int = 6) -> DataFrame:
     """For each row ``key``, ``class_id``, ``kept`` and ``digest``, the MD5 of its text.
@@ -128,14 +220,15 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", leas
     Texts are linked if their sets of ``words``-word shingles have a Jaccard similarity of ``least`` or
     more; linked texts, directly or through others, are a class. ``class_id`` is its smallest key, and ``kept``
     is true for one row of each class. A text of fewer words is one shingle. Texts without words, or null, are
-    classes of their own. With the default bands a pair of similarity 0.8 shares one in 9,998 of 10,000 cases.
+    classes of their own. With the default bands a pair of similarity 0.8 shares one, and so is compared, in 9,998 of
+    10,000 cases.
     """
     blank = F.coalesce(F.col(text), F.lit(""))
     docs = df.select(F.col(key).alias("key"), F.unhex(F.md5(F.encode(blank, "UTF-8"))).alias("digest"),
                      F.monotonically_increasing_id().alias("id"), blank.alias("text"))
-    docs = written(sketches(docs, "text", words, bands, per_band), "sketches")
+    docs = written(sketches(docs, "text", words, bands, per_band).withColumn("size", F.size("shingles")), "sketches")
     texts = written(docs.filter(F.size("bands") > 0).groupBy("digest")
-                    .agg(F.min("id").alias("node"), F.first("bands").alias("bands")), "texts")
+                    .agg(F.min("id").alias("node"), F.first("bands").alias("bands"), F.first("size").alias("size")), "texts")
     members = texts.select("node", F.explode("bands").alias("band"))
     # A random member of each band: the one whose id is closest to the band's hash.
     full = members.groupBy("band").agg(F.min(F.col("node").bitwiseXOR(F.col("band"))).alias("any"), F.count(F.lit(1)).alias("n")) \
@@ -164,6 +257,11 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", leas
     links = links.union(more.select("a", "b"))
     ends = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
     labels, _ = connected_components(ends, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    rest = links_between_classes(shared, texts, labels, sets, least)
+    if not rest.isEmpty():
+        links = links.union(rest)
+        ends = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
+        labels, _ = connected_components(ends, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     nodes = texts.select("digest", "node").join(labels.withColumnRenamed("id", "node"), "node", "left") \
         .select("digest", F.coalesce("component", "node").alias("of"))
     rows = docs.select("key", "digest", "id").join(nodes, "digest", "left").withColumn("of", F.coalesce("of", "id"))

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import neardups, shingles, vectordups
@@ -60,6 +61,21 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert sum(r.kept for r in out) == len(set(want.values()))
 
 
+@pytest.mark.parametrize("block", [1024, 16])
+def test_pairs_among_texts_of_one_form_are_found(spark, monkeypatch, block):
+    monkeypatch.setattr(neardups, "BLOCK", block)
+    form = [f"form{i}" for i in range(400)]
+    rows = []
+    for i in range(60):  # letters i and i + 100 share half of what they add to the form
+        own = [f"own{i}x{j}" for j in range(52)]
+        rows += [(i, " ".join(form + own)), (i + 100, " ".join(form + own[:26] + [f"other{i}x{j}" for j in range(26)]))]
+    sets = {i: shingle_set(t) for i, t in rows}
+    close = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert close == {(i, i + 100) for i in range(60)}
+    out = neardups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in out} == {i: i % 100 for i in sets}
+
+
 def test_no_texts_no_classes(spark):
     df = spark.createDataFrame([(None, None)], "doc_id long, text string")
     assert [(r.doc_id, r.kept) for r in neardups.near_duplicates(df).collect()] == [(None, True)]

@@ -3,7 +3,7 @@
 What surrounds an article recurs on other pages of the same host. Every container element of a page is
 hashed with all that is in it, the hashes are counted over the host's pages, and elements that recur on many
 different pages are deleted. Elements whose tag, role or class says that they aren't part of an article go as
-well, so menus, adverts and forms that differ from page to page are left out too.
+well, so menus, adverts and forms that differ from page to page are left out too, unless the article is in them.
 """
 
 from __future__ import annotations
@@ -35,11 +35,16 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 ARTICLE = {"article", "main"}
 #: Elements that are never part of an article; a header is, inside one.
 ASIDE = {"aside", "button", "canvas", "dialog", "footer", "form", "head", "header", "menu", "nav", "object", "select", "svg"}
-#: Words in an element's class, id or role that say the same.
-ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
+#: Elements that a form holds only if it spans the page.
+PAGE_PARTS = ARTICLE | {"footer", "h1", "header", "nav"}
+#: Text and articles, whatever their class.
+TEXT = ARTICLE | {"blockquote", "h1", "h2", "h3", "h4", "h5", "h6", "p", "pre"}
+#: Names in an element's class, id or role that say the same as ASIDE, alone or with one of PARTS after them.
+ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "login", "menu", "modal", "nav", "navbar",
                "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "search", "share", "sidebar", "signup",
                "social", "sponsor", "sponsored", "subscribe", "toolbar"}
+PARTS = {"bar", "block", "box", "button", "buttons", "form", "icons", "links", "list", "slot", "widget"}
 #: Elements that can be part of a site's template. Paragraphs and headings are text, which pages may well share.
 CONTAINERS = {"aside", "center", "details", "div", "dl", "figure", "footer", "form", "header", "nav", "ol", "section", "table", "ul"}
 
@@ -49,31 +54,61 @@ def is_aside(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes:
         return False
-    words = {w for m in ATTRIBUTE.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[2] or m[3] or m[4] or "").lower())}
-    return tag not in ("html", "body") and (not ASIDE_WORDS.isdisjoint(words) or HIDDEN.search(attributes) is not None)
+    if tag in ("html", "body"):
+        return False
+    return HIDDEN.search(attributes) is not None or tag not in TEXT and any(
+        is_aside_name(n) for m in ATTRIBUTE.finditer(attributes) for n in (m[2] or m[3] or m[4] or "").lower().split())
+
+
+def is_aside_name(name: str) -> bool:
+    first, *others = re.split("[-_]+", name)
+    return first in ASIDE_NAMES and all(w in PARTS or w in ASIDE_NAMES for w in others)
 
 
 def main_text(page: str, templates: frozenset[int] = frozenset()) -> tuple[str, list[int]]:
     """A page's text without the elements in ``templates``, and the hashes of the containers that are left.
 
-    The text is that of the ``article`` or ``main`` elements, if any holds text, else of the whole page.
+    The text is that of the ``article`` or ``main`` elements, if any holds text, else of the whole page. A hash is
+    odd if its element may hold article text: inside such an element, or anywhere on a page that has none.
     """
-    every, article = [], []
-    # Open elements: tag, whether it is left out, is or lies in an article, where it starts in page, every, article.
-    stack: list[tuple[str, bool, bool, int, int, int]] = []
+    # Text of the page and of its articles, hashes, text of templates inside articles, and tags of PAGE_PARTS so far.
+    every, article, containers, cut, parts = seen = [], [], [], [], []
+    # Open elements: tag, whether it is left out, is or lies in an article, where it starts in page and in each list.
+    stack: list[tuple[str, bool, bool, int, list[int]]] = []
     is_open: Counter[str] = Counter()
-    containers, left_out, at = [], 0, 0
+    has_article, at = re.search(r"<(?:article|main)[\s>]", page, re.I) is not None, 0
 
     def add(text: str) -> None:
-        if not left_out:
-            every.append(text)
-            if stack and stack[-1][2]:
-                article.append(text)
+        every.append(text)
+        if stack and stack[-1][2]:
+            article.append(text)
+
+    def close() -> str:
+        name, aside, inside, start, (n_every, n_article, n_containers, n_cut, n_parts) = stack.pop()
+        is_open[name] -= 1
+        if aside and (name == "form" or name not in ASIDE) and not (stack and stack[-1][2]) and not "".join(article[:n_article]).strip():
+            # What holds the page's first article, or is a form around the page, is no aside.
+            held = parts[n_parts:]
+            aside = not (held if name == "form" else ARTICLE.intersection(held))
+        if aside:
+            del every[n_every:], article[n_article:], containers[n_containers:], cut[n_cut:]
+        elif name in CONTAINERS and n_every < len(every):
+            key = int.from_bytes(blake2b(page[start:at].encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+            key = key | 1 if inside or not has_article else key & ~1
+            if key in templates:
+                cut[n_cut:] = article[n_article:]
+                del every[n_every:], article[n_article:]
+            else:
+                containers.append(key)
+        elif name in ARTICLE and len(cut) > n_cut and not "".join(article[n_article:]).strip():
+            every[n_every:] = article[n_article:] = cut[n_cut:]  # an article that recurs whole is no template
+        return name
 
     while True:
         found = MARKUP.search(page, at)
         if found is None:
             add(unescape(re.sub(r"</?[a-zA-Z][^<>]*+\Z", "", page[at:])))  # without a tag that the page breaks off in
+            at = len(page)
             break
         if found.start() > at:
             add(unescape(page[at:found.start()]))
@@ -81,16 +116,7 @@ def main_text(page: str, templates: frozenset[int] = frozenset()) -> tuple[str,
         if found[1]:
             tag = found[1].lower()
             while is_open[tag]:
-                name, aside, _, start, n_every, n_article = stack.pop()
-                is_open[name] -= 1
-                left_out -= aside
-                if name in CONTAINERS and not left_out and not aside and n_every < len(every):
-                    key = int.from_bytes(blake2b(page[start:at].encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
-                    if key in templates:
-                        del every[n_every:], article[n_article:]
-                    else:
-                        containers.append(key)
-                if name == tag:
+                if close() == tag:
                     break
             if tag not in INLINE:
                 add(" ")
@@ -103,10 +129,12 @@ def main_text(page: str, templates: frozenset[int] = frozenset()) -> tuple[str,
                 at = end.end() if end else len(page)
             elif tag not in VOID and not found[3].endswith("/"):
                 inside = bool(stack) and stack[-1][2]
-                aside = is_aside(tag, found[3], inside)
-                stack.append((tag, aside, inside or tag in ARTICLE, found.start(), len(every), len(article)))
+                stack.append((tag, is_aside(tag, found[3], inside), inside or tag in ARTICLE, found.start(), [len(x) for x in seen]))
                 is_open[tag] += 1
-                left_out += aside
+                if tag in PAGE_PARTS:
+                    parts.append(tag)
+    while stack:
+        close()
     text = " ".join("".join(article).split())
     return text or " ".join("".join(every).split()), containers
 

@@ -143,7 +143,7 @@ def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
 
 
-def site_templates(pages: DataFrame, least_pages: int, least_share: float) -> DataFrame:
+def site_templates(pages: DataFrame, least_pages: int, least_share: float, enough_pages: int) -> DataFrame:
     """By ``host`` and ``digest`` of a page, ``templates``: the hashes of its elements that recur on the host.
 
     ``pages`` has ``host``, ``digest`` and ``html``. Copies of a page count as one page.
@@ -157,22 +157,26 @@ def site_templates(pages: DataFrame, least_pages: int, least_share: float) -> Da
     single = found.select("host", "digest", F.explode("hashes").alias("element")).distinct()
     sizes = found.groupBy("host").agg(F.countDistinct("digest").alias("of"))
     often = single.groupBy("host", "element").count().filter(F.col("count") >= least_pages).join(sizes, "host") \
-        .filter(F.col("count") >= least_share * F.col("of")).select("host", "element")
+        .filter((F.col("element").bitwiseAND(1) == 0) | (F.col("count") >= F.least(least_share * F.col("of"), F.lit(enough_pages)))) \
+        .select("host", "element")
     return written(single.join(often, ["host", "element"]).groupBy("host", "digest")
                    .agg(F.collect_list("element").alias("templates")), "templates")
 
 
-def extract_main_text(df: DataFrame, html: str = "html", url: str = "url", least_pages: int = 5, least_share: float = 0.2) -> DataFrame:
+def extract_main_text(df: DataFrame, html: str = "html", url: str = "url", least_pages: int = 5, least_share: float = 0.2,
+                      enough_pages: int = 20) -> DataFrame:
     """The other columns of ``df`` with ``text``, each page's main text, and ``n_chars``, its code points.
 
-    A container element goes if it recurs on ``least_pages`` different pages of its host and on ``least_share`` of them.
+    A container element goes if it recurs on ``least_pages`` different pages of its host. Where it may be article text,
+    inside an ``article`` or ``main`` or on a page without one, it must also recur on ``least_share`` of the host's pages
+    or on ``enough_pages``, whichever is less. An article that recurs whole stays.
     Character references are decoded, each stretch of white space is one space, and blocks are joined by one. A null
     or empty page has an empty text. Pages without a host in their ``url`` count as one site.
     """
     kept = [c for c in df.columns if c not in (html, "text", "n_chars")]
     pages = df.select(F.struct(*kept).alias("row"), host(F.col(url)).alias("host"), F.md5(F.coalesce(html, F.lit(""))).alias("digest"),
                       F.col(html).alias("html"))
-    templates = site_templates(pages, least_pages, least_share)
+    templates = site_templates(pages, least_pages, least_share, enough_pages)
     joined = pages.join(templates, ["host", "digest"], "left").select("row", "html", "templates")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -60,8 +60,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Where each piece of each tokenised document lies in sequences of 4096 tokens."""
-    return pack(tokenize(docs.select("doc_id", "text"), tokenizer_path("word_bpe_49k.json"), with_ids=False))
+    """The token ids of each piece of each document, and where it lies in sequences of 4096 tokens."""
+    return pack(tokenize(docs.select("doc_id", "text"), tokenizer_path("word_bpe_49k.json")))
 
 
 STAGES = [

@@ -2,7 +2,10 @@
 
 import os
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from quarry.llm.packing import tokenizer_path
 from quarry.llm.scans import written
 
 
@@ -23,3 +26,18 @@ def test_stages_take_empty_tables_and_more_columns(spark):
         for _, stage in corpus_pipeline.STAGES:
             docs = written(stage(spark, docs, ""), "stage")
         assert docs.count() == n
+
+
+def test_sequences_can_be_read_from_the_result(spark):
+    tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    texts = {i: f"text number {i} " * (i * 40 + 1) for i in range(40)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    sequences, found = {}, {}
+    for r in sorted(corpus_pipeline.pack_sequences(spark, docs, "").collect(), key=lambda r: (r.sequence_id, r.offset)):
+        sequence = sequences.setdefault(r.sequence_id, [])
+        assert r.offset == len(sequence)
+        sequence += r.ids
+        found.setdefault(r.doc_id, {})[r.piece] = r.ids
+    assert max(map(len, sequences.values())) <= 4096
+    for i, text in texts.items():
+        assert sum((found[i][k] for k in sorted(found[i])), []) == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]

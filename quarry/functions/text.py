@@ -134,3 +134,21 @@ def extract_choice(col: Column | str) -> Column:
     """'Answer: X' (X in A-D) -> 0-3; anything else -> null."""
     letter = F.regexp_extract(_c(col), r"Answer:\s*([A-D])", 1)
     return F.when(letter != "", F.ascii(letter) - F.lit(65))
+
+
+def text_pair_stats(a: Column | str, b: Column | str) -> dict[str, Column]:
+    """Statistics of two texts: ``length_band`` by their mean length (Short below 50 characters, Medium below 100, else Long),
+    ``total_words``, ``length_diff``, and ``shared_words``, the share of their different words that both have."""
+    a, b = _c(a), _c(b)
+    mean = (F.char_length(a) + F.char_length(b)) / 2
+    either = F.size(F.array_union(split_words(a), split_words(b)))
+    return {"length_band": F.when(mean < 50, "Short").when(mean < 100, "Medium").otherwise("Long"),
+            "total_words": F.size(split_words(a)) + F.size(split_words(b)),
+            "length_diff": F.abs(F.char_length(a) - F.char_length(b)),
+            "shared_words": F.size(F.array_intersect(split_words(a), split_words(b))) / F.greatest(either, F.lit(1))}
+
+
+def letters(col: Column | str) -> Column:
+    """The characters of a text in lower case behind a ``^``, without outer white space; just that mark for null."""
+    folded = F.lower(F.upper(collapse_whitespace(F.coalesce(_c(col), F.lit("")))))
+    return F.split(F.concat(F.lit("^"), folded), "")

@@ -107,3 +107,19 @@ def tune_threshold(df: DataFrame, score: str, target_rate: float, steps: int = 1
     row = df.agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(score) >= c).alias(f"c{i}") for i, c in enumerate(cuts)]).first()
     n = row["n"] or 1
     return min(cuts, key=lambda c: (abs(row[f"c{cuts.index(c)}"] / n - target_rate), c))
+
+
+def log_loss(df: DataFrame, likelihood: Column) -> float | None:
+    """Mean negative logarithm of ``likelihood``, the probability that a model gave to what was true; at least 1e-15."""
+    return df.agg(F.avg(-F.log(F.greatest(likelihood, F.lit(1e-15))))).first()[0]
+
+
+def matthews_correlation(df: DataFrame, label: str, pred: str) -> float:
+    """Correlation of true and predicted classes, from -1 to 1, for any number of classes; 0 if either is constant."""
+    cells = {(r["label"], r["pred"]): r["n"] for r in confusion_counts(df, label, pred).collect()}
+    total, truth, said = sum(cells.values()), {}, {}
+    for (a, b), n in cells.items():
+        truth[a], said[b] = truth.get(a, 0) + n, said.get(b, 0) + n
+    agreed = total * sum(n for (a, b), n in cells.items() if a == b) - sum(n * said.get(k, 0) for k, n in truth.items())
+    spread = (total ** 2 - sum(n * n for n in truth.values())) * (total ** 2 - sum(n * n for n in said.values()))
+    return agreed / spread ** 0.5 if spread else 0.0

@@ -51,6 +51,8 @@ SQL_CHECKS = {
     "knn_anomaly": (phrases.knn_anomaly, phrases.KNN_ANOMALY_SQL, ["vec_id"], 1e-7),
     "server_hourly_failure_profile": (logs.server_hourly_failure_profile, logs.SERVER_HOURLY_FAILURE_PROFILE_SQL,
                                       ["server_id", "hour"], 1e-9),
+    "listing_detail_fill": (listings.listing_detail_fill, listings.LISTING_DETAIL_FILL_SQL, ["listing_id"], 0),
+    "reading_sequences": (reading.reading_sequences, reading.READING_SEQUENCES_SQL, ["participant_id", "sentence_id", "reading_no"], 0),
     "listing_reposts": (listings.listing_reposts, listings.LISTING_REPOSTS_SQL, ["listing_id"], 0),
     "comment_language_profile": (comments.comment_language_profile, comments.COMMENT_LANGUAGE_PROFILE_SQL, ["lang", "split"], 1e-9),
     "sensor_device_drift": (sensors.sensor_device_drift, sensors.SENSOR_DEVICE_DRIFT_SQL, ["device_id", "week"], 1e-9),

@@ -10,10 +10,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.text import collapse_whitespace, with_bigrams, word_tokens
+from quarry.functions.text import collapse_whitespace, letters, with_bigrams, word_tokens
 from quarry.operators.ordered import ordered_index
 from quarry.session import scratch_path
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stored
 
 LABELS = ["toxic", "insult", "threat", "obscene", "spam", "off_topic"]
 TOKEN_SQL = r"regexp_extract_all(lower(comment_text), '[\p{L}\p{N}_]{2,}')"
@@ -316,3 +316,37 @@ COMMENT_LANGUAGE_PROFILE_SQL = ("SELECT lang, split, count(*) AS n, "
                                 + ", ".join(f"avg(CAST({c} AS DOUBLE)) AS {c}_rate" for c in LABELS)
                                 + ", quantile_cont(length(comment_text), 0.25) AS len_q1, quantile_cont(length(comment_text), 0.5) AS len_median, "
                                 + "quantile_cont(length(comment_text), 0.75) AS len_q3 FROM comments GROUP BY lang, split")
+
+
+def comment_language_identifier(spark: SparkSession, root: str, terms: int = 400) -> DataFrame:
+    """Language of every test comment as its text suggests, next to the language it is filed under.
+
+    Boosted trees, one model per language against the rest, look at the shares of single characters and of pairs in the text (the
+    ``terms`` most frequent). A fifth of the training comments isn't learnt from: it says when to stop and gives the
+    log loss. Without training comments nothing is predicted. The predictions are kept as a table.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import CountVectorizer, Normalizer
+    from quarry.operators.boosting import boosted_classes, likeliest
+    from quarry.operators.metrics import classification_report, log_loss
+    from quarry.operators.models import holdout
+    from quarry.reporting import report
+    data = comments(spark, root, ["comment_id", "split", "lang", "comment_text"]).withColumn("letters", letters("comment_text")) \
+        .withColumn("terms", with_bigrams(F.col("letters")))
+    train, test = data.filter((F.col("split") == "train") & F.col("lang").isNotNull()), data.filter(F.col("split") == "test")
+    langs = sorted(r["lang"] for r in train.select("lang").distinct().collect())
+    if not langs:
+        return test.select("comment_id", "lang", F.lit(None).cast("string").alias("predicted_lang"), F.lit(None).cast("double").alias("probability"))
+    features = Pipeline(stages=[CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=terms),
+                                Normalizer(inputCol="counts", outputCol="features", p=1.0)]).fit(train)
+    place = F.array_position(F.array(*[F.lit(x) for x in langs]), F.col("lang"))
+    learnt = stored(features.transform(train).select("features", (place - 1).cast("double").alias("y"), holdout("comment_id").alias("held")), "language-features")
+    held = learnt.filter("held")
+    predict = boosted_classes(learnt, "features", "y", len(langs), held=None if held.isEmpty() else "held", depth=3, step=0.3)
+    name, probability = likeliest(langs)
+    found = predict(features.transform(test)).withColumn("predicted_lang", name).withColumn("probability", probability)
+    out = stored(found.select("comment_id", "lang", "predicted_lang", "probability"), "comment-languages")
+    with_text = out.join(test.filter(F.trim("comment_text") != "").select("comment_id"), "comment_id")
+    report("comment_language_identifier", holdout_log_loss=log_loss(predict(held), F.get("probabilities", F.col("y").cast("int"))),
+           test_macro_f1=classification_report(with_text, "lang", "predicted_lang", langs)["macro_f1"])
+    return out

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import split_words
-from quarry.sources.tables import read_table
+from quarry.operators.ordered import ordered_index
+from quarry.sources.tables import read_table, stored
 
 #: Latin small letters that are a, e, i, o, u or y with accents, and these vowels, position by position.
 FOLDED_VOWELS = {c: unicodedata.normalize("NFD", c)[0] for c in map(chr, [*range(0xE0, 0x250), *range(0x1E00, 0x1F00)])
@@ -118,3 +119,57 @@ def reading_time_regression(spark: SparkSession, root: str) -> DataFrame:
     test = model.transform(rows.filter(F.col("reading_ms").isNull())).withColumn("pred", F.greatest(F.col("prediction"), F.lit(0.0)))
     out = zero_inflate(train, test, "sentence_id", "reading_ms", "pred")
     return out.select("datapoint_id", F.col("pred").alias("reading_ms"))
+
+
+def character_vocabulary(df: DataFrame, text: str) -> DataFrame:
+    """``letter`` and ``id``: the different characters of ``text`` in code-point order, from 1; 0 is for padding."""
+    letters = df.select(text).distinct().select(F.explode(F.split(text, "")).alias("letter")).filter("letter != ''").distinct()
+    return ordered_index(letters, [], ["letter"], name="id").select("letter", F.col("id").cast("int").alias("id"))
+
+
+def encode_characters(df: DataFrame, text: str, vocabulary: DataFrame, width: int) -> DataFrame:
+    """``df`` with ``char_ids``, the ids of the characters of ``text``, cut after ``width`` or padded with 0 to it, and
+    ``n_chars``, how many are real. Characters outside the vocabulary are left out. Each different text is encoded once."""
+    texts = df.select(text).distinct()
+    places = texts.select(text, F.posexplode(F.split(text, "")).alias("at", "letter")).join(vocabulary, "letter")
+    ids = places.groupBy(text).agg(F.array_sort(F.collect_list(F.struct("at", "id"))).alias("ids")) \
+        .select(F.col(text).alias("_text"), F.slice(F.col("ids.id"), 1, width).alias("ids"))
+    real = F.coalesce("ids", F.array().cast("array<int>"))
+    return df.join(ids, F.col(text) == F.col("_text"), "left") \
+        .withColumn("n_chars", F.size(real)).withColumn("char_ids", F.concat(real, F.array_repeat(F.lit(0), F.lit(width) - F.size(real)))).drop("_text", "ids")
+
+
+def decode_characters(df: DataFrame, ids: str, vocabulary: DataFrame) -> DataFrame:
+    """``df`` with ``text``, what the lists in ``ids`` spell; padding spells nothing. Each different list is decoded once."""
+    places = df.select(ids).distinct().select(ids, F.posexplode(ids).alias("at", "id")).join(vocabulary, "id")
+    texts = places.groupBy(F.col(ids).alias("_ids")).agg(F.array_sort(F.collect_list(F.struct("at", "letter"))).alias("letters"))
+    return df.join(texts, F.col(ids) == F.col("_ids"), "left").withColumn("text", F.array_join(F.coalesce(F.col("letters.letter"), F.array()), "")).drop("_ids", "letters")
+
+
+def reading_sequences(spark: SparkSession, root: str, width: int = 47) -> DataFrame:
+    """One row for each reading of a sentence, with the characters of its words as padded ids and their reading times.
+
+    A participant's repeated readings of a word are numbered by ``datapoint_id``. The character vocabulary is kept as a table
+    beside the result, and ``quarry.reporting`` names its files, so that ids can be decoded.
+    """
+    from quarry.reporting import report
+    rows = words(spark, root, ["datapoint_id", "participant_id", "sentence_id", "word_id", "word", "reading_ms"])
+    vocabulary = stored(character_vocabulary(rows, "word"), "reading-characters")
+    report("reading_sequences", vocabulary=vocabulary.inputFiles())
+    numbered = ordered_index(rows, ["participant_id", "sentence_id", "word_id"], ["datapoint_id"], name="reading_no")
+    entry = F.struct("word_id", "char_ids", "n_chars", "reading_ms")
+    return encode_characters(numbered, "word", vocabulary, width) \
+        .groupBy("participant_id", "sentence_id", F.col("reading_no").cast("int").alias("reading_no")) \
+        .agg(F.array_sort(F.collect_list(entry)).alias("words")) \
+        .select("participant_id", "sentence_id", "reading_no", *[F.col(f"words.{c}").alias(c) for c in ("char_ids", "n_chars", "reading_ms")])
+
+
+READING_SEQUENCES_SQL = """
+WITH c AS (SELECT c, row_number() OVER (ORDER BY ord(c)) AS id FROM (SELECT DISTINCT unnest(regexp_extract_all(word, '(?s).')) AS c FROM word_reads)),
+v AS (SELECT map_from_entries(list((c, CAST(id AS INT)))) AS ids FROM c),
+w AS (SELECT *, list_transform(regexp_extract_all(word, '(?s).'), lambda x: ids[x])[:47] AS k,
+             row_number() OVER (PARTITION BY participant_id, sentence_id, word_id ORDER BY datapoint_id) AS reading_no FROM word_reads, v)
+SELECT participant_id, sentence_id, CAST(reading_no AS INT) AS reading_no,
+       list(list_resize(k, 47, 0) ORDER BY word_id) AS char_ids, list(CAST(len(k) AS INT) ORDER BY word_id) AS n_chars,
+       list(reading_ms ORDER BY word_id) AS reading_ms
+FROM w GROUP BY ALL"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators.features import band, fit_quantiles
 from quarry.operators.ordered import ordered_index
 from quarry.operators.profile import correlation_pairs, describe
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stored
 
 MEASURES = ["temp_c", "humidity", "tvoc_ppb", "eco2_ppm", "raw_h2", "raw_ethanol", "pressure_hpa", "pm25", "gas_raw"]
 LABELS = ["normal", "smoke", "fire", "steam"]
@@ -285,34 +285,10 @@ def sensor_fire_classification(spark: SparkSession, root: str, trees: int = 60,
     return test.select("reading_id", F.col("pred").alias("label"), *[F.col(f"p_{n}") for n in LABELS])
 
 
-def boosted_classes(rows: DataFrame, features: str, label: str, classes: int, rounds: int = 20, depth: int = 4, seed: int = 13):
-    """A gradient-boosted classifier for two or more classes: one boosted model per class against the
-    rest (one in all for two classes), with their probabilities scaled to add up to 1.
-
-    ``label`` holds 0 to ``classes`` - 1. Returns a function that adds ``probabilities`` to a DataFrame.
-    """
-    from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.functions import vector_to_array
-    models = []
-    for k in range(1, 2) if classes == 2 else range(classes):
-        boosted = GBTClassifier(featuresCol=features, labelCol="_is", maxIter=rounds, maxDepth=depth, seed=seed)
-        models.append(boosted.fit(rows.withColumn("_is", (F.col(label) == k).cast("double"))))
-
-    def predict(df: DataFrame) -> DataFrame:
-        own = df.columns
-        for i, model in enumerate(models):
-            model.setPredictionCol(f"_y{i}").setRawPredictionCol(f"_r{i}").setProbabilityCol(f"_p{i}")
-            df = model.transform(df)
-        shares = [vector_to_array(f"_p{i}")[1] for i in range(len(models))]
-        shares = [1 - shares[0], shares[0]] if classes == 2 else [s / sum(shares[1:], shares[0]) for s in shares]
-        return df.select(*own, F.array(*shares).alias("probabilities"))
-
-    return predict
-
-
 def sensor_boosted_classification(spark: SparkSession, root: str) -> DataFrame:
     """Class of every test reading by gradient-boosted trees over the nine measurements, with its
     probability; macro F1 on a held-out fifth of the training rows is reported."""
+    from quarry.operators.boosting import boosted_classes, likeliest
     from quarry.operators.metrics import classification_report
     from quarry.operators.models import TabularFeatures, holdout
     from quarry.reporting import report
@@ -322,14 +298,15 @@ def sensor_boosted_classification(spark: SparkSession, root: str) -> DataFrame:
 
     def classify(fit_rows, rows):
         features = TabularFeatures(MEASURES, [], flags=False).fit(fit_rows)
-        scored = boosted_classes(features.transform(fit_rows), "features", "y", len(LABELS))(features.transform(rows))
-        best = F.array_max("probabilities")
-        return scored.withColumn("probability", best) \
-            .withColumn("pred", F.element_at(F.array(*[F.lit(n) for n in LABELS]), F.array_position("probabilities", best).cast("int")))
+        learnt = stored(features.transform(fit_rows).select("features", "y"), "sensor-features")
+        scored = boosted_classes(learnt, "features", "y", len(LABELS))(features.transform(rows))
+        name, probability = likeliest(LABELS)
+        return scored.withColumn("pred", name).withColumn("probability", probability)
 
     scores = classification_report(classify(train.filter(~holdout("reading_id")), train.filter(holdout("reading_id"))), "label", "pred", LABELS)
     report("sensor_boosted_classification", holdout_macro_f1=scores["macro_f1"], holdout_accuracy=scores["accuracy"])
-    return classify(train, data.filter(F.col("split") == "test")).select("reading_id", F.col("pred").alias("label"), "probability")
+    classes = classify(train, data.filter(F.col("split") == "test")).select("reading_id", F.col("pred").alias("label"), "probability")
+    return stored(classes, "sensor-classes")
 
 
 def sensor_device_drift(spark: SparkSession, root: str) -> DataFrame:

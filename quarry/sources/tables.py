@@ -6,11 +6,14 @@ Parquet scan; callers pass the columns they need and nothing else is read.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import scratch_path
+
 
 def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Parquet table ``<root>/<name>.parquet``; ``columns`` selects a subset at the scan."""
@@ -20,6 +23,17 @@ def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str]
     return df
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a new Parquet table in the shared checkpoint folder, and read from there.
+
+    Jobs keep their results this way; ``inputFiles()`` names the files. The rows are computed once, and losing an
+    executor later doesn't compute them again.
+    """
+    path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def nan_to_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """NaN compares greater than every number in Spark; missing values become NULL instead."""
     return df.withColumns({c: F.when(F.isnan(c), F.lit(None)).otherwise(F.col(c)) for c in columns})

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from quarry.llm.scans import written
 from quarry.llm.shingles import BASE, mixed, shingle_hashes, text_chunks
 from quarry.operators.graph import connected_components
+from quarry.session import shuffle_partitions
 from quarry.sources.tables import read_table
 
 EMPTY = np.iinfo(np.uint64).max
@@ -243,7 +244,9 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", leas
         .select("node", "to.lead", "to.weight").filter("node <> lead")
         .groupBy(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b"))
         .agg(F.max("weight").alias("weight"), F.max("node").alias("node")), "pairs")
-    sets = docs.select("id", "shingles")
+    # All comparisons look up sets by id, so the sets are dealt by id once and stay there.
+    needed = shared.select(F.col("node").alias("id")).distinct()
+    sets = docs.select("id", "shingles").repartition(shuffle_partitions(df.sparkSession), "id").join(needed, "id", "left_semi").persist()
     # Most texts of a class are linked by one comparison each; other pairs matter only between classes.
     best = pairs.groupBy("node").agg(F.max(F.struct("weight", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
     links = written(similar(best, sets, least), "links")
@@ -262,6 +265,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", leas
         links = links.union(rest)
         ends = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
         labels, _ = connected_components(ends, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    sets.unpersist()
     nodes = texts.select("digest", "node").join(labels.withColumnRenamed("id", "node"), "node", "left") \
         .select("digest", F.coalesce("component", "node").alias("of"))
     rows = docs.select("key", "digest", "id").join(nodes, "digest", "left").withColumn("of", F.coalesce("of", "id"))

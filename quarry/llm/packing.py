@@ -17,21 +17,24 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.scans import block_bits, ranked, written
+from quarry.llm.scans import written
 from quarry.sources.tables import read_table
 
 #: Words whose ids a task remembers; when full, it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 #: Characters that split words in Python but are symbols to the tokenizer, and the mark between words.
 MARK = "\x01"
 SEPARATORS = MARK + "\x1c\x1d\x1e\x1f"
 #: Texts that are encoded together.
 TEXTS_AT_ONCE = 256
+#: Counts of pieces by length and partition that are broadcast, about 100 MB; 4096 lengths in 500 partitions.
+BROADCAST_COUNTS = 1 << 21
 
 
 def byte_letters() -> dict[int, str]:
@@ -104,23 +107,26 @@ class WordIds(dict):
 
 
 def tokenize(df: DataFrame, tokenizer: str, text: str = "text", capacity: int = 4096, end_id: int = 1,
-             with_ids: bool = True) -> DataFrame:
+             with_ids: bool = True, count: bool = False) -> DataFrame:
     """A row for each piece of each row's ids: the other columns of ``df``, then ``piece`` (from 0),
     ``start`` (ids before it), ``length``, ``ids_crc32`` and, if ``with_ids``, ``ids``.
 
     ``tokenizer`` is the path of a ``tokenizers`` file that every executor can read, whose words end at
     white space. ``end_id`` closes each document, so a null or empty text makes one piece of one id.
     Texts of more than ``capacity`` ids are cut into pieces of that many, the last being the rest.
+    With ``count`` there is also ``nth``, how many pieces ahead in the same partition have the same length.
     """
     made = {"piece": T.IntegerType(), "start": T.LongType(), "length": T.LongType(), "ids_crc32": T.LongType()}
     if with_ids:
         made["ids"] = T.ArrayType(T.IntegerType(), False)
+    if count:
+        made["nth"] = T.LongType()
     kept = [c for c in df.columns if c != text and c not in made]
     schema = T.StructType([df.schema[c] for c in kept] + [T.StructField(k, v) for k, v in made.items()])
     end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer)
+        words, seen = WordIds(tokenizer), np.zeros(capacity + 1, np.int64)
         for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             row, piece, start, length, crc, parts = [], [], [], [], [], []
             for i, ids in enumerate(words.of([t or "" for t in batch.column(len(kept)).to_pylist()])):
@@ -139,6 +145,8 @@ def tokenize(df: DataFrame, tokenizer: str, text: str = "text", capacity: int =
             if with_ids:
                 ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
                 columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), "<i4"))))
+            if count:
+                columns.append(pa.array(number(np.array(length, np.int64), seen)))
             yield pa.RecordBatch.from_arrays(columns, [*kept, *made])
 
     return df.select(*kept, text).mapInArrow(pieces, schema)
@@ -181,29 +189,59 @@ def plan_best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return runs
 
 
+def number(sizes: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """How many rows ahead of each have the same size. ``seen`` holds the counts so far, by size, and takes in ``sizes``."""
+    some = pd.Series(sizes)
+    out = some.groupby(some).cumcount().to_numpy() + seen[sizes]
+    seen += np.bincount(sizes, minlength=len(seen))
+    return out
+
+
+def numbered(size: str, capacity: int) -> Column:
+    """How many rows ahead in the same partition have the same ``size``. Rows stay where they are."""
+    def count(sizes: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        seen = np.zeros(capacity + 1, np.int64)
+        for some in sizes:
+            yield pd.Series(number(some.to_numpy(), seen))
+
+    return F.pandas_udf(count, "long")(size)
+
+
 def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, the place in that sequence where each begins.
 
     ``pieces`` has a column ``length`` of 1 to ``capacity``. No sequence holds more than ``capacity``
     tokens, and none has a gap before its last piece. An empty table gives an empty one.
+
+    Pieces are ranked within their length by their number in their partition and the pieces of that length in earlier
+    ones. These counts are broadcast if there are no more than ``BROADCAST_COUNTS``, so the pieces themselves, with their ids,
+    needn't move. More of them are joined as Spark sees fit.
     """
-    own = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    rows = written(pieces.select(F.struct(*own).alias("row"), F.col("length").cast("int").alias("size"),
-                                 F.monotonically_increasing_id().alias("id")), "pieces")
-    counts = {r["size"]: r["n"] for r in rows.groupBy("size").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return placed(pieces.withColumn("nth", numbered("length", capacity)), capacity)
+
+
+def pack_texts(df: DataFrame, tokenizer: str, capacity: int = 4096, **how) -> DataFrame:
+    """``tokenize`` and ``pack`` in one, which counts the pieces as they are made."""
+    return placed(tokenize(df, tokenizer, capacity=capacity, count=True, **how), capacity)
+
+
+def placed(pieces: DataFrame, capacity: int) -> DataFrame:
+    """``pack`` for pieces that are already numbered by ``nth`` within partition and length."""
+    own = [c for c in pieces.columns if c not in ("sequence_id", "offset", "nth")]
+    rows = written(pieces.select(F.struct(*own).alias("row"), F.col("length").cast("int").alias("size"), F.spark_partition_id().alias("part"), "nth"), "pieces")
+    held = written(rows.groupBy("size", "part").agg(F.count(F.lit(1)).alias("n")), "piece-counts")
+    counts = {r["size"]: r["n"] for r in held.groupBy("size").agg(F.sum("n").alias("n")).collect()}
     by_length: dict[int, list] = {}
     for length, *run in plan_best_fit(counts, capacity):
         by_length.setdefault(length, []).append(tuple(run))
-    plan = pieces.sparkSession.createDataFrame(
-        [(length, counts[length], runs) for length, runs in by_length.items()],
-        "of int, n long, runs array<struct<rank:long,each:long,first:long,at:long>>")
-    keyed = rows.join(F.broadcast(plan.select("of", "n")), F.col("size") == F.col("of")) \
-        .select("row", "size", "id", F.xxhash64("id").alias("key"), block_bits(F.col("n")).alias("bits"))
+    plan = pieces.sparkSession.createDataFrame(list(by_length.items()), "of int, runs array<struct<rank:long,each:long,first:long,at:long>>")
+    earlier = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = held.select("size", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     run = F.element_at(F.filter("runs", lambda r: r["rank"] <= F.col("rank")), -1)
     place = F.col("rank") - F.col("run.rank")
-    return ranked(keyed, ["size"], "key", "bits", ties=["id"]) \
-        .join(F.broadcast(plan.select("of", "runs")), F.col("size") == F.col("of")) \
-        .withColumn("run", run) \
+    return rows.join(F.broadcast(before) if held.count() <= BROADCAST_COUNTS else before, ["size", "part"]) \
+        .withColumn("rank", F.col("before") + F.col("nth")) \
+        .join(F.broadcast(plan), F.col("size") == F.col("of")).withColumn("run", run) \
         .select("row.*", (F.col("run.first") + F.floor(place / F.col("run.each"))).alias("sequence_id"),
                 (F.col("run.at") + place % F.col("run.each") * F.col("size")).alias("offset"))
 
@@ -216,4 +254,4 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 def pack_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of every document lies in sequences of at most 4096 tokens."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return pack(tokenize(docs, tokenizer or tokenizer_path("word_bpe_49k.json"), with_ids=False))
+    return pack_texts(docs, tokenizer or tokenizer_path("word_bpe_49k.json"), with_ids=False)

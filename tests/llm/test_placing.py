@@ -111,7 +111,8 @@ def test_packing_keeps_all_tokens(spark, tokenizer):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(tokenizer)
     df = spark.createDataFrame(ROWS, DOCS).select("doc_id", "text", "shard")
-    rows = packing.pack(packing.tokenize(df, tokenizer)).collect()
+    rows = packing.pack_texts(df, tokenizer).collect()
+    assert len({r.sequence_id for r in rows}) == len({r.sequence_id for r in packing.pack(packing.tokenize(df, tokenizer)).collect()})
     want = Counter()
     for _, text, _, shard, _ in ROWS:
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 1]

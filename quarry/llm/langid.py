@@ -125,7 +125,7 @@ def train(texts: list[str], languages: list[str], steps: int = 700, batch: int =
 def sample(df: DataFrame, text: str, language: str, most: int) -> list:
     """About ``most`` labelled texts of each language, by a hash of the text, repeated texts once."""
     known = df.filter(F.col(language).isNotNull() & F.col(text).isNotNull())
-    counts = {r[0]: r[1] for r in known.groupBy(language).count().collect()}
+    counts = {r[0]: r[1] for r in known.groupBy(language).agg(F.count_distinct(F.xxhash64(text))).collect()}
     if not counts:
         return []
     rates = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, most / n))])

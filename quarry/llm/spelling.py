@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quarry.llm.scans import written
 
 #: Words of an index, about, and words that are searched for together.
-WORDS, QUERIES = 1 << 16, 1 << 13
+WORDS, QUERIES = 1 << 16, 1 << 11
 #: Different words that a task counts before it hands the counts on.
 COUNTED = 1 << 19
 #: What each byte of Latin-1 stands for in words: letters (U+00C0 to U+00FF as they are) count, the rest separates.

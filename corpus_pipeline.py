@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.llm.langid import UNKNOWN, identify, learn
 from quarry.llm.mixing import repeat_rows
 from quarry.llm.neardups import near_duplicates
-from quarry.llm.packing import pack, tokenize, tokenizer_path
+from quarry.llm.packing import pack_texts, tokenizer_path
 from quarry.llm.scans import written
 from quarry.llm.secrets import find_secrets, redact
 from quarry.sources.tables import read_table
@@ -61,7 +61,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The token ids of each piece of each document, and where it lies in sequences of 4096 tokens."""
-    return pack(tokenize(docs.select("doc_id", "text"), tokenizer_path("word_bpe_49k.json")))
+    return pack_texts(docs.select("doc_id", "text"), tokenizer_path("word_bpe_49k.json"))
 
 
 STAGES = [

@@ -37,12 +37,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one document of each class of near duplicates. Of rows with equal id and text, one stays."""
     docs = docs.select(*COLUMNS)
-    kept = near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest"))
+    # One pair of keys that are never null serves the join and the window, so texts are shuffled once.
+    own = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("own")
+    kept = near_duplicates(docs).filter("kept").select(own, "digest")
     digest = F.unhex(F.md5(F.encode(F.coalesce("text", F.lit("")), "UTF-8")))
-    marked = docs.withColumn("digest", digest)
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest"))
-    nth = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("source"))
-    return marked.join(kept, same, "left_semi").withColumn("nth", nth).filter("nth = 1").select(*COLUMNS)
+    nth = F.row_number().over(Window.partitionBy("own", "digest").orderBy("source"))
+    return docs.select("*", own, digest.alias("digest")).join(kept, ["own", "digest"], "left_semi") \
+        .withColumn("nth", nth).filter("nth = 1").select(*COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -118,7 +118,7 @@ def reading_time_regression(spark: SparkSession, root: str) -> DataFrame:
     model = gbt.fit(train)
     test = model.transform(rows.filter(F.col("reading_ms").isNull())).withColumn("pred", F.greatest(F.col("prediction"), F.lit(0.0)))
     out = zero_inflate(train, test, "sentence_id", "reading_ms", "pred")
-    return out.select("datapoint_id", F.col("pred").alias("reading_ms"))
+    return stored(out.select("datapoint_id", F.col("pred").alias("reading_ms")), "reading-times")
 
 
 def character_vocabulary(df: DataFrame, text: str) -> DataFrame:

@@ -282,7 +282,7 @@ def sensor_fire_classification(spark: SparkSession, root: str, trees: int = 60,
     report("sensor_fire_classification", holdout_macro_f1=rep["macro_f1"], holdout_accuracy=rep["accuracy"])
     feats, model = fit(train)
     test = predict(feats, model, data.filter(F.col("split") == "test"))
-    return test.select("reading_id", F.col("pred").alias("label"), *[F.col(f"p_{n}") for n in LABELS])
+    return stored(test.select("reading_id", F.col("pred").alias("label"), *[F.col(f"p_{n}") for n in LABELS]), "fire-classes")
 
 
 def sensor_boosted_classification(spark: SparkSession, root: str) -> DataFrame:

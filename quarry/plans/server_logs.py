@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import drop_prefixed_tokens, flatten_newlines, strip_bracket_spans
 from quarry.operators.ordered import find_runs, ordered_index, top_k_per_group
 from quarry.operators.profile import crosstab_with_total
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stored
 
 LOG_COLUMNS = ["log_id", "server_id", "logged_at", "ingested_at", "alert_title", "system_log", "failure", "anomaly_score"]
 
@@ -307,7 +307,7 @@ def log_failure_classifier(spark: SparkSession, root: str) -> DataFrame:
     report("log_failure_classifier", holdout_auc=roc_auc(held, "failure", "p"))
     model = pipe.fit(labelled)
     out = model.transform(logs.filter(F.col("failure").isNull())).withColumn("p", vector_to_array("probability")[1])
-    return out.select("log_id", F.col("p").alias("failure_prob"), (F.col("p") >= 0.5).cast("int").alias("failure"))
+    return stored(out.select("log_id", F.col("p").alias("failure_prob"), (F.col("p") >= 0.5).cast("int").alias("failure")), "log-failures")
 
 
 def log_anomaly_regression(spark: SparkSession, root: str) -> DataFrame:
@@ -335,7 +335,7 @@ def log_anomaly_regression(spark: SparkSession, root: str) -> DataFrame:
     base = held.agg(F.sqrt(F.avg((F.col("anomaly_score") - F.lit(mean)) ** 2))).first()[0]
     report("log_anomaly_regression", holdout_rmse=rep["rmse"], baseline_rmse=base)
     model = pipe.fit(train)
-    return model.transform(logs.filter(F.col("failure").isNull())).select("log_id", F.col("prediction").alias("anomaly_score"))
+    return stored(model.transform(logs.filter(F.col("failure").isNull())).select("log_id", F.col("prediction").alias("anomaly_score")), "log-anomalies")
 
 
 def server_hourly_failure_profile(spark: SparkSession, root: str, ratio: float = 2.0, sigmas: float = 2.0) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.ordered import ordered_index
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stored
 
 JOINTS = ["head_x", "head_y", "neck_x", "neck_y", "lhand_x", "lhand_y", "rhand_x", "rhand_y", "hip_x", "hip_y"]
 
@@ -124,7 +124,7 @@ def skeleton_action_classifier(spark: SparkSession, root: str, trees: int = 80,
     feats, model = fit(labelled)
     out = predict(feats, model, data.filter(F.col("action").isNull()))
     prob = F.array_max(F.array(*[F.col(f"p_{a}") for a in ACTIONS]))
-    return out.select("sample_id", F.col("pred").alias("action"), prob.alias("probability"))
+    return stored(out.select("sample_id", F.col("pred").alias("action"), prob.alias("probability")), "clip-actions")
 
 
 def pairwise_frame_ranker(spark: SparkSession, root: str) -> DataFrame:

@@ -129,17 +129,20 @@ def synthesize_records(spark: SparkSession, data: DataFrame, quota: dict[str, in
                                              F.col("field"), F.col("value")))).alias("asked"))
     rec = F.transform("kv", lambda e: F.struct(e["field"].alias("key"), e["value"].alias("value"),
                                                 e["field"].isin(NUMERIC).alias("numeric")))
-    # Requests vary like people's do: in their opening, what joins a field and its value, what separates fields, and case.
+    # Requests vary like people's do: in their opening, what joins a field and its value, and what separates fields. Some shout,
+    # but fields and values stay as they are, so the record follows from the request.
+    def voiced(words: F.Column) -> F.Column:
+        return F.when(F.pmod(F.xxhash64(F.lit(seed), F.col("sample_id"), F.lit("case")), F.lit(4)) == 0, F.upper(words)).otherwise(words)
+
     def choice(what: str, options: list[str]) -> F.Column:
         return F.element_at(F.array(*[F.lit(o) for o in options]),
                             (F.pmod(F.xxhash64(F.lit(seed), F.col("sample_id"), F.lit(what)), F.lit(len(options))) + 1).cast("int"))
 
     openings = ["please give me {} for: ", "need {} pls - ", "can you turn this into {}? ", "{} record with ", "make it {}: "]
     body = F.array_join(F.transform("asked", lambda e: F.concat(e["field"], F.col("joint"), e["value"])), "\x00")
-    grouped = grouped.withColumn("joint", choice("joint", [" ", ": ", " is ", " = "]))
-    request = F.concat(F.replace(choice("opening", openings), F.lit("{}"), F.col("format")),
-                       F.replace(body, F.lit("\x00"), choice("separator", ["; ", ", ", " and ", " / "])))
-    request = F.when(F.pmod(F.xxhash64(F.lit(seed), F.col("sample_id"), F.lit("case")), F.lit(4)) == 0, F.upper(request)).otherwise(request)
+    grouped = grouped.withColumn("joint", voiced(choice("joint", [" ", ": ", " is ", " = "])))
+    request = F.concat(F.replace(voiced(choice("opening", openings)), F.lit("{}"), F.col("format")),
+                       F.replace(body, F.lit("\x00"), voiced(choice("separator", ["; ", ", ", " and ", " / "]))))
     return grouped.select("sample_id", "format", request.alias("input"),
                           F.map_from_entries(F.transform("kv", lambda e: F.struct(e["field"], e["value"]))).alias("fields"),
                           render_record(rec, F.col("format")).alias("output"))

@@ -9,10 +9,11 @@ well, so menus, adverts and forms that differ from page to page are left out too
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +23,10 @@ from pyspark.sql import types as T
 from quarry.llm.scans import written
 from quarry.sources.tables import read_table
 
-#: A comment, declaration, end tag or start tag; quotes in attributes may hold ">".
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|</([a-zA-Z][^\s/>]*+)[^>]*+>|<([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
+#: The start of a tag, comment or declaration.
+MARKUP = re.compile(r"<(?:(/?)([a-zA-Z][^\s/>]*+)|(!--)|[!?/])")
+#: A tag's attributes, up to its end. Only a quote that opens a value can hide a ">".
+ATTRIBUTES = re.compile(r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+)>""")
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true""", re.I)
 #: Elements whose content is not markup, up to their end tag.
@@ -39,111 +42,206 @@ ASIDE = {"aside", "button", "canvas", "dialog", "footer", "form", "head", "heade
 PAGE_PARTS = ARTICLE | {"footer", "h1", "header", "nav"}
 #: Text and articles, whatever their class.
 TEXT = ARTICLE | {"blockquote", "h1", "h2", "h3", "h4", "h5", "h6", "p", "pre"}
-#: Names in an element's class, id or role that say the same as ASIDE, alone or with one of PARTS after them.
+#: Names in an element's class, id or role that say the same as ASIDE, alone or among PARTS.
 ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "login", "menu", "modal", "nav", "navbar",
                "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "search", "share", "sidebar", "signup",
                "social", "sponsor", "sponsored", "subscribe", "toolbar"}
-PARTS = {"bar", "block", "box", "button", "buttons", "form", "icons", "links", "list", "slot", "widget"}
+PARTS = {"area", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "form", "global", "icons", "inner",
+         "item", "items", "left", "links", "list", "main", "message", "outer", "page", "panel", "posts", "primary", "reader", "right",
+         "secondary", "section", "site", "slot", "stories", "thread", "top", "unit", "user", "widget", "wrap", "wrapper"}
+#: Start tags that end open elements, unless one of the last set was opened since: an item ends the item before it.
+CELLS, PARAGRAPH = ({"td", "th"}, {"tr", "table"}), ({"p"}, {"button", "object", "table", "td", "th"})
+IMPLIED_ENDS = {"li": [({"li"}, {"menu", "ol", "ul"})], "dt": [({"dt", "dd"}, {"dl"})], "dd": [({"dt", "dd"}, {"dl"})], "td": [CELLS], "th": [CELLS],
+                "tr": [({"tr"}, {"table"})]} | dict.fromkeys(
+    ["address", "article", "aside", "blockquote", "details", "div", "dl", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header",
+     "main", "nav", "ol", "p", "pre", "section", "table", "ul"], [PARAGRAPH])
 #: Elements that can be part of a site's template. Paragraphs and headings are text, which pages may well share.
 CONTAINERS = {"aside", "center", "details", "div", "dl", "figure", "footer", "form", "header", "nav", "ol", "section", "table", "ul"}
 
 
-def is_aside(tag: str, attributes: str, in_article: bool) -> bool:
+def is_aside(tag: str, attributes: str, in_article: bool, follows_article: bool) -> bool:
     if tag in ASIDE and not (tag == "header" and in_article):
         return True
-    if not attributes:
+    if not attributes or tag in ("html", "body"):
         return False
-    if tag in ("html", "body"):
+    if HIDDEN.search(attributes):
+        return True
+    if tag in TEXT and not (tag == "article" and follows_article):  # readers' comments may be articles too
         return False
-    return HIDDEN.search(attributes) is not None or tag not in TEXT and any(
-        is_aside_name(n) for m in ATTRIBUTE.finditer(attributes) for n in (m[2] or m[3] or m[4] or "").lower().split())
+    return any(is_aside_name(n) for m in ATTRIBUTE.finditer(attributes) for n in (m[2] or m[3] or m[4] or "").split())
 
 
 def is_aside_name(name: str) -> bool:
-    first, *others = re.split("[-_]+", name)
-    return first in ASIDE_NAMES and all(w in PARTS or w in ASIDE_NAMES for w in others)
+    words = {w.lower() for w in re.findall(r"[A-Z]?[^\W\dA-Z_]+|[A-Z]+", name)}
+    return not words.isdisjoint(ASIDE_NAMES) and words <= ASIDE_NAMES | PARTS
 
 
-def main_text(page: str, templates: frozenset[int] = frozenset()) -> tuple[str, list[int]]:
-    """A page's text without the elements in ``templates``, and the hashes of the containers that are left.
+class Element(NamedTuple):
+    """An open element: whether it is left out, is or lies in an article, and how long each list was before it."""
+    tag: str
+    aside: bool
+    in_article: bool
+    before: list[int]
 
-    The text is that of the ``article`` or ``main`` elements, if any holds text, else of the whole page. A hash is
-    odd if its element may hold article text: inside such an element, or anywhere on a page that has none.
-    """
-    # Text of the page and of its articles, hashes, text of templates inside articles, and tags of PAGE_PARTS so far.
-    every, article, containers, cut, parts = seen = [], [], [], [], []
-    # Open elements: tag, whether it is left out, is or lies in an article, where it starts in page and in each list.
-    stack: list[tuple[str, bool, bool, int, list[int]]] = []
-    is_open: Counter[str] = Counter()
-    has_article, at = re.search(r"<(?:article|main)[\s>]", page, re.I) is not None, 0
-
-    def add(text: str) -> None:
-        every.append(text)
-        if stack and stack[-1][2]:
-            article.append(text)
-
-    def close() -> str:
-        name, aside, inside, start, (n_every, n_article, n_containers, n_cut, n_parts) = stack.pop()
-        is_open[name] -= 1
-        if aside and (name == "form" or name not in ASIDE) and not (stack and stack[-1][2]) and not "".join(article[:n_article]).strip():
-            # What holds the page's first article, or is a form around the page, is no aside.
-            held = parts[n_parts:]
-            aside = not (held if name == "form" else ARTICLE.intersection(held))
-        if aside:
-            del every[n_every:], article[n_article:], containers[n_containers:], cut[n_cut:]
-        elif name in CONTAINERS and n_every < len(every):
-            key = int.from_bytes(blake2b(page[start:at].encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
-            key = key | 1 if inside or not has_article else key & ~1
-            if key in templates:
-                cut[n_cut:] = article[n_article:]
-                del every[n_every:], article[n_article:]
+
+class PageText:
+    """The text of a page and the hashes of its containers, gathered in one pass whose time grows with the page's length."""
+
+    def __init__(self, page: str, templates: frozenset[int]):
+        self.page, self.templates = page, templates
+        self.has_article = re.search(r"<(?:article|main)[\s>]", page, re.I) is not None
+        self.pieces: list[tuple[str, bool]] = []  # text, and whether an article holds it
+        self.texts: list[bool] = []  # one for each piece that isn't blank
+        self.told: list[bool] = []  # one for each of them that is in an article and in no template
+        self.containers: list[int] = []
+        self.cuts: list[tuple[int, int]] = []  # pieces that are templates
+        self.articles: list[bool] = []  # one for each article
+        self.parts: list[bool] = []  # one for each of PAGE_PARTS
+        self.stack: list[Element] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of open elements in the stack, by tag; of all blocks under ""
+        self.hashes: list[list] = []  # of open containers: hash so far, and where the part that it lacks begins
+        self.read()
+        self.close(0, len(page))
+
+    def text(self) -> str:
+        """The text of the articles, if they hold any, else of the whole page."""
+        kept, at = [], 0
+        for start, end in [*self.cuts, (len(self.pieces), 0)]:
+            kept += self.pieces[at:start]
+            kept.append((" ", True))
+            at = end
+        return " ".join("".join(t for t, in_article in kept if in_article).split()) or " ".join("".join(t for t, _ in kept).split())
+
+    def read(self) -> None:
+        page, at, quotes = self.page, 0, True
+        while found := MARKUP.search(page, at):
+            self.add(page[at:found.start()])
+            if found[2] is None:
+                end = page.find("-->", found.start() + 2) + 2 if found[3] else page.find(">", found.end())
+                if end < found.end() - 1:
+                    return  # the page ends in a comment
+                at = end + 1
+                continue
+            tag, rest = found[2].lower(), ATTRIBUTES.match(page, found.end()) if quotes else None
+            if rest is None:
+                quotes = False  # the last quotes are never closed, so from here on they hide nothing
+                end = page.find(">", found.end())
+                if end < 0:
+                    return  # the page ends in a tag
+            else:
+                end = rest.end() - 1
+            at = end + 1
+            if found[1]:
+                self.end(tag, at)
+            elif tag in RAW:
+                if (closing := re.compile(rf"</{tag}(?=[\s/>])", re.I).search(page, at)) is None:
+                    return
+                at = page.find(">", closing.end()) + 1 or len(page)
             else:
-                containers.append(key)
-        elif name in ARTICLE and len(cut) > n_cut and not "".join(article[n_article:]).strip():
-            every[n_every:] = article[n_article:] = cut[n_cut:]  # an article that recurs whole is no template
-        return name
-
-    while True:
-        found = MARKUP.search(page, at)
-        if found is None:
-            add(unescape(re.sub(r"</?[a-zA-Z][^<>]*+\Z", "", page[at:])))  # without a tag that the page breaks off in
-            at = len(page)
-            break
-        if found.start() > at:
-            add(unescape(page[at:found.start()]))
-        at = found.end()
-        if found[1]:
-            tag = found[1].lower()
-            while is_open[tag]:
-                if close() == tag:
-                    break
+                self.start(tag, page[found.end():end], found.start())
             if tag not in INLINE:
-                add(" ")
-        elif found[2]:
-            tag = found[2].lower()
+                self.pieces.append((" ", True))
+        self.add(page[at:])
+
+    def add(self, text: str) -> None:
+        if text:
+            in_article = bool(self.stack) and self.stack[-1].in_article
+            self.pieces.append((unescape(text), in_article))
+            if not text.isspace():
+                self.texts.append(True)
+                if in_article:
+                    self.told.append(True)
+
+    def last(self, tags: Iterable[str]) -> int:
+        """Where the innermost open element with one of the tags stands in the stack, -1 without one."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=-1)
+
+    def start(self, tag: str, attributes: str, at: int) -> None:
+        for ended, unless in IMPLIED_ENDS.get(tag, ()):
+            if (place := self.last(ended)) > self.last(unless):
+                self.close(place, at)
+        if tag not in INLINE:
+            self.pieces.append((" ", True))
+        if tag in VOID or attributes.endswith("/"):
+            return
+        in_article = bool(self.stack) and self.stack[-1].in_article
+        aside = is_aside(tag, attributes, in_article, bool(self.articles))
+        before = [len(x) for x in (self.pieces, self.texts, self.told, self.containers, self.cuts, self.articles, self.parts)]
+        self.places[tag].append(len(self.stack))
+        if tag not in INLINE:
+            self.places[""].append(len(self.stack))
+        self.stack.append(Element(tag, aside, in_article or tag in ARTICLE, before))
+        if tag in ARTICLE:
+            self.articles.append(True)
+        if tag in PAGE_PARTS:
+            self.parts.append(True)
+        if tag in CONTAINERS:
+            if self.hashes:
+                outer = self.hashes[-1]
+                outer[0].update(self.page[outer[1]:at].encode("utf-8", "replace"))
+            self.hashes.append([blake2b(digest_size=8), at])
+
+    def end(self, tag: str, at: int) -> None:
+        # An item's end tag doesn't reach out of a list in it, nor that of a part of a line out of a block.
+        unless = [""] if tag in INLINE else {"li": ["menu", "ol", "ul"], "td": ["table"], "th": ["table"], "tr": ["table"]}.get(tag, [])
+        if (place := self.last([tag])) > self.last(unless):
+            self.close(place, at)
+
+    def close(self, place: int, at: int) -> None:
+        """End all elements from that place of the stack on."""
+        while len(self.stack) > place:
+            tag, aside, in_article, before = self.stack.pop()
+            self.places[tag].pop()
             if tag not in INLINE:
-                add(" ")
-            if tag in RAW:
-                end = re.compile(rf"</{tag}[^>]*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
-            elif tag not in VOID and not found[3].endswith("/"):
-                inside = bool(stack) and stack[-1][2]
-                stack.append((tag, is_aside(tag, found[3], inside), inside or tag in ARTICLE, found.start(), [len(x) for x in seen]))
-                is_open[tag] += 1
-                if tag in PAGE_PARTS:
-                    parts.append(tag)
-    while stack:
-        close()
-    text = " ".join("".join(article).split())
-    return text or " ".join("".join(every).split()), containers
+                self.places[""].pop()
+            n_pieces, n_texts, n_told, n_containers, n_cuts, n_articles, n_parts = before
+            # What holds the page's first article, or is a form around the page, is no aside and no template.
+            is_first = not n_told and not (self.stack and self.stack[-1].in_article)
+            holds_article = is_first and len(self.articles) > n_articles
+            if tag == "form":
+                aside = aside and not (is_first and len(self.parts) > n_parts)
+            elif tag not in ASIDE:
+                aside = aside and not holds_article
+            key = self.container_hash(at) if tag in CONTAINERS else 0
+            if aside:
+                del self.pieces[n_pieces:], self.texts[n_texts:], self.told[n_told:], self.containers[n_containers:], self.cuts[n_cuts:]
+            elif tag in CONTAINERS and len(self.texts) > n_texts and not holds_article:
+                key = key | 1 if in_article or not self.has_article else key & ~1
+                self.containers.append(key)
+                if key in self.templates:
+                    self.cuts[n_cuts:] = [(n_pieces, len(self.pieces))]
+                    del self.told[n_told:]
+            elif tag in ARTICLE and len(self.cuts) > n_cuts and len(self.told) == n_told:
+                del self.cuts[n_cuts:]  # an article that recurs whole is no template
+                self.told.append(True)
+
+    def container_hash(self, at: int) -> int:
+        """Hash of the innermost open container, made from its own markup and text and the hashes of the containers in it."""
+        hashed, start = self.hashes.pop()
+        hashed.update(self.page[start:at].encode("utf-8", "replace"))
+        if self.hashes:
+            self.hashes[-1][0].update(hashed.digest())
+            self.hashes[-1][1] = at
+        return int.from_bytes(hashed.digest(), "big", signed=True)
+
+
+def main_text(page: str, templates: frozenset[int] = frozenset()) -> tuple[str, list[int]]:
+    """A page's text without the elements in ``templates``, and the hashes of its containers.
+
+    The text is that of the ``article`` or ``main`` elements, if any holds text, else of the whole page. A hash is
+    odd if its element may hold article text: inside such an element, or anywhere on a page that has none. Broken
+    markup is read as browsers do, but for quotes that nothing closes: the tag ends at the next ">".
+    """
+    read = PageText(page, templates)
+    return read.text(), read.containers
 
 
 def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
 
 
-def site_templates(pages: DataFrame, least_pages: int, least_share: float, enough_pages: int) -> DataFrame:
+def site_templates(pages: DataFrame, least_pages: int, least_text_pages: int) -> DataFrame:
     """By ``host`` and ``digest`` of a page, ``templates``: the hashes of its elements that recur on the host.
 
     ``pages`` has ``host``, ``digest`` and ``html``. Copies of a page count as one page.
@@ -155,28 +253,26 @@ def site_templates(pages: DataFrame, least_pages: int, least_share: float, enoug
 
     found = written(pages.select("host", "digest", "html").mapInArrow(run, "host string, digest string, hashes array<long>"), "elements")
     single = found.select("host", "digest", F.explode("hashes").alias("element")).distinct()
-    sizes = found.groupBy("host").agg(F.countDistinct("digest").alias("of"))
-    often = single.groupBy("host", "element").count().filter(F.col("count") >= least_pages).join(sizes, "host") \
-        .filter((F.col("element").bitwiseAND(1) == 0) | (F.col("count") >= F.least(least_share * F.col("of"), F.lit(enough_pages)))) \
-        .select("host", "element")
+    may_be_text = F.col("element").bitwiseAND(1) == 1
+    often = single.groupBy("host", "element").count() \
+        .filter(F.col("count") >= F.when(may_be_text, least_text_pages).otherwise(least_pages)).select("host", "element")
     return written(single.join(often, ["host", "element"]).groupBy("host", "digest")
                    .agg(F.collect_list("element").alias("templates")), "templates")
 
 
-def extract_main_text(df: DataFrame, html: str = "html", url: str = "url", least_pages: int = 5, least_share: float = 0.2,
-                      enough_pages: int = 20) -> DataFrame:
+def extract_main_text(df: DataFrame, html: str = "html", url: str = "url", least_pages: int = 5, least_text_pages: int = 8) -> DataFrame:
     """The other columns of ``df`` with ``text``, each page's main text, and ``n_chars``, its code points.
 
     A container element goes if it recurs on ``least_pages`` different pages of its host. Where it may be article text,
-    inside an ``article`` or ``main`` or on a page without one, it must also recur on ``least_share`` of the host's pages
-    or on ``enough_pages``, whichever is less. An article that recurs whole stays.
+    inside an ``article`` or ``main`` or on a page without one, it must recur on ``least_text_pages``. Neither number depends
+    on the size of the host. An article that recurs whole stays.
     Character references are decoded, each stretch of white space is one space, and blocks are joined by one. A null
     or empty page has an empty text. Pages without a host in their ``url`` count as one site.
     """
     kept = [c for c in df.columns if c not in (html, "text", "n_chars")]
     pages = df.select(F.struct(*kept).alias("row"), host(F.col(url)).alias("host"), F.md5(F.coalesce(html, F.lit(""))).alias("digest"),
                       F.col(html).alias("html"))
-    templates = site_templates(pages, least_pages, least_share, enough_pages)
+    templates = site_templates(pages, least_pages, least_text_pages)
     joined = pages.join(templates, ["host", "digest"], "left").select("row", "html", "templates")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_dir
+
 
 #: Rows per bucket for bucketed running sums: bounds the rows one window task holds for a key.
 DEFAULT_BUCKET_ROWS = 1 << 20
@@ -191,3 +193,27 @@ def count_at_least(train_values: DataFrame, probes: DataFrame, value: str, probe
     unioned = counts.unionByName(probe_rows)
     summed = ordered_index(unioned, [], [F.col("_v").desc(), F.col("_probe")], name="_p", sums={"_tally": "_c"})
     return summed.filter(F.col("_probe") == 1).select(F.col("_v").alias(probe_value), F.col("_tally").alias(out))
+
+
+def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, quantiles: dict[str, float]) -> DataFrame:
+    """Exact quantiles of ``value`` per group, with linear interpolation: (keys..., one column per name in ``quantiles``).
+
+    Null and NaN don't count; a group without any other value gives no row. Equal values are counted before they are
+    shuffled, and a large group is ordered in ranges, so no task holds a whole group. Null keys form groups of their own.
+    """
+    checkpoint_dir(df.sparkSession)
+    number = F.col(value).cast("double")
+    counts = df.filter(number.isNotNull() & ~F.isnan(number)).groupBy(*keys, number.alias("_value")) \
+        .agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    placed = ordered_index(counts, keys, ["_value"], name="_place", sums={"_upto": "_n"})
+    totals = counts.groupBy(*keys).agg(F.sum("_n").alias("_total"))
+    on = null_safe_on(placed, totals, keys)
+    values = placed.join(totals, F.lit(True) if on is None else on).select(*[placed[k] for k in keys], "_value", "_n", "_upto", "_total")
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when((F.col("_upto") - F.col("_n") <= place) & (place < F.col("_upto")), F.col("_value")))
+
+    wanted = {name: F.lit(float(q)) * (F.col("_total") - 1) for name, q in quantiles.items()}
+    ends = values.groupBy(*keys).agg(*[c for name, at in wanted.items() for c in (
+        value_at(F.floor(at)).alias(f"_low_{name}"), value_at(F.ceil(at)).alias(f"_high_{name}"), F.max(at - F.floor(at)).alias(f"_part_{name}"))])
+    return ends.select(*keys, *[(F.col(f"_low_{n}") + (F.col(f"_high_{n}") - F.col(f"_low_{n}")) * F.col(f"_part_{n}")).alias(n) for n in quantiles])

@@ -4,7 +4,7 @@ The SQL runs over the same tables registered as views under their names; it docu
 job returns and is used to check it.
 """
 
-from quarry.plans import comments, detections, exams, phrases, transitions, listings, reading, sensors, skeletons, server_logs as logs
+from quarry.plans import comments, detections, exams, log_timing, phrases, transitions, listings, reading, sensors, skeletons, server_logs as logs
 
 SQL_CHECKS = {
     "exam_answer_table": (exams.exam_answer_table, exams.EXAM_ANSWER_TABLE_SQL, ["subtask_id", "datapoint_id"], 1e-9),
@@ -59,4 +59,7 @@ SQL_CHECKS = {
     "log_title_trend": (logs.log_title_trend, logs.LOG_TITLE_TREND_SQL, ["title", "week"], 1e-9),
     "exam_cohort_gaps": (exams.exam_cohort_gaps, exams.EXAM_COHORT_GAPS_SQL, ["feature", "level"], 1e-9),
     "sensor_label_drift": (sensors.sensor_label_drift, sensors.SENSOR_LABEL_DRIFT_SQL, ["device_id", "week", "label"], 1e-9),
+    "log_delivery_delays": (log_timing.log_delivery_delays, log_timing.LOG_DELIVERY_DELAYS_SQL, ["datacenter", "sent_hour"], 1e-9),
+    "server_silence_gaps": (log_timing.server_silence_gaps, log_timing.SERVER_SILENCE_GAPS_SQL, ["server_id", "silent_from"], 1e-9),
+    "log_history_features": (log_timing.log_history_features, log_timing.LOG_HISTORY_FEATURES_SQL, ["log_id"], 1e-9),
 }

@@ -59,38 +59,78 @@ def align_clusters(df: DataFrame, cluster: str, label: str) -> DataFrame:
     return df.join(names, cluster, "left")
 
 
+def name_clusters(df: DataFrame, cluster: str, label: str) -> dict:
+    """A different label for each cluster, so that as many labelled rows as possible carry the label of their cluster.
+
+    Taking each cluster's commonest label can give two clusters the same name, or a name that another one needs more; here
+    all one-to-one namings compete, by dynamic programming over the sets of labels used. Meant for up to about 15 labels.
+    Only the table of counts reaches the driver. With more clusters than labels, those that would gain least get None.
+    """
+    counts = {(r[0], r[1]): r["n"] for r in df.groupBy(cluster, label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    clusters = sorted({c for c, _ in counts if c is not None})
+    labels = sorted({name for _, name in counts if name is not None})
+    spare = [None] * max(0, len(clusters) - len(labels))
+    best = {frozenset(): (0, [])}
+    for c in clusters:
+        following = {}
+        for used, (total, names) in best.items():
+            for i, name in enumerate(labels + spare):
+                if i in used:
+                    continue
+                option = (total + (counts.get((c, name), 0) if name is not None else 0), [*names, i])
+                key = used | {i}
+                if key not in following or option[0] > following[key][0]:
+                    following[key] = option
+        best = following
+    names = max(best.values(), key=lambda option: option[0])[1]
+    return dict(zip(clusters, [(labels + spare)[i] for i in names]))
+
+
 def track_centroids(points: DataFrame, time: str, x: str, y: str, start: list[tuple[float, float]],
-                    steps: int = 10, horizon: float | None = None) -> DataFrame:
-    """Cluster the points of every timestamp from the same starting centres (Lloyd steps run for
-    all timestamps at once, centres kept as (time, cluster) rows), then fit each centre's linear
-    motion over time. Returns (cluster, time, cx, cy, slope_x, slope_y, pred_x, pred_y) where
-    pred_* is the fitted line at ``time`` (or at ``horizon`` when given)."""
+                    steps: int | None = None, horizon: float | None = None) -> DataFrame:
+    """Cluster the points of every ``time`` from the same starting centres, and fit each centre's linear motion over time.
+
+    Every point joins the nearest centre (ties: the first), every centre moves to the mean of its points or stays if it has
+    none, until no point changes its cluster or after ``steps`` rounds. Returns (cluster, time, n, cx, cy, slope_x, slope_y,
+    pred_x, pred_y): pred_* is the line at ``time`` or at ``horizon``. The line goes through the centres that have points; a
+    single one gives a level line, none gives null. The centres, one per cluster and time, are kept on the driver.
+    """
     spark = points.sparkSession
-    k = len(start)
     pts = points.select(F.col(time).alias("t"), F.col(x).alias("px"), F.col(y).alias("py"))
-    times = pts.select("t").distinct()
-    centres = times.select("t", F.explode(F.array(*[F.struct(F.lit(j).alias("c"), F.lit(float(cx)).alias("cx"),
-                                                              F.lit(float(cy)).alias("cy")) for j, (cx, cy) in enumerate(start)])).alias("s")) \
-        .select("t", "s.c", "s.cx", "s.cy")
-    from quarry.session import checkpoint_dir
-    checkpoint_dir(spark)
-    for _ in range(steps):
-        per_time = centres.groupBy("t").agg(F.collect_list(F.struct("c", "cx", "cy")).alias("cs"))  # k per time
+    place = "array<struct<cx:double,cy:double>>"
+    schema = f"t {pts.schema['t'].dataType.simpleString()}, before {place}, now {place}"
+
+    def nearest(centres: str):
         d2 = lambda e: (F.col("px") - e["cx"]) ** 2 + (F.col("py") - e["cy"]) ** 2
-        assigned = pts.join(per_time, "t").withColumn(
-            "c", F.array_min(F.transform("cs", lambda e: F.struct(d2(e).alias("d"), e["c"].alias("c"))))["c"])
-        means = assigned.groupBy("t", "c").agg(F.avg("px").alias("nx"), F.avg("py").alias("ny"))
-        centres = centres.join(means, ["t", "c"], "left").select(
-            "t", "c", F.coalesce("nx", "cx").alias("cx"), F.coalesce("ny", "cy").alias("cy")).checkpoint()
-    tnum = F.col("t").cast("double") if dict(centres.dtypes)["t"] not in ("timestamp", "timestamp_ntz") \
+        return F.array_min(F.transform(centres, lambda e, i: F.struct(d2(e).alias("d"), i.alias("c"))))["c"]
+
+    now = {r["t"]: [(float(cx), float(cy)) for cx, cy in start] for r in pts.select("t").distinct().collect()}
+    before, counts, done = {}, {}, 0
+    while now:
+        centres = spark.createDataFrame([(t, before.get(t), c) for t, c in now.items()], schema)
+        moved = pts.join(centres, "t").select("t", "px", "py", nearest("now").alias("c"), nearest("before").alias("old")).groupBy("t", "c") \
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("px").alias("cx"), F.avg("py").alias("cy"), F.count_if(~F.col("c").eqNullSafe(F.col("old"))).alias("changed")) \
+            .collect()
+        counts = {(r["t"], r["c"]): r["n"] for r in moved}
+        before, now = now, {t: list(c) for t, c in now.items()}
+        for r in moved:
+            now[r["t"]][r["c"]] = (r["cx"], r["cy"])
+        done += 1
+        if done == steps or not any(r["changed"] for r in moved):
+            break
+    rows = [(j, t, counts.get((t, j), 0), cx, cy) for t, c in now.items() for j, (cx, cy) in enumerate(c)]
+    found = spark.createDataFrame(rows, f"c int, t {pts.schema['t'].dataType.simpleString()}, n long, cx double, cy double")
+    tnum = F.col("t").cast("double") if dict(found.dtypes)["t"] not in ("timestamp", "timestamp_ntz") \
         else F.unix_micros(F.col("t").cast("timestamp")).cast("double") / 1e6
-    fitted = centres.withColumn("tn", tnum)
-    lines = fitted.groupBy("c").agg(F.regr_slope("cx", "tn").alias("slope_x"), F.regr_intercept("cx", "tn").alias("int_x"),
-                                    F.regr_slope("cy", "tn").alias("slope_y"), F.regr_intercept("cy", "tn").alias("int_y"))
-    at = F.lit(float(horizon)) if horizon is not None else F.col("tn")
-    out = fitted.join(lines, "c")
-    return out.select(F.col("c").alias("cluster"), F.col("t").alias(time), "cx", "cy", "slope_x", "slope_y",
-                      (F.col("int_x") + F.col("slope_x") * at).alias("pred_x"), (F.col("int_y") + F.col("slope_y") * at).alias("pred_y"))
+    fitted = found.withColumn("tn", tnum)
+    lines = fitted.filter("n > 0").groupBy("c").agg(
+        F.avg("tn").alias("mid"), F.regr_slope("cx", "tn").alias("slope_x"), F.regr_slope("cy", "tn").alias("slope_y"),
+        F.avg("cx").alias("mean_x"), F.avg("cy").alias("mean_y"))
+    lines = lines.withColumns({f"slope_{a}": F.coalesce(f"slope_{a}", F.lit(0.0)) for a in "xy"})
+    at = (F.lit(float(horizon)) if horizon is not None else F.col("tn")) - F.col("mid")
+    return fitted.join(lines, "c", "left").select(
+        F.col("c").alias("cluster"), F.col("t").alias(time), "n", "cx", "cy", "slope_x", "slope_y",
+        (F.col("mean_x") + F.col("slope_x") * at).alias("pred_x"), (F.col("mean_y") + F.col("slope_y") * at).alias("pred_y"))
 
 
 def _vector_moments(df: DataFrame, vec: str):

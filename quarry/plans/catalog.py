@@ -62,4 +62,7 @@ SQL_CHECKS = {
     "log_delivery_delays": (log_timing.log_delivery_delays, log_timing.LOG_DELIVERY_DELAYS_SQL, ["datacenter", "sent_hour"], 1e-9),
     "server_silence_gaps": (log_timing.server_silence_gaps, log_timing.SERVER_SILENCE_GAPS_SQL, ["server_id", "silent_from"], 1e-9),
     "log_history_features": (log_timing.log_history_features, log_timing.LOG_HISTORY_FEATURES_SQL, ["log_id"], 1e-9),
+    "phrase_topic_blends": (phrases.phrase_topic_blends, phrases.PHRASE_TOPIC_BLENDS_SQL, ["vec_id", "topic"], 1e-9),
+    "listing_price_by_make_year": (listings.listing_price_by_make_year, listings.LISTING_PRICE_BY_MAKE_YEAR_SQL, ["make", "year"], 1e-9),
+    "word_surprisal": (reading.word_surprisal, reading.WORD_SURPRISAL_SQL, ["datapoint_id"], 1e-9),
 }

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stored
 
 BOX = "struct<idx:int, x1:double, y1:double, x2:double, y2:double, score:double>"
 
@@ -84,6 +84,14 @@ e AS (SELECT image_id, unnest(g) AS b, unnest(generate_series(0, len(g) - 1)) AS
 SELECT image_id, CAST(i AS INT) AS box_index, b[1] AS x, b[2] AS y, b[3] - b[1] AS w, b[4] - b[2] AS h FROM e"""
 
 
+#: The true boxes of an image in the form of predicted ones.
+TRUTHS = ("transform(from_json(gt_boxes, 'array<array<double>>'), (b, i) -> named_struct('idx', i, "
+          "'x1', b[0], 'y1', b[1], 'x2', b[2], 'y2', b[3], 'score', 0D))")
+#: Within a fold over predictions ``p``: the overlap and negated index of the best true box that isn't in ``acc.matched`` yet.
+BEST_TRUTH = (f"array_max(transform(filter(gts, g -> NOT array_contains(acc.matched, g.idx)), "
+              f"g -> named_struct('iou', {iou_sql('p', 'g')}, 'neg', -g.idx)))")
+
+
 def _f_beta(tp, fp, fn, beta2: float):
     p = F.when(tp + fp > 0, tp / (tp + fp)).otherwise(0.0)
     r = F.when(tp + fn > 0, tp / (tp + fn)).otherwise(0.0)
@@ -94,11 +102,8 @@ def detection_report(spark: SparkSession, root: str, match_iou: float = 0.5) ->
     """Greedy matching of NMS survivors to ground truth at IoU >= ``match_iou``; per-image and
     global tp, fp, fn, F1 and F2, and the global score 0.6*F1 + 0.4*F2."""
     base = with_survivors(detections(spark, root))
-    gts = F.expr("transform(from_json(gt_boxes, 'array<array<double>>'), (b, i) -> named_struct('idx', i, "
-                 "'x1', b[0], 'y1', b[1], 'x2', b[2], 'y2', b[3], 'score', 0D))")
-    data = base.withColumn("gts", gts).withColumn("kept", F.coalesce("kept", F.expr(f"CAST(array() AS array<{BOX}>)")))
-    best = (f"array_max(transform(filter(gts, g -> NOT array_contains(acc.matched, g.idx)), "
-            f"g -> named_struct('iou', {iou_sql('p', 'g')}, 'neg', -g.idx)))")
+    data = base.withColumn("gts", F.expr(TRUTHS)).withColumn("kept", F.coalesce("kept", F.expr(f"CAST(array() AS array<{BOX}>)")))
+    best = BEST_TRUTH
     fold = (f"aggregate(kept, named_struct('matched', CAST(array() AS array<int>), 'tp', 0L, 'fp', 0L), (acc, p) -> "
             f"IF(coalesce({best}.iou >= {match_iou}D, false), "
             f"named_struct('matched', concat(acc.matched, array(-{best}.neg)), 'tp', acc.tp + 1, 'fp', acc.fp), "
@@ -116,3 +121,39 @@ def detection_report(spark: SparkSession, root: str, match_iou: float = 0.5) ->
     total = tot.select(F.lit("__all__").alias("image_id"), "tp", "fp", "fn", f1.alias("f1"), f2.alias("f2"),
                        (F.lit(0.6) * f1 + F.lit(0.4) * f2).alias("score"))
     return images.unionByName(total)
+
+
+SCORE_THRESHOLDS = tuple(i / 20 for i in range(1, 20))
+OVERLAP_THRESHOLDS = (0.05, 0.1, 0.2, 0.3, 0.4, 0.5)
+
+
+def detection_threshold_search(spark: SparkSession, root: str, scores: tuple[float, ...] = SCORE_THRESHOLDS,
+                               overlaps: tuple[float, ...] = OVERLAP_THRESHOLDS, match_iou: float = 0.5) -> DataFrame:
+    """Errors and official score of every pair of a score and an overlap threshold, with the best pair marked.
+
+    Suppression and matching both go through the boxes by falling score, so whatever happens to a box depends only on boxes
+    above it. One pass at the lowest score threshold therefore settles all others: a higher one just drops the boxes below it.
+    """
+    scores = tuple(sorted(scores))
+    images = parse_predictions(detections(spark, root)).withColumn("gts", F.expr(TRUTHS))
+    truths = images.agg(F.sum(F.greatest(F.size("gts"), F.lit(0)))).first()[0] or 0
+    kept = F.array(*[F.struct(F.lit(o).alias("overlap_threshold"), F.expr(nms_sql("preds", scores[0], o)).alias("kept")) for o in overlaps])
+    per_overlap = images.filter("valid").select("gts", F.explode(kept).alias("k")).select("gts", "k.*")
+    matched = f"coalesce({BEST_TRUTH}.iou >= {match_iou}D, false)"
+    fold = (f"aggregate(kept, named_struct('matched', CAST(array() AS array<int>), 'boxes', CAST(array() AS array<struct<score:double,hit:boolean>>)), "
+            f"(acc, p) -> IF({matched}, "
+            f"named_struct('matched', concat(acc.matched, array(-{BEST_TRUTH}.neg)), 'boxes', concat(acc.boxes, array(named_struct('score', p.score, 'hit', true)))), "
+            f"named_struct('matched', acc.matched, 'boxes', concat(acc.boxes, array(named_struct('score', p.score, 'hit', false))))))")
+    passed = F.size(F.filter(F.array(*[F.lit(s) for s in scores]), lambda s: s < F.col("box.score")))
+    boxes = per_overlap.select("overlap_threshold", F.explode(F.expr(fold)["boxes"]).alias("box")) \
+        .groupBy("overlap_threshold", passed.alias("passed")).agg(F.count_if("box.hit").alias("hits"), F.count(F.lit(1)).alias("n"))
+    counts = boxes.select("overlap_threshold", F.explode(F.sequence(F.lit(0), F.col("passed") - 1)).alias("i"), "hits", "n") \
+        .groupBy("overlap_threshold", "i").agg(F.sum("hits").alias("tp"), F.sum(F.col("n") - F.col("hits")).alias("fp"))
+    grid = spark.createDataFrame([(i, s, o) for i, s in enumerate(scores) for o in overlaps], "i int, score_threshold double, overlap_threshold double")
+    settings = grid.join(counts, ["overlap_threshold", "i"], "left").fillna(0, ["tp", "fp"]).withColumn("fn", F.lit(truths) - F.col("tp"))
+    f1, f2 = (_f_beta(F.col("tp"), F.col("fp"), F.col("fn"), beta2) for beta2 in (1.0, 4.0))
+    scored = stored(settings.select("score_threshold", "overlap_threshold", "tp", "fp", "fn", f1.alias("f1"), f2.alias("f2"))
+                    .withColumn("score", 0.6 * F.col("f1") + 0.4 * F.col("f2")), "thresholds")
+    top = scored.agg(F.max("score")).first()[0]
+    best = scored.filter(F.col("score") >= top - 1e-9).orderBy("score_threshold", "overlap_threshold").first()  # one row per setting
+    return scored.withColumn("best", (F.col("score_threshold") == best["score_threshold"]) & (F.col("overlap_threshold") == best["overlap_threshold"]))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import split_words
 from quarry.operators.ordered import ordered_index
+from quarry.reporting import report
 from quarry.sources.tables import read_table, stored
 
 #: Latin small letters that are a, e, i, o, u or y with accents, and these vowels, position by position.
@@ -173,3 +174,47 @@ SELECT participant_id, sentence_id, CAST(reading_no AS INT) AS reading_no,
        list(list_resize(k, 47, 0) ORDER BY word_id) AS char_ids, list(CAST(len(k) AS INT) ORDER BY word_id) AS n_chars,
        list(reading_ms ORDER BY word_id) AS reading_ms
 FROM w GROUP BY ALL"""
+
+
+def bare_word(word):
+    """Lower case, without punctuation at the end unless the word is nothing else."""
+    low = F.lower(word)
+    return F.coalesce(F.nullif(F.regexp_replace(low, r"[.,!?;:]+$", ""), F.lit("")), low)
+
+
+def word_surprisal(spark: SparkSession, root: str) -> DataFrame:
+    """How often each word that was read occurs in the training comments, and its surprisal after the word before it, in bits.
+
+    Probabilities come from pairs of neighbouring words, with one added to each count. The first word of a comment or
+    sentence follows a start mark, the empty string. The perplexity over all words read is reported.
+    """
+    texts = read_table(spark, root, "comments", ["split", "comment_text"]).filter("split = 'train' and comment_text is not null")
+    words = F.transform(split_words("comment_text"), bare_word)
+    pairs = texts.select(words.alias("words")).select(F.explode(F.arrays_zip(F.concat(F.array(F.lit("")), "words").alias("before"), F.col("words").alias("word"))).alias("p"))
+    follows = stored(pairs.select("p.before", "p.word").filter("word is not null").groupBy("before", "word").agg(F.count(F.lit(1)).alias("n_pair")), "word-pairs")
+    frequency = follows.groupBy("word").agg(F.sum("n_pair").alias("n_word"))
+    contexts = follows.groupBy("before").agg(F.sum("n_pair").alias("n_before"))
+    distinct = frequency.count()
+    read = read_table(spark, root, "word_reads", ["datapoint_id", "text", "word", "word_id"])
+    before = F.when(F.col("word_id") >= 2, F.get(split_words("text"), F.col("word_id") - 2))
+    read = read.select("datapoint_id", bare_word(F.trim("word")).alias("word"), F.coalesce(bare_word(before), F.lit("")).alias("before"))
+    counted = read.join(frequency, "word", "left").join(contexts, "before", "left").join(follows, ["before", "word"], "left").fillna(0, ["n_word", "n_before", "n_pair"])
+    p = (F.col("n_pair") + 1) / (F.col("n_before") + distinct + 1)
+    out = stored(counted.select("datapoint_id", F.col("n_word").alias("frequency"), (-F.log2(p)).alias("surprisal")), "word-surprisal")
+    mean = out.agg(F.avg("surprisal")).first()[0]
+    report("word_surprisal", perplexity=None if mean is None else 2 ** mean)
+    return out
+
+
+WORD_SURPRISAL_SQL = r"""
+WITH c AS (SELECT list_filter(regexp_split_to_array(trim(comment_text), '\s+'), lambda x: x <> '') AS w FROM comments WHERE split = 'train' AND comment_text IS NOT NULL),
+e AS (SELECT unnest(w) AS w, unnest(list_concat([NULL], w[:-2])) AS v FROM c WHERE len(w) > 0),
+p AS (SELECT coalesce(nullif(regexp_replace(lower(w), '[.,!?;:]+$', ''), ''), lower(w)) AS w,
+             coalesce(nullif(regexp_replace(lower(v), '[.,!?;:]+$', ''), ''), lower(v), '') AS v FROM e),
+u AS (SELECT w, count(*) AS n FROM p GROUP BY 1), b AS (SELECT v, count(*) AS n FROM p GROUP BY 1), vw AS (SELECT v, w, count(*) AS n FROM p GROUP BY 1, 2),
+r AS (SELECT datapoint_id, lower(trim(word)) AS w, CASE WHEN word_id >= 2 THEN lower(list_filter(regexp_split_to_array(trim(text), '\s+'), lambda x: x <> '')[word_id - 1]) END AS v
+      FROM word_reads),
+s AS (SELECT datapoint_id, coalesce(nullif(regexp_replace(w, '[.,!?;:]+$', ''), ''), w) AS w, coalesce(nullif(regexp_replace(v, '[.,!?;:]+$', ''), ''), v, '') AS v FROM r)
+SELECT datapoint_id, coalesce(u.n, 0) AS frequency,
+       -log2((coalesce(vw.n, 0) + 1) / (coalesce(b.n, 0) + (SELECT count(*) FROM u) + 1)) AS surprisal
+FROM s LEFT JOIN u ON s.w = u.w LEFT JOIN b ON s.v = b.v LEFT JOIN vw ON s.v = vw.v AND s.w = vw.w"""

@@ -361,3 +361,33 @@ c AS (SELECT device_id, week, label, count(*) AS n FROM l GROUP BY 1, 2, 3),
 t AS (SELECT device_id, week, sum(n) AS total FROM c GROUP BY 1, 2),
 o AS (SELECT label, sum(n) / (SELECT sum(n) FROM c) AS overall_share FROM c GROUP BY 1)
 SELECT device_id, week, label, n, n / total AS share, overall_share FROM c JOIN t USING (device_id, week) JOIN o USING (label)"""
+
+
+def sensor_hazard_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Hazardous readings and their two kinds, found by clustering alone: cluster 0 or 1 and its name, -1 and null for the rest.
+
+    All readings are split in two by k-means; the part with the lower share of normal readings is split again on its own.
+    Labels only choose that part and name the two kinds. Missing measures take the median; all are scaled alike.
+    """
+    from quarry.operators.cluster import name_clusters
+    from quarry.plans.phrases import kmeans
+    data = readings(spark, root, ["reading_id", "label", *MEASURES]).withColumns({c: F.when(present(c), F.col(c)) for c in MEASURES})
+    medians = data.agg(*[F.median(c).alias(c) for c in MEASURES]).first()
+    filled = data.withColumns({c: F.coalesce(F.col(c), F.lit(medians[c]), F.lit(0.0)) for c in MEASURES})
+    spread = filled.agg(*[F.avg(c).alias(f"mean_{c}") for c in MEASURES], *[F.stddev_pop(c).alias(f"dev_{c}") for c in MEASURES]).first()
+    scaled = F.array(*[(F.col(c) - F.lit(spread[f"mean_{c}"])) / F.lit(spread[f"dev_{c}"] or 1.0) for c in MEASURES])
+    points = stored(filled.select("reading_id", "label", scaled.alias("measures")), "scaled-readings")
+    if points.isEmpty():
+        return points.select("reading_id", F.lit(-1).alias("cluster"), F.col("label").alias("kind"))
+    halves = stored(kmeans(points, "measures", 2)[0].select("reading_id", "label", "measures", F.col("cluster").alias("half")), "halved-readings")
+    normal = halves.groupBy("half").agg(F.avg((F.col("label") == "normal").cast("double")).alias("share"))
+    hazard = normal.orderBy(F.coalesce("share", F.lit(1.0)), "half").first()["half"]  # two rows
+    kinds = stored(kmeans(halves.filter(F.col("half") == hazard), "measures", 2)[0].select("reading_id", "label", "cluster"), "hazard-readings")
+    every_label = halves.filter(F.col("half") != hazard).select(F.lit(None).cast("int").alias("cluster"), "label").distinct()
+    names = name_clusters(kinds.select("cluster", "label").unionByName(every_label), "cluster", "label")
+    kind = F.coalesce(*[F.when(F.col("cluster") == c, F.lit(name)) for c, name in names.items()], F.lit(None).cast("string"))
+    matches = kinds.filter("label is not null").agg(F.avg((F.col("label") == kind).cast("double"))).first()[0]
+    from quarry.reporting import report
+    report("sensor_hazard_groups", matching_share=matches, names=names)
+    rest = halves.filter(F.col("half") != hazard).select("reading_id", F.lit(-1).alias("cluster"), F.lit(None).cast("string").alias("kind"))
+    return kinds.select("reading_id", F.col("cluster").cast("int").alias("cluster"), kind.alias("kind")).unionByName(rest)

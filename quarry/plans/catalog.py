@@ -65,4 +65,5 @@ SQL_CHECKS = {
     "phrase_topic_blends": (phrases.phrase_topic_blends, phrases.PHRASE_TOPIC_BLENDS_SQL, ["vec_id", "topic"], 1e-9),
     "listing_price_by_make_year": (listings.listing_price_by_make_year, listings.LISTING_PRICE_BY_MAKE_YEAR_SQL, ["make", "year"], 1e-9),
     "word_surprisal": (reading.word_surprisal, reading.WORD_SURPRISAL_SQL, ["datapoint_id"], 1e-9),
+    "similar_pose_clips": (skeletons.similar_pose_clips, skeletons.SIMILAR_POSE_CLIPS_SQL, ["sample_id", "rank"], 1e-9),
 }

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.ordered import ordered_index
+from quarry.operators.similarity import knn_search
 from quarry.sources.tables import read_table, stored
 
 JOINTS = ["head_x", "head_y", "neck_x", "neck_y", "lhand_x", "lhand_y", "rhand_x", "rhand_y", "hip_x", "hip_y"]
@@ -155,3 +156,28 @@ def pairwise_frame_ranker(spark: SparkSession, root: str) -> DataFrame:
     scored = pts.select("sample_id", "frame_number", score.alias("score"))
     ranked = ordered_index(scored, ["sample_id"], ["score", "frame_number"], name="predicted_rank")
     return ranked.select("sample_id", "frame_number", "score", F.col("predicted_rank").cast("int"))
+
+
+def similar_pose_clips(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` other clips nearest to each pose clip, to spot near-copies and to label clips by example.
+
+    A clip is described by the mean of each joint coordinate and by its first and last frame. Frames with a missing
+    coordinate don't count.
+    """
+    data = frames(spark, root, ["sample_id", "frame_number", *JOINTS]).withColumns({c: F.nanvl(c, F.lit(None).cast("double")) for c in JOINTS})
+    whole = collapse_frames(data.dropna(subset=JOINTS), JOINTS).withColumn("pose", F.array(*JOINTS))
+    clips = whole.groupBy("sample_id").agg(F.array(*[F.avg(c) for c in JOINTS]).alias("mean"), F.min_by("pose", "frame_number").alias("first"),
+                                           F.max_by("pose", "frame_number").alias("last"))
+    clips = stored(clips.select("sample_id", F.concat("mean", "first", "last").alias("clip")), "pose-clips")
+    near = knn_search(clips, clips, k, "l2", q_id="sample_id", q_vec="clip", c_id="sample_id", c_vec="clip", exclude_self=True)
+    return near.select(F.col("query_id").alias("sample_id"), "rank", F.col("corpus_id").alias("neighbour_id"), F.col("score").alias("distance"))
+
+
+SIMILAR_POSE_CLIPS_SQL = f"""
+WITH f AS (SELECT sample_id, frame_number, {", ".join(f"avg({c}) AS {c}" for c in JOINTS)} FROM skeleton_frames
+           WHERE {" AND ".join(f"{c} IS NOT NULL AND CAST({c} AS VARCHAR) <> 'nan'" for c in JOINTS)} GROUP BY 1, 2),
+c AS (SELECT sample_id, list_concat([{", ".join(f"avg({c})" for c in JOINTS)}], arg_min([{", ".join(JOINTS)}], frame_number),
+                                    arg_max([{", ".join(JOINTS)}], frame_number)) AS clip FROM f GROUP BY 1)
+SELECT a.sample_id, CAST(row_number() OVER (PARTITION BY a.sample_id ORDER BY list_distance(a.clip, b.clip), b.sample_id) AS INT) AS rank,
+       b.sample_id AS neighbour_id, list_distance(a.clip, b.clip) AS distance
+FROM c a JOIN c b ON a.sample_id <> b.sample_id QUALIFY rank <= 5"""

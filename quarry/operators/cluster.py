@@ -2,53 +2,99 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import connected_components
+from quarry.session import checkpoint_dir
 
 
 def dbscan_2d(points: DataFrame, id_col: str, x: str, y: str, eps: float, min_samples: int) -> DataFrame:
     """DBSCAN in the plane: (id, cluster, is_core); noise has cluster -1.
 
-    Points are hashed to eps-sized grid cells and each point probes the 3 x 3 cells around its
-    own, so only pairs in neighbouring cells are compared -- an equi-join on the cell, never a
-    cross join. A point counts as its own neighbour; cores have >= ``min_samples`` neighbours
-    within ``eps`` (inclusive); clusters are connected components of core-core links, named by
-    their smallest core id; a border point takes the smallest cluster among its core neighbours.
+    A point counts as its own neighbour; cores have >= ``min_samples`` neighbours within ``eps`` (inclusive); clusters are
+    connected components of core-core links, named by their smallest core id; a border point takes the smallest cluster
+    among its core neighbours.
+
+    Points lie in grid cells so small that all points of a cell are neighbours. A cell with ``min_samples`` points thus holds
+    only cores, and just the few points of other cells are compared with the points around them: the work grows with the
+    number of points, however dense they are.
     """
+    checkpoint_dir(points.sparkSession)
+    side = eps / 2 ** 0.5 * (1 - 1e-6)  # a little less than needed, so that rounding doesn't matter
     pts = points.select(F.col(id_col).alias("id"), F.col(x).alias("x"), F.col(y).alias("y"),
-                        F.floor(F.col(x) / F.lit(eps)).alias("cx"), F.floor(F.col(y) / F.lit(eps)).alias("cy"))
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    probes = pts.select(F.col("id").alias("a"), F.col("x").alias("ax"), F.col("y").alias("ay"),
-                        F.explode(offsets).alias("o")) \
-        .select("a", "ax", "ay", (F.floor(F.col("ax") / F.lit(eps)) + F.col("o.dx")).alias("cx"),
-                (F.floor(F.col("ay") / F.lit(eps)) + F.col("o.dy")).alias("cy"))
-    pairs = probes.join(pts, ["cx", "cy"]) \
-        .filter((F.col("ax") - F.col("x")) * (F.col("ax") - F.col("x")) + (F.col("ay") - F.col("y")) * (F.col("ay") - F.col("y"))
-                <= F.lit(eps * eps)) \
-        .select("a", F.col("id").alias("b")).checkpoint()
-    counts = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
-    cores = counts.filter(F.col("n") >= min_samples).select(F.col("a").alias("id"))
-    # cores sharing a sub-cell of side eps/sqrt(2) are always linked, so components are found on
-    # sub-cells: fewer vertices and shorter chains than on points
-    side = eps / (2 ** 0.5)
-    sub = pts.join(cores, "id", "left_semi").select(
-        "id", (F.floor(F.col("x") / F.lit(side)) * F.lit(1 << 31) + F.floor(F.col("y") / F.lit(side))).alias("cell"))
-    core_edges = pairs.join(sub.select(F.col("id").alias("a"), F.col("cell").alias("src")), "a") \
-        .join(sub.select(F.col("id").alias("b"), F.col("cell").alias("dst")), "b") \
-        .filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    cells = sub.groupBy("cell").agg(F.min("id").alias("first_core"))
-    comps, _ = connected_components(cells.select(F.col("cell").alias("id")), core_edges)
-    named = comps.join(cells.withColumnRenamed("cell", "id"), "id") \
-        .groupBy("component").agg(F.min("first_core").alias("cluster"))
-    core_lbl = sub.join(comps.withColumnRenamed("id", "cell"), "cell").join(named, "component").select("id", "cluster")
-    border = pairs.join(core_lbl.withColumnRenamed("id", "b"), "b") \
-        .groupBy("a").agg(F.min("cluster").alias("bcluster")).withColumnRenamed("a", "id")
-    out = pts.select("id").join(core_lbl, "id", "left").join(border, "id", "left")
-    return out.select(F.col("id").alias(id_col),
-                      F.coalesce("cluster", "bcluster", F.lit(-1)).cast("bigint").alias("cluster"),
-                      F.col("cluster").isNotNull().alias("is_core"))
+                        F.floor(F.col(x) / side).alias("cx"), F.floor(F.col(y) / side).alias("cy"))
+    sizes = pts.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("size"))
+    pts = pts.join(sizes, ["cx", "cy"]).withColumn("cell", _cell(F.col("cx"), F.col("cy"))).checkpoint()
+    dense = F.col("size") >= min_samples
+    counts = _neighbours(pts.filter(~dense), pts.select("cell", "x", "y"), eps).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    judged = pts.filter(~dense).join(counts, "id").withColumn("is_core", F.col("n") >= min_samples).drop("n") \
+        .unionByName(pts.filter(dense).withColumn("is_core", F.lit(True))).checkpoint()
+
+    cores = judged.filter("is_core")
+    cells, links = _linked_cells(cores, eps, side)
+    comps, _ = connected_components(cells.select(F.col("cell").alias("id")), links)
+    comps = comps.withColumnRenamed("id", "cell").join(cells.select("cell", "first_core"), "cell")
+    names = comps.groupBy("component").agg(F.min("first_core").alias("cluster"))
+    named = cores.join(comps.join(names, "component").select("cell", "cluster"), "cell").select("id", "cell", "x", "y", "cluster")
+    others = judged.filter("not is_core")
+    border = _neighbours(others, named.select("cell", "x", "y", "cluster"), eps).groupBy("id").agg(F.min("cluster").alias("cluster"))
+    out = named.select("id", "cluster", F.lit(True).alias("is_core")) \
+        .unionByName(others.select("id").join(border, "id", "left").select("id", "cluster", F.lit(False).alias("is_core")))
+    return out.select(F.col("id").alias(id_col), F.coalesce("cluster", F.lit(-1)).cast("bigint").alias("cluster"), "is_core")
+
+
+def _cell(cx: Column, cy: Column) -> Column:
+    return cx * F.lit(1 << 32) + cy
+
+
+def _around(offsets: list[tuple[int, int]]) -> Column:
+    return F.explode(F.array(*[_cell(F.col("cx") + dx, F.col("cy") + dy) for dx, dy in offsets]))
+
+
+def _neighbours(few: DataFrame, points: DataFrame, eps: float) -> DataFrame:
+    """The rows of ``points`` within ``eps`` of each of the ``few``, with the ``id`` of the latter."""
+    reach = range(-2, 3)
+    probes = few.select("id", F.col("x").alias("px"), F.col("y").alias("py"), _around([(dx, dy) for dx in reach for dy in reach]).alias("cell"))
+    return probes.join(points, "cell").filter(_squares(F.col("px") - F.col("x"), F.col("py") - F.col("y")) <= eps * eps)
+
+
+def _squares(dx: Column, dy: Column) -> Column:
+    return dx * dx + dy * dy
+
+
+def _linked_cells(cores: DataFrame, eps: float, side: float) -> tuple[DataFrame, DataFrame]:
+    """The cells with cores, and the pairs (src, dst) of them that have two cores within ``eps`` of each other.
+
+    Most pairs of dense cells show a link between a few of their points, one for each part of a cell. Only pairs without one
+    are compared in smaller parts, and in the end by all points that lie near enough to the other cell.
+    """
+    cells = cores.groupBy("cell", "cx", "cy").agg(F.min("id").alias("first_core"), F.min("x").alias("x0"), F.max("x").alias("x1"),
+                                                  F.min("y").alias("y0"), F.max("y").alias("y1")).checkpoint()
+    box = ("x0", "x1", "y0", "y1")
+    ahead = [(dx, dy) for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
+    pairs = cells.select(F.col("cell").alias("src"), *[F.col(c).alias(f"src_{c}") for c in box], _around(ahead).alias("dst")) \
+        .join(cells.select(F.col("cell").alias("dst"), *[F.col(c).alias(f"dst_{c}") for c in box]), "dst")
+
+    def gap(axis: str, low: Column, high: Column, other: str) -> Column:
+        return F.greatest(F.lit(0.0), low - F.col(f"{other}_{axis}1"), F.col(f"{other}_{axis}0") - high)
+
+    open_pairs = pairs.filter(_squares(*[gap(a, F.col(f"src_{a}0"), F.col(f"src_{a}1"), "dst") for a in "xy"]) <= eps * eps).checkpoint()
+    links = None
+    for parts in (4, 32, None):
+        some = cores if parts is None else cores.groupBy("cell", *[F.floor(F.col(a) * (parts / side)).alias(f"part_{a}") for a in "xy"]) \
+            .agg(F.min_by("x", "id").alias("x"), F.min_by("y", "id").alias("y"))
+        ends = []
+        for end, other in (("src", "dst"), ("dst", "src")):
+            near = open_pairs.join(some.select(F.col("cell").alias(end), "x", "y"), end) \
+                .filter(_squares(*[gap(a, F.col(a), F.col(a), other) for a in "xy"]) <= eps * eps)
+            ends.append(near.select("src", "dst", F.col("x").alias(f"{end}_x"), F.col("y").alias(f"{end}_y")))
+        found = ends[0].join(ends[1], ["src", "dst"]) \
+            .filter(_squares(F.col("src_x") - F.col("dst_x"), F.col("src_y") - F.col("dst_y")) <= eps * eps) \
+            .select("src", "dst").distinct().checkpoint()
+        links = found if links is None else links.unionByName(found)
+        open_pairs = open_pairs.join(found, ["src", "dst"], "left_anti").checkpoint()
+    return cells, links
 
 
 def align_clusters(df: DataFrame, cluster: str, label: str) -> DataFrame:

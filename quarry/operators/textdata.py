@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import stored
+
 BOUNDARY = "\u0002"
 
 
@@ -28,14 +31,15 @@ def _chars_with_context(df: DataFrame, id_col: str, text: str, fixed: str | None
 def fit_char_corrector(pairs: DataFrame, id_col: str, noisy: str, clean: str) -> tuple[DataFrame, DataFrame]:
     """Learn, from equal-length (noisy, clean) pairs, the most frequent clean character for each
     noisy (previous, current, next) context and, as a back-off, for each noisy character alone
-    (ties to the smallest character). Returns (context table, back-off table)."""
+    (ties to the smallest character). Returns (context table, back-off table), both stored, so that
+    joins know their sizes and leave the texts in place where the tables are small."""
     same = pairs.filter(F.length(noisy) == F.length(clean))
     ctx = _chars_with_context(same, id_col, noisy, clean)
-    full = ctx.groupBy("prev", "cur", "next", "fix").agg(F.count(F.lit(1)).alias("n")) \
-        .groupBy("prev", "cur", "next").agg(F.min_by("fix", F.struct(-F.col("n"), F.col("fix"))).alias("fix"))
-    single = ctx.groupBy("cur", "fix").agg(F.count(F.lit(1)).alias("n")) \
+    counts = stored(ctx.groupBy("prev", "cur", "next", "fix").agg(F.count(F.lit(1)).alias("n")), "character-counts")
+    full = counts.groupBy("prev", "cur", "next").agg(F.min_by("fix", F.struct(-F.col("n"), F.col("fix"))).alias("fix"))
+    single = counts.groupBy("cur", "fix").agg(F.sum("n").alias("n")) \
         .groupBy("cur").agg(F.min_by("fix", F.struct(-F.col("n"), F.col("fix"))).alias("fix1"))
-    return full, single
+    return stored(full, "character-fixes"), stored(single, "character-fallbacks")
 
 
 def apply_char_corrector(df: DataFrame, id_col: str, text: str, model: tuple[DataFrame, DataFrame], out: str) -> DataFrame:
@@ -51,6 +55,34 @@ def apply_char_corrector(df: DataFrame, id_col: str, text: str, model: tuple[Dat
                                                        .otherwise(F.coalesce(F.col(out), F.col(text))))
 
 
+def edit_distance(a: str, b: str) -> int:
+    """Fewest inserted, deleted or replaced code points that turn ``a`` into ``b``.
+
+    A whole column of the usual table is kept as the bits of two integers (where it rises and where it falls), so long texts
+    take one step per character instead of one per pair of characters.
+    """
+    if a == b or not a or not b:
+        return 0 if a == b else max(len(a), len(b))
+    places: dict[str, int] = {}
+    for i, c in enumerate(a):
+        places[c] = places.get(c, 0) | 1 << i
+    every, last, distance = (1 << len(a)) - 1, len(a) - 1, len(a)
+    rises, falls = every, 0
+    for c in b:
+        same = places.get(c, 0)
+        across = ((same & rises) + rises ^ rises) | same
+        up, down = falls | every & ~(across | rises), rises & across
+        distance += (up >> last & 1) - (down >> last & 1)
+        up, down = up << 1 | 1, down << 1
+        rises, falls = every & (down | ~(same | falls | up)), every & up & (same | falls)
+    return distance
+
+
 def char_error_rate(truth: Column, pred: Column) -> Column:
     """Edit distance (code points) over the truth length (at least 1)."""
-    return F.levenshtein(F.coalesce(pred, F.lit("")), truth) / F.greatest(F.char_length(truth), F.lit(1))
+
+    @F.pandas_udf("int")
+    def distances(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([None if x is None else edit_distance(x, y) for x, y in zip(a, b)], dtype="Int32")
+
+    return distances(truth, F.coalesce(pred, F.lit(""))) / F.greatest(F.char_length(truth), F.lit(1))

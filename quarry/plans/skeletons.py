@@ -43,22 +43,24 @@ l AS (SELECT *, lag(hx) OVER w AS px, lag(hy) OVER w AS py, row_number() OVER w
 SELECT sample_id, frame_number, hx - px AS dhead_x, hy - py AS dhead_y FROM l WHERE rn > 1"""
 
 
-def frame_pairs(df: DataFrame, max_gap_floor: int = 5) -> DataFrame:
+def frame_pairs(df: DataFrame, max_gap_floor: int = 5, carry: str | None = None) -> DataFrame:
     """All ordered pairs (a, b) of distinct frame numbers of a sample at least
     min(``max_gap_floor``, m - 1) apart, m = distinct frames; label +1 if a > b else -1.
 
     The output is quadratic in a sample's frame count by definition; the pairs are produced by a
-    self-join on the sample key (an equi-join, not a cross join).
+    self-join on the sample key (an equi-join, not a cross join). With ``carry``, a column of a table with one row per
+    frame, pairs bring both frames' values along as ``<carry>_a`` and ``<carry>_b``, so that pairs needn't be shuffled to look them up.
     """
-    distinct = df.select("sample_id", "frame_number").distinct()
+    carried = [carry] if carry else []
+    distinct = df.select("sample_id", "frame_number", *carried) if carry else df.select("sample_id", "frame_number").distinct()
     m = distinct.groupBy("sample_id").agg(F.count(F.lit(1)).alias("m"))
     a = distinct.join(m, "sample_id").select("sample_id", F.col("frame_number").alias("frame_a"),
-                                             F.least(F.lit(max_gap_floor), F.col("m") - 1).alias("gap"))
-    b = distinct.select("sample_id", F.col("frame_number").alias("frame_b"))
+                                             F.least(F.lit(max_gap_floor), F.col("m") - 1).alias("gap"), *[F.col(c).alias(f"{c}_a") for c in carried])
+    b = distinct.select("sample_id", F.col("frame_number").alias("frame_b"), *[F.col(c).alias(f"{c}_b") for c in carried])
     pairs = a.join(b, "sample_id").filter((F.col("frame_a") != F.col("frame_b"))
                                           & (F.abs(F.col("frame_a") - F.col("frame_b")) >= F.col("gap")))
     return pairs.select("sample_id", "frame_a", "frame_b",
-                        F.when(F.col("frame_a") > F.col("frame_b"), 1).otherwise(-1).alias("label"))
+                        F.when(F.col("frame_a") > F.col("frame_b"), 1).otherwise(-1).alias("label"), *[f"{c}_{side}" for c in carried for side in "ab"])
 
 
 def ordered_frame_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -140,11 +142,8 @@ def pairwise_frame_ranker(spark: SparkSession, root: str) -> DataFrame:
     raw = frames(spark, root, ["sample_id", "frame_number", *JOINTS])
     pts = collapse_frames(raw, JOINTS).select("sample_id", "frame_number",
                                               F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in JOINTS]).alias("x"))
-    pairs = frame_pairs(raw)
-    a = pts.select("sample_id", F.col("frame_number").alias("frame_a"), F.col("x").alias("xa"))
-    b = pts.select("sample_id", F.col("frame_number").alias("frame_b"), F.col("x").alias("xb"))
-    diff = pairs.join(a, ["sample_id", "frame_a"]).join(b, ["sample_id", "frame_b"]) \
-        .select("sample_id", "label", array_to_vector(F.zip_with("xa", "xb", lambda u, v: u - v)).alias("features"),
+    diff = frame_pairs(pts, carry="x") \
+        .select("sample_id", "label", array_to_vector(F.zip_with("x_a", "x_b", lambda u, v: u - v)).alias("features"),
                 ((F.col("label") + 1) / 2).cast("double").alias("y"))
     svm = LinearSVC(featuresCol="features", labelCol="y", fitIntercept=False, regParam=0.01, maxIter=100)
     model = svm.fit(diff.filter(~holdout("sample_id")))

@@ -263,13 +263,17 @@ FROM d"""
 # ---------------------------------------------------------------------------------------------
 # models
 
+def _title_words(df: DataFrame) -> DataFrame:
+    from quarry.functions.text import word_tokens
+    return df.withColumn("title_words", word_tokens(F.coalesce(title_clean(), F.lit(""))))
+
+
 def _text_features(df: DataFrame, log_features: int = 1 << 10) -> DataFrame:
     """Title words (``title_words``) and hashed log-text term counts (``log_tf``, ``log_features``
     buckets): the title carries most of the signal, the log text is kept small to avoid noise."""
     from pyspark.ml.feature import HashingTF
     from quarry.functions.text import word_tokens
-    with_terms = df.withColumn("title_words", word_tokens(F.coalesce(title_clean(), F.lit("")))) \
-        .withColumn("log_words", word_tokens(F.coalesce(log_clean(), F.lit(""))))
+    with_terms = _title_words(df).withColumn("log_words", word_tokens(F.coalesce(log_clean(), F.lit(""))))
     return HashingTF(inputCol="log_words", outputCol="log_tf", numFeatures=log_features).transform(with_terms)
 
 
@@ -313,14 +317,16 @@ def log_failure_classifier(spark: SparkSession, root: str) -> DataFrame:
 def log_anomaly_regression(spark: SparkSession, root: str) -> DataFrame:
     """Anomaly score for every unlabelled log row from the cleaned title's words, hour, time of day
     and server attributes, by ridge-regularised linear regression; the job reports RMSE on a
-    held-out fifth against the training-mean baseline."""
+    held-out fifth against the training-mean baseline. The latest deliveries are found once and kept with their features,
+    since every step of the training reads them."""
     from pyspark.ml.regression import LinearRegression
     from quarry.operators.metrics import regression_report
     from quarry.operators.models import TabularFeatures, holdout
     from quarry.reporting import report
     servers = read_table(spark, root, "servers", ["server_id", "datacenter", "os", "rack", "cpu_cores"])
-    logs = server_logs(spark, root, ["log_id", "server_id", "logged_at", "alert_title", "system_log", "failure", "anomaly_score"])
-    logs = _time_of_day(_text_features(logs.join(servers, "server_id", "left"))).withColumn("hour", F.hour("logged_at").cast("double"))
+    logs = server_logs(spark, root, ["log_id", "server_id", "logged_at", "alert_title", "failure", "anomaly_score"])
+    logs = _time_of_day(_title_words(logs.join(servers, "server_id", "left"))).withColumn("hour", F.hour("logged_at").cast("double"))
+    logs = stored(logs.drop("server_id", "logged_at", "ingested_at", "alert_title"), "log-features")
     train = logs.filter(F.col("anomaly_score").isNotNull())
     tab = TabularFeatures(["rack", "cpu_cores", "hour"], ["datacenter", "os"]).fit(train)
     logs = tab.transform(logs, "tab")

@@ -214,7 +214,8 @@ def _with_terms(df: DataFrame) -> DataFrame:
 
 def comment_multilabel_classifier(spark: SparkSession, root: str, reg: float = 0.001) -> DataFrame:
     """Probability of each of the six labels for every test comment: TF-IDF fitted on training
-    comments, one logistic regression per label (the features are computed and cached once).
+    comments, one logistic regression per label (the features are computed and cached once). Terms and held-out predictions
+    are kept as tables, since the training and the six curves read them again and again.
     Case and surrounding white space do not change the tokens; the job reports per-label ROC AUC
     on a held-out fifth of the training rows."""
     from pyspark.ml.classification import LogisticRegression
@@ -222,7 +223,7 @@ def comment_multilabel_classifier(spark: SparkSession, root: str, reg: float = 0
     from quarry.operators.metrics import roc_auc
     from quarry.operators.models import holdout
     from quarry.reporting import report
-    data = _with_terms(comments(spark, root, ["comment_id", "split", "comment_text", *LABELS]))
+    data = stored(_with_terms(comments(spark, root, ["comment_id", "split", "comment_text", *LABELS])).drop("comment_text"), "comment-terms")
     train = data.filter(F.col("split") == "train")
 
     def fit_all(rows):
@@ -250,7 +251,7 @@ def comment_multilabel_classifier(spark: SparkSession, root: str, reg: float = 0
 
     fit_part, held = train.filter(~holdout("comment_id")), train.filter(holdout("comment_id"))
     feats, models = fit_all(fit_part)
-    scored = score(feats, models, held)
+    scored = stored(score(feats, models, held).select(*LABELS, *[lbl + "_prob" for lbl in LABELS]), "held-out-comments")
     aucs = {lbl: roc_auc(scored.filter(F.col(lbl).isNotNull()), lbl, lbl + "_prob") for lbl in LABELS}
     report("comment_multilabel_classifier", holdout_auc=aucs,
            mean_auc=sum(a for a in aucs.values() if a is not None) / max(1, sum(a is not None for a in aucs.values())))

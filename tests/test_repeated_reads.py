@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from quarry.plans import server_logs
+from quarry.plans import comments, server_logs
 
 
 def counted(spark, monkeypatch, module, name, column):
@@ -31,3 +31,12 @@ def test_logs_are_deduplicated_once_for_the_regression(spark, tmp_path, monkeypa
     seen = counted(spark, monkeypatch, server_logs, "server_logs", "alert_title")
     assert server_logs.log_anomaly_regression(spark, str(tmp_path)).count() == 40
     assert seen.value == 200
+
+
+def test_comments_are_cut_into_terms_once_for_all_labels(spark, tmp_path, monkeypatch):
+    rows = [(i, "test" if i % 4 == 0 else "train", "made up bad words" if i % 3 else "made up kind words", *[(i % 3 > 0) * 1] * 6) for i in range(120)]
+    spark.createDataFrame(rows, "comment_id long, split string, comment_text string, " + ", ".join(f"{x} int" for x in comments.LABELS)) \
+        .write.parquet(str(tmp_path / "comments.parquet"))
+    seen = counted(spark, monkeypatch, comments, "_with_terms", "terms")
+    assert comments.comment_multilabel_classifier(spark, str(tmp_path)).count() == 30
+    assert seen.value == 120
